@@ -75,9 +75,10 @@ def sensor_running_min_by(spark: SparkSession, base: str, rows_per_chunk: int |
 
 
 SENSOR_RUNNING_MIN_BY_SQL = _READINGS_SQL + """,
-m AS (SELECT seq, id, min({'vc': vc, 'seq': seq, 'ts': ts}) OVER (PARTITION BY id ORDER BY seq
-        ROWS UNBOUNDED PRECEDING) AS m FROM r)
-SELECT seq, id, m.seq AS min_seq, m.vc AS min_vc, m.ts AS min_ts FROM m
+m AS (SELECT seq, id, min(vc) OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS mv FROM r),
+f AS (SELECT m.seq, m.id, m.mv, min(r2.seq) AS ms FROM m JOIN r r2 ON r2.id = m.id AND r2.seq <= m.seq
+      AND r2.vc = m.mv GROUP BY ALL)
+SELECT f.seq, f.id, f.ms AS min_seq, f.mv AS min_vc, r.ts AS min_ts FROM f JOIN r ON r.seq = f.ms
 """
 
 
