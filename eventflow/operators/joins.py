@@ -102,7 +102,7 @@ def _asof_scan(data: DataFrame, settings: DataFrame, ts: str, out: str,
                     F.col(ts).alias("_t"), F.lit(0).cast("long").alias("_tie"))
     s = settings.select(*[F.lit(None).cast(data.schema[c].dataType).alias(c) for c in cols],
                         F.lit(0).alias("_kind"),
-                        F.struct(F.col("_s_ts"), F.col("_s_seq"), F.col("_s_val").cast("string")).alias("_s"),
+                        F.struct(F.col("_s_ts"), F.col("_s_seq"), F.col("_s_val").cast("string").alias("_s_val")).alias("_s"),
                         F.col("_s_ts").alias("_t"), F.col("_s_seq").alias("_tie"))
     scan = KeyedScan(d.unionByName(s), [], ["_t", "_kind", "_tie"], rows_per_chunk=rows_per_chunk)
     scan = scan.running({"_in_force": ("max", F.col("_s"))})

@@ -97,3 +97,13 @@ def assert_same(df, con, sql: str) -> None:
         missing = [r for r in want if r not in gs][:5]
         extra = [r for r in got if r not in ws][:5]
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected; missing {missing}; extra {extra}")
+
+
+def write_tables(spark, folder: str, tables: dict) -> str:
+    """Write small hand-built tables (``name -> list of row tuples``) as Parquet with the declared schemas."""
+    from eventflow.sources.tables import SCHEMAS, table_path
+
+    for name, rows in tables.items():
+        df = spark.createDataFrame(rows, SCHEMAS[name])
+        df.coalesce(1).write.mode("overwrite").parquet(table_path(folder, name))
+    return folder
