@@ -107,3 +107,10 @@ def write_tables(spark, folder: str, tables: dict) -> str:
         df = spark.createDataFrame(rows, SCHEMAS[name])
         df.coalesce(1).write.mode("overwrite").parquet(table_path(folder, name))
     return folder
+
+
+def assert_same_rows(got, want) -> None:
+    """Both DataFrames hold the same rows (as multisets), compared after collecting."""
+    cols, g = spark_rows(got)
+    _, w = spark_rows(want.select(*cols))
+    assert g == w, f"{len(g)} rows vs {len(w)} expected"
