@@ -87,9 +87,9 @@ def add_chunks(df: DataFrame, basis: str, rows_per_chunk: int | None = None) ->
     chunks = max(1, math.ceil(count / target))
     if integral:
         width = max(1, math.ceil((int(hi) - int(lo) + 1) / chunks))
-        return (df.withColumn("_basis", col)
-                .withColumn(CHUNK, F.expr(f"(_basis - {int(lo)}L) div {width}L"))
-                .drop("_basis"))
+        return (df.withColumn("__ks_basis", col)
+                .withColumn(CHUNK, F.expr(f"(__ks_basis - {int(lo)}L) div {width}L"))
+                .drop("__ks_basis"))
     width = (float(hi) - float(lo)) / chunks or 1.0
     return df.withColumn(CHUNK, F.floor((col - F.lit(float(lo))) / F.lit(width)).cast("long"))
 
@@ -116,9 +116,9 @@ class KeyedScan:
             df = add_chunks(df, basis or self.order[0], rows_per_chunk)
             if dedupe_on:
                 ident = F.struct(*([dedupe_on] if isinstance(dedupe_on, str) else list(dedupe_on)))
-                df = (df.withColumn("_repeat", F.lag(ident).over(self.window) == ident)
-                      .where(F.col("_repeat").isNull() | ~F.col("_repeat"))
-                      .drop("_repeat"))
+                df = (df.withColumn("__ks_repeat", F.lag(ident).over(self.window) == ident)
+                      .where(F.col("__ks_repeat").isNull() | ~F.col("__ks_repeat"))
+                      .drop("__ks_repeat"))
         self.df = df
 
     def _with(self, df: DataFrame) -> "KeyedScan":
@@ -133,28 +133,63 @@ class KeyedScan:
     def where(self, cond: Column) -> "KeyedScan":
         return self._with(self.df.where(cond))
 
-    def running(self, aggs: Mapping[str, tuple[str, Column]],
-                include_current: bool = True) -> "KeyedScan":
-        """Add running aggregates per key: ``{name: (kind, expr)}``.
-
-        ``kind`` is ``count`` (non-null values), ``sum``, ``min`` or ``max``;
-        ``min``/``max`` also work on structs, which gives running arg-min and
-        arg-max.  With ``include_current=False`` the current row is left out.
+    def step(self, running: Mapping[str, tuple[str, Column]] | None = None,
+             previous: Mapping[str, Column] | None = None, last: str | None = None,
+             include_current: bool = True) -> "KeyedScan":
+        """One pass over the scan: running aggregates, previous-row values and a last-row flag.
+
+        Everything is computed from one local window, one per-chunk summary
+        and one prefix over the summary, joined back once, so several results
+        cost a single shuffle of the small summary.
+
+        * ``running``: ``{name: (kind, expr)}`` with ``kind`` ``count`` (non-null
+          values), ``sum``, ``min`` or ``max`` (``min``/``max`` also order
+          structs, giving running arg-min and arg-max); ``include_current=False``
+          leaves the current row out.
+        * ``previous``: ``{name: expr}``, the value at the previous row of the key.
+        * ``last``: name of a boolean column, true on the key's last row.
         """
-        end = 0 if include_current else -1
-        frame = self.window.rowsBetween(Window.unboundedPreceding, end)
-        local = {f"_l_{n}": _LOCAL[k](e).over(frame) for n, (k, e) in aggs.items()}
-        summary = self.df.groupBy(*self.part).agg(
-            *[_LOCAL[k](e).alias(f"_t_{n}") for n, (k, e) in aggs.items()])
-        prior = self._key_window().rowsBetween(Window.unboundedPreceding, -1)
-        prefix = summary.select(
-            *self.part,
-            *[_COMBINE[k](F.col(f"_t_{n}")).over(prior).alias(f"_p_{n}") for n, (k, _) in aggs.items()])
+        running = dict(running or {})
+        previous = dict(previous or {})
+        local: dict[str, Column] = {}
+        totals: list[Column] = []
+        frame = self.window.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+        for n, (k, e) in running.items():
+            local[f"__stl_{n}"] = _LOCAL[k](e).over(frame)
+            totals.append(_LOCAL[k](e).alias(f"__stt_{n}"))
+        order_key = F.struct(*self.order)
+        if previous:
+            packed = F.struct(*[e.alias(n) for n, e in previous.items()])
+            local["__st_rn"] = F.row_number().over(self.window)
+            local["__st_lag"] = F.lag(packed).over(self.window)
+            totals.append(F.max_by(packed, order_key).alias("__st_tail"))
+        if last:
+            totals.append(F.max(order_key).alias("__st_end"))
+        summary = self.df.groupBy(*self.part).agg(*totals)
+        kw = self._key_window()
+        prior = kw.rowsBetween(Window.unboundedPreceding, -1)
+        cols = [_COMBINE[k](F.col(f"__stt_{n}")).over(prior).alias(f"__stp_{n}") for n, (k, _) in running.items()]
+        if previous:
+            cols.append(F.lag("__st_tail").over(kw).alias("__st_carry"))
+        if last:
+            whole = Window.partitionBy(*self.keys) if self.keys else Window.partitionBy()
+            cols.append(F.when(F.col(CHUNK) == F.max(CHUNK).over(whole), F.col("__st_end")).alias("__st_end"))
+        prefix = summary.select(*self.part, *cols)
         out = self.df.withColumns(local).join(prefix, self.part, "left")
-        out = out.withColumns({
-            n: _merge(k, F.col(f"_p_{n}"), F.col(f"_l_{n}")) for n, (k, _) in aggs.items()})
-        out = out.drop(*[f"_p_{n}" for n in aggs], *[f"_l_{n}" for n in aggs])
-        return self._with(out)
+        final = {n: _merge(k, F.col(f"__stp_{n}"), F.col(f"__stl_{n}")) for n, (k, _) in running.items()}
+        if previous:
+            prev = F.when(F.col("__st_rn") == 1, F.col("__st_carry")).otherwise(F.col("__st_lag"))
+            final.update({n: prev[n] for n in previous})
+        if last:
+            final[last] = F.coalesce(order_key == F.col("__st_end"), F.lit(False))
+        out = out.withColumns(final)
+        helpers = [c for c in out.columns if c.startswith("__st")]
+        return self._with(out.drop(*helpers))
+
+    def running(self, aggs: Mapping[str, tuple[str, Column]],
+                include_current: bool = True) -> "KeyedScan":
+        """Add running aggregates per key (see ``step``)."""
+        return self.step(running=aggs, include_current=include_current)
 
     def row_number(self, name: str) -> "KeyedScan":
         """1-based position of each row within its key."""
@@ -162,38 +197,27 @@ class KeyedScan:
 
     def previous(self, cols: Mapping[str, Column]) -> "KeyedScan":
         """Add the values of ``cols`` at the previous row of the same key."""
-        packed = F.struct(*[e.alias(n) for n, e in cols.items()])
-        summary = self.df.groupBy(*self.part).agg(
-            F.max_by(packed, F.struct(*self.order)).alias("_last"))
-        carry = summary.select(*self.part, F.lag("_last").over(self._key_window()).alias("_carry"))
-        out = (self.df
-               .withColumn("_rn", F.row_number().over(self.window))
-               .withColumn("_lag", F.lag(packed).over(self.window))
-               .join(carry, self.part, "left"))
-        prev = F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_lag"))
-        out = out.withColumn("_prev", prev)
-        out = out.withColumns({n: F.col("_prev")[n] for n in cols})
-        return self._with(out.drop("_rn", "_lag", "_carry", "_prev"))
+        return self.step(previous=cols)
 
     def recent(self, name: str, value: Column, n: int) -> "KeyedScan":
         """Add ``name``: the last ``n`` non-null values up to this row, oldest first."""
         if n < 1:
             raise ValueError("n must be at least 1")
         local = F.collect_list(value).over(self.window.rowsBetween(-(n - 1), 0))
-        df = self.df.withColumn("_loc", local)
-        summary = df.groupBy(*self.part).agg(F.max_by("_loc", F.struct(*self.order)).alias("_tail"))
+        df = self.df.withColumn("__ks_loc", local)
+        summary = df.groupBy(*self.part).agg(F.max_by("__ks_loc", F.struct(*self.order)).alias("__ks_tail"))
         before = self._key_window().rowsBetween(-(n - 1), -1)
-        carry = summary.select(*self.part, F.flatten(F.collect_list("_tail").over(before)).alias("_carry"))
+        carry = summary.select(*self.part, F.flatten(F.collect_list("__ks_tail").over(before)).alias("__ks_carry"))
         out = df.join(carry, self.part, "left")
-        both = F.when(F.col("_carry").isNull(), F.col("_loc")).otherwise(F.concat("_carry", "_loc"))
-        out = out.withColumn("_both", both)
-        out = out.withColumn(name, F.slice("_both", F.greatest(F.size("_both") - n + 1, F.lit(1)), n))
-        return self._with(out.drop("_loc", "_carry", "_both"))
+        both = F.when(F.col("__ks_carry").isNull(), F.col("__ks_loc")).otherwise(F.concat("__ks_carry", "__ks_loc"))
+        out = out.withColumn("__ks_both", both)
+        out = out.withColumn(name, F.slice("__ks_both", F.greatest(F.size("__ks_both") - n + 1, F.lit(1)), n))
+        return self._with(out.drop("__ks_loc", "__ks_carry", "__ks_both"))
 
     def _new_values(self, value: Column) -> DataFrame:
         """Per (key, chunk): every chunk of the key, with the values first seen in it."""
-        firsts = self.df.groupBy(*self.keys, value.alias("_v")).agg(F.min(CHUNK).alias(CHUNK))
-        news = firsts.groupBy(*self.part).agg(F.collect_set("_v").alias("_new"))
+        firsts = self.df.groupBy(*self.keys, value.alias("__ks_v")).agg(F.min(CHUNK).alias(CHUNK))
+        news = firsts.groupBy(*self.part).agg(F.collect_set("__ks_v").alias("__ks_new"))
         chunks = self.df.select(*self.part).distinct()
         return chunks.join(news, self.part, "left")
 
@@ -204,31 +228,24 @@ class KeyedScan:
         carried once), the current chunk a running set.
         """
         news = self._new_values(value)
-        prior = news.select(*self.part, F.flatten(F.collect_list("_new").over(
-            self._key_window().rowsBetween(Window.unboundedPreceding, -1))).alias("_prior"))
+        prior = news.select(*self.part, F.flatten(F.collect_list("__ks_new").over(
+            self._key_window().rowsBetween(Window.unboundedPreceding, -1))).alias("__ks_prior"))
         local = F.collect_set(value).over(self.window.rowsBetween(Window.unboundedPreceding, 0))
-        out = self.df.withColumn("_loc", local).join(prior, self.part, "left")
-        both = F.when(F.col("_prior").isNull(), F.col("_loc")).otherwise(F.array_union("_prior", "_loc"))
-        return self._with(out.withColumn(name, F.array_sort(both)).drop("_loc", "_prior"))
+        out = self.df.withColumn("__ks_loc", local).join(prior, self.part, "left")
+        both = F.when(F.col("__ks_prior").isNull(), F.col("__ks_loc")).otherwise(F.array_union("__ks_prior", "__ks_loc"))
+        return self._with(out.withColumn(name, F.array_sort(both)).drop("__ks_loc", "__ks_prior"))
 
     def first_occurrence(self, name: str, value: Column) -> "KeyedScan":
         """Add boolean ``name``: true on the first row of the key holding this value."""
         news = self._new_values(value)
         local_first = F.row_number().over(Window.partitionBy(*self.part, value).orderBy(*self.order)) == 1
-        out = self.df.withColumn("_lf", local_first).join(news, self.part, "left")
-        flag = F.col("_lf") & F.coalesce(F.array_contains("_new", value), F.lit(False))
-        return self._with(out.withColumn(name, flag).drop("_lf", "_new"))
+        out = self.df.withColumn("__ks_lf", local_first).join(news, self.part, "left")
+        flag = F.col("__ks_lf") & F.coalesce(F.array_contains("__ks_new", value), F.lit(False))
+        return self._with(out.withColumn(name, flag).drop("__ks_lf", "__ks_new"))
 
     def is_last(self, name: str) -> "KeyedScan":
         """Add boolean ``name``: true on the last row of each key."""
-        packed = F.struct(*self.order)
-        summary = self.df.groupBy(*self.part).agg(F.max(packed).alias("_last"))
-        final = summary.withColumn("_top", F.max(CHUNK).over(
-            Window.partitionBy(*self.keys) if self.keys else Window.partitionBy()))
-        final = final.where(F.col(CHUNK) == F.col("_top")).select(*self.part, "_last")
-        out = self.df.join(final, self.part, "left")
-        flag = F.coalesce(packed == F.col("_last"), F.lit(False))
-        return self._with(out.withColumn(name, flag).drop("_last"))
+        return self.step(last=name)
 
     def running_top(self, name: str, value: Column, k: int,
                     distinct_first: Column | None = None) -> "KeyedScan":
@@ -236,27 +253,28 @@ class KeyedScan:
 
         Uses the identity that the j-th largest value of a prefix is the
         running maximum of ``least(v, (j-1)-th largest of the rows before)``,
-        so each rank is one running maximum and no growing list is kept.
-        With ``distinct_first`` (true on a value's first occurrence in the
-        key) only first occurrences feed ranks 2..k, which gives the largest
-        distinct values.
+        so each rank is one running maximum and no growing list is kept.  The
+        maximum before the row comes from the pass; including the row is one
+        ``greatest``.  With ``distinct_first`` (true on a value's first
+        occurrence in the key) only first occurrences feed ranks 2..k, which
+        gives the largest distinct values.
         """
-        scan = self.with_columns({"_u1": value})
+        scan = self.with_columns({"__ks_u1": value})
         names = []
         for j in range(1, k + 1):
-            u = F.col(f"_u{j}")
-            scan = scan.running({f"_t{j}": ("max", u)})
-            names.append(f"_t{j}")
+            u = F.col(f"__ks_u{j}")
+            scan = scan.running({f"__ks_q{j}": ("max", u)}, include_current=False)
+            q = F.col(f"__ks_q{j}")
+            scan = scan.with_columns({f"__ks_t{j}": F.greatest(q, u)})
+            names.append(f"__ks_t{j}")
             if j < k:
-                scan = scan.running({f"_q{j}": ("max", u)}, include_current=False)
-                q = F.col(f"_q{j}")
                 nxt = F.when(q.isNotNull(), F.least(value, q))
                 if distinct_first is not None:
                     nxt = F.when(distinct_first, nxt)
-                scan = scan.with_columns({f"_u{j + 1}": nxt})
+                scan = scan.with_columns({f"__ks_u{j + 1}": nxt})
         top = F.filter(F.array(*[F.col(c) for c in names]), lambda x: x.isNotNull())
         out = scan.df.withColumn(name, top)
-        drop = [c for c in out.columns if c.startswith(("_t", "_q", "_u")) and c[2:].isdigit()]
+        drop = [c for c in out.columns if c.startswith("__ks")]
         return self._with(out.drop(*drop))
 
     def result(self) -> DataFrame:

@@ -76,45 +76,48 @@ def reconcile(events: DataFrame, wait_ms: int = 5_000, rows_per_chunk: int | Non
     previous row, so row ``j`` matches exactly when the previous row is of the
     other side, at most ``wait_ms`` earlier, and did not itself match.  Within
     a run of such "matchable" steps matches therefore alternate, and the
-    parity of the distance to the run's start decides.  Everything is a
-    chunked scan per order, so a hot order never lands in one task.
+    parity of the distance to the run's start decides.  Two chunked scan
+    passes per order (previous row, row number and last row; then the run
+    start) and one pass emitting 0-2 outcomes per row: a hot order never
+    lands in one task.
 
     Returns one row per match or expiry: ``order_id, outcome, app_seq,
     provider_seq``.
     """
     scan = KeyedScan(events, ["order_id"], ["ts", "side", "seq"], rows_per_chunk=rows_per_chunk,
                      dedupe_on=["side", "seq"])
-    scan = scan.previous({"_p_ts": F.col("ts"), "_p_side": F.col("side"), "_p_seq": F.col("seq")})
+    scan = scan.step(previous={"_p_ts": F.col("ts"), "_p_side": F.col("side"), "_p_seq": F.col("seq")},
+                     running={"_rn": ("count", F.lit(1))}, last="_last")
     cond = (F.col("_p_ts").isNotNull() & (F.col("side") != F.col("_p_side"))
             & (F.col("ts") - F.col("_p_ts") <= wait_ms))
-    scan = scan.with_columns({"_cond": F.coalesce(cond, F.lit(False))}).row_number("_rn")
-    scan = scan.running({"_run": ("max", F.when(~F.col("_cond"), F.col("_rn")))})
-    scan = scan.with_columns({"_m": F.col("_cond") & ((F.col("_rn") - F.col("_run")) % 2 == 1)})
-    scan = scan.previous({"_p_m": F.col("_m")}).is_last("_last")
-    df = scan.result()
-
-    def seqs(app_seq, prov_seq):
-        return [app_seq.cast("long").alias("app_seq"), prov_seq.cast("long").alias("provider_seq")]
+    scan = scan.with_columns({"_cond": F.coalesce(cond, F.lit(False))})
+    # the latest row number (before this row) that started a run of matchable steps
+    scan = scan.running({"_run_before": ("max", F.when(~F.col("_cond"), F.col("_rn")))}, include_current=False)
+    run = F.greatest(F.col("_run_before"), F.when(~F.col("_cond"), F.col("_rn")))
+    df = scan.result().withColumns({
+        "_m": F.col("_cond") & ((F.col("_rn") - run) % 2 == 1),
+        "_p_m": F.coalesce((F.col("_rn") - 1 - F.col("_run_before")) % 2 == 1, F.lit(False))})
 
     none = F.lit(None).cast("long")
-    matched = df.where(F.col("_m")).select(
-        "order_id",
-        F.when(F.col("_p_side") == APP, F.lit(MATCHED_APP_FIRST)).otherwise(F.lit(MATCHED_THIRD_FIRST))
-        .alias("outcome"),
-        *seqs(F.when(F.col("side") == APP, F.col("seq")).otherwise(F.col("_p_seq")),
-              F.when(F.col("side") == PROVIDER, F.col("seq")).otherwise(F.col("_p_seq"))))
-    waited = F.col("_p_ts").isNotNull() & ~F.col("_p_m")
-    expired_prev = df.where(~F.col("_m") & waited & (F.col("ts") - F.col("_p_ts") > wait_ms)).select(
-        "order_id",
-        F.when(F.col("_p_side") == APP, F.lit(THIRD_MISSING)).otherwise(F.lit(APP_MISSING)).alias("outcome"),
-        *seqs(F.when(F.col("_p_side") == APP, F.col("_p_seq")).otherwise(none),
-              F.when(F.col("_p_side") == PROVIDER, F.col("_p_seq")).otherwise(none)))
-    expired_end = df.where(F.col("_last") & ~F.col("_m")).select(
-        "order_id",
+    app_first = F.col("_p_side") == APP
+    match = F.struct(
+        F.when(app_first, F.lit(MATCHED_APP_FIRST)).otherwise(F.lit(MATCHED_THIRD_FIRST)).alias("outcome"),
+        F.when(F.col("side") == APP, F.col("seq")).otherwise(F.col("_p_seq")).alias("app_seq"),
+        F.when(F.col("side") == PROVIDER, F.col("seq")).otherwise(F.col("_p_seq")).alias("provider_seq"))
+    prev_expired = F.struct(
+        F.when(app_first, F.lit(THIRD_MISSING)).otherwise(F.lit(APP_MISSING)).alias("outcome"),
+        F.when(app_first, F.col("_p_seq")).otherwise(none).alias("app_seq"),
+        F.when(~app_first, F.col("_p_seq")).otherwise(none).alias("provider_seq"))
+    own_expired = F.struct(
         F.when(F.col("side") == APP, F.lit(THIRD_MISSING)).otherwise(F.lit(APP_MISSING)).alias("outcome"),
-        *seqs(F.when(F.col("side") == APP, F.col("seq")).otherwise(none),
-              F.when(F.col("side") == PROVIDER, F.col("seq")).otherwise(none)))
-    return matched.unionByName(expired_prev).unionByName(expired_end)
+        F.when(F.col("side") == APP, F.col("seq")).otherwise(none).alias("app_seq"),
+        F.when(F.col("side") == PROVIDER, F.col("seq")).otherwise(none).alias("provider_seq"))
+    waited = F.col("_p_ts").isNotNull() & ~F.col("_p_m")
+    at_row = (F.when(F.col("_m"), match)
+              .when(waited & (F.col("ts") - F.col("_p_ts") > wait_ms), prev_expired))
+    at_end = F.when(F.col("_last") & ~F.col("_m"), own_expired)
+    outcomes = F.filter(F.array(at_row, at_end), lambda x: x.isNotNull())
+    return df.select("order_id", F.inline(outcomes))
 
 
 def payment_reconciliation(spark: SparkSession, base: str, rows_per_chunk: int | None = None) -> DataFrame:
