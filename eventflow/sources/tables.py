@@ -108,3 +108,17 @@ def distinct_records(df: DataFrame, *cols: str, key: str = "seq") -> DataFrame:
     """
     wanted = [key] + [c for c in cols if c != key]
     return df.select(*wanted).dropDuplicates([key])
+
+
+def register_views(spark: SparkSession, base: str, names=None) -> list[str]:
+    """Register the tables below ``base`` as temporary views named after them, for Spark SQL."""
+    import os
+
+    registered = []
+    for name in names or SCHEMAS:
+        path = table_path(base, name)
+        if path.startswith(("/", "file:")) and not os.path.exists(path.replace("file:", "")):
+            continue
+        read_table(spark, base, name).createOrReplaceTempView(name)
+        registered.append(name)
+    return registered
