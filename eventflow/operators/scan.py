@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CHUNK = "_chunk"
+HOT = "_hot"
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
 ROWS_PER_CHUNK_CONF = "eventflow.scan.rowsPerChunk"
 
@@ -61,13 +62,22 @@ def _rows_per_chunk(df: DataFrame, rows_per_chunk: int | None) -> int:
     return int(conf) if conf else DEFAULT_ROWS_PER_CHUNK
 
 
-def add_chunks(df: DataFrame, basis: str, rows_per_chunk: int | None = None) -> DataFrame:
-    """Add ``_chunk``: equal-width ranges of column ``basis``.
+def add_chunks(df: DataFrame, basis: str, rows_per_chunk: int | None = None,
+               keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``_chunk`` (equal-width ranges of ``basis``) and ``_hot`` (the key is split).
 
     ``basis`` is a non-null integral, floating or timestamp column that never
     decreases along the scan order.  The number of ranges is the row count
     divided by ``rows_per_chunk``; one small aggregate (count, min, max) is
     collected to size them.
+
+    Only *hot* keys, with more than ``rows_per_chunk`` rows, are cut into
+    ranges; every other key stays whole in chunk 0, a group no larger than
+    one chunk.  Hot keys are found by a partial count per key; there are at
+    most ``rows / rows_per_chunk`` of them, so their 64-bit hashes form a
+    broadcast of proven size (a hash collision only splits a cold key, which
+    is harmless).  Without keys the whole input is one key and is split when
+    it spans several chunks.
     """
     dtype = df.schema[basis].dataType
     col = F.col(basis)
@@ -82,16 +92,26 @@ def add_chunks(df: DataFrame, basis: str, rows_per_chunk: int | None = None) ->
         integral = False
     count, lo, hi = df.agg(F.count(F.lit(1)), F.min(col), F.max(col)).first()
     target = _rows_per_chunk(df, rows_per_chunk)
-    if not count or lo is None:
-        return df.withColumn(CHUNK, F.lit(0).cast("long"))
+    if not count or lo is None or count <= target:
+        return df.withColumn(CHUNK, F.lit(0).cast("long")).withColumn(HOT, F.lit(False))
     chunks = max(1, math.ceil(count / target))
     if integral:
         width = max(1, math.ceil((int(hi) - int(lo) + 1) / chunks))
-        return (df.withColumn("__ks_basis", col)
-                .withColumn(CHUNK, F.expr(f"(__ks_basis - {int(lo)}L) div {width}L"))
-                .drop("__ks_basis"))
-    width = (float(hi) - float(lo)) / chunks or 1.0
-    return df.withColumn(CHUNK, F.floor((col - F.lit(float(lo))) / F.lit(width)).cast("long"))
+        ranged = F.expr(f"(__ks_basis - {int(lo)}L) div {width}L")
+    else:
+        width = (float(hi) - float(lo)) / chunks or 1.0
+        ranged = F.floor((F.col("__ks_basis") - F.lit(float(lo))) / F.lit(width)).cast("long")
+    df = df.withColumn("__ks_basis", col)
+    if keys:
+        key_hash = F.xxhash64(*keys)
+        hot = (df.groupBy(key_hash.alias("__ks_kh")).agg(F.count(F.lit(1)).alias("__ks_n"))
+               .where(F.col("__ks_n") > target).select("__ks_kh", F.lit(True).alias(HOT)))
+        df = (df.withColumn("__ks_kh", key_hash).join(F.broadcast(hot), "__ks_kh", "left")
+              .withColumn(HOT, F.coalesce(F.col(HOT), F.lit(False))).drop("__ks_kh"))
+    else:
+        df = df.withColumn(HOT, F.lit(True))
+    chunk = F.when(F.col(HOT), ranged).otherwise(F.lit(0).cast("long"))
+    return df.withColumn(CHUNK, chunk).drop("__ks_basis")
 
 
 class KeyedScan:
@@ -113,7 +133,7 @@ class KeyedScan:
         self.part = [*self.keys, CHUNK]
         self.window = Window.partitionBy(*self.part).orderBy(*self.order)
         if not _chunked:
-            df = add_chunks(df, basis or self.order[0], rows_per_chunk)
+            df = add_chunks(df, basis or self.order[0], rows_per_chunk, self.keys)
             if dedupe_on:
                 ident = F.struct(*([dedupe_on] if isinstance(dedupe_on, str) else list(dedupe_on)))
                 df = (df.withColumn("__ks_repeat", F.lag(ident).over(self.window) == ident)
@@ -164,24 +184,30 @@ class KeyedScan:
             local["__st_lag"] = F.lag(packed).over(self.window)
             totals.append(F.max_by(packed, order_key).alias("__st_tail"))
         if last:
-            totals.append(F.max(order_key).alias("__st_end"))
-        summary = self.df.groupBy(*self.part).agg(*totals)
+            local["__st_more"] = F.lead(F.lit(1)).over(self.window).isNotNull()
+            totals.append(F.count(F.lit(1)).alias("__st_n"))
+        summary = self.df.where(F.col(HOT)).groupBy(*self.part).agg(*totals)
         kw = self._key_window()
         prior = kw.rowsBetween(Window.unboundedPreceding, -1)
         cols = [_COMBINE[k](F.col(f"__stt_{n}")).over(prior).alias(f"__stp_{n}") for n, (k, _) in running.items()]
         if previous:
             cols.append(F.lag("__st_tail").over(kw).alias("__st_carry"))
-        if last:
-            whole = Window.partitionBy(*self.keys) if self.keys else Window.partitionBy()
-            cols.append(F.when(F.col(CHUNK) == F.max(CHUNK).over(whole), F.col("__st_end")).alias("__st_end"))
+        whole = Window.partitionBy(*self.keys) if self.keys else Window.partitionBy()
+        cols.append((F.col(CHUNK) > F.min(CHUNK).over(whole)).alias("__st_after_first"))
+        cols.append((F.col(CHUNK) < F.max(CHUNK).over(whole)).alias("__st_later"))
         prefix = summary.select(*self.part, *cols)
+        # only chunks that receive something from earlier chunks, or that are followed by later ones, are joined
+        needed = F.col("__st_after_first") if (running or previous) else F.lit(False)
+        if last:
+            needed = needed | F.col("__st_later")
+        prefix = prefix.where(needed)
         out = self.df.withColumns(local).join(prefix, self.part, "left")
         final = {n: _merge(k, F.col(f"__stp_{n}"), F.col(f"__stl_{n}")) for n, (k, _) in running.items()}
         if previous:
             prev = F.when(F.col("__st_rn") == 1, F.col("__st_carry")).otherwise(F.col("__st_lag"))
             final.update({n: prev[n] for n in previous})
         if last:
-            final[last] = F.coalesce(order_key == F.col("__st_end"), F.lit(False))
+            final[last] = ~F.col("__st_more") & ~F.coalesce(F.col("__st_later"), F.lit(False))
         out = out.withColumns(final)
         helpers = [c for c in out.columns if c.startswith("__st")]
         return self._with(out.drop(*helpers))
@@ -205,7 +231,8 @@ class KeyedScan:
             raise ValueError("n must be at least 1")
         local = F.collect_list(value).over(self.window.rowsBetween(-(n - 1), 0))
         df = self.df.withColumn("__ks_loc", local)
-        summary = df.groupBy(*self.part).agg(F.max_by("__ks_loc", F.struct(*self.order)).alias("__ks_tail"))
+        summary = df.where(F.col(HOT)).groupBy(*self.part).agg(
+            F.max_by("__ks_loc", F.struct(*self.order)).alias("__ks_tail"))
         before = self._key_window().rowsBetween(-(n - 1), -1)
         carry = summary.select(*self.part, F.flatten(F.collect_list("__ks_tail").over(before)).alias("__ks_carry"))
         out = df.join(carry, self.part, "left")
@@ -216,9 +243,10 @@ class KeyedScan:
 
     def _new_values(self, value: Column) -> DataFrame:
         """Per (key, chunk): every chunk of the key, with the values first seen in it."""
-        firsts = self.df.groupBy(*self.keys, value.alias("__ks_v")).agg(F.min(CHUNK).alias(CHUNK))
+        hot = self.df.where(F.col(HOT))
+        firsts = hot.groupBy(*self.keys, value.alias("__ks_v")).agg(F.min(CHUNK).alias(CHUNK))
         news = firsts.groupBy(*self.part).agg(F.collect_set("__ks_v").alias("__ks_new"))
-        chunks = self.df.select(*self.part).distinct()
+        chunks = hot.select(*self.part).distinct()
         return chunks.join(news, self.part, "left")
 
     def distinct_so_far(self, name: str, value: Column) -> "KeyedScan":
@@ -240,7 +268,7 @@ class KeyedScan:
         news = self._new_values(value)
         local_first = F.row_number().over(Window.partitionBy(*self.part, value).orderBy(*self.order)) == 1
         out = self.df.withColumn("__ks_lf", local_first).join(news, self.part, "left")
-        flag = F.col("__ks_lf") & F.coalesce(F.array_contains("__ks_new", value), F.lit(False))
+        flag = F.col("__ks_lf") & (~F.col(HOT) | F.coalesce(F.array_contains("__ks_new", value), F.lit(False)))
         return self._with(out.withColumn(name, flag).drop("__ks_lf", "__ks_new"))
 
     def is_last(self, name: str) -> "KeyedScan":
@@ -278,4 +306,4 @@ class KeyedScan:
         return self._with(out.drop(*drop))
 
     def result(self) -> DataFrame:
-        return self.df.drop(CHUNK)
+        return self.df.drop(CHUNK, HOT)

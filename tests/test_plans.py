@@ -33,7 +33,8 @@ def test_native_jobs_stay_in_the_jvm_without_cartesian_products(spark, job):
 
 
 def test_running_scan_partitions_by_key_and_chunk(spark):
-    text_plan = plan(sensors.sensor_running_sum(spark, scale_dir("sf0.001")))
+    """With more rows than one chunk holds, hot sensors are split by (key, chunk)."""
+    text_plan = plan(sensors.sensor_running_sum(spark, scale_dir("sf0.001"), rows_per_chunk=100))
     assert "hashpartitioning(id#" in text_plan and "_chunk#" in text_plan
     for line in text_plan.splitlines():
         if "Window [" in line and "partitionBy" not in line:
@@ -42,12 +43,18 @@ def test_running_scan_partitions_by_key_and_chunk(spark):
 
 def test_global_scans_never_window_over_everything_in_one_task(spark):
     for job in (lateness.late_window_counts, sensors.global_count_window_sums, clicks.clicks_sorted_by_time):
-        text_plan = plan(job(spark, scale_dir("sf0.001")))
+        text_plan = plan(job(spark, scale_dir("sf0.001"), rows_per_chunk=100))
         windows = [ln for ln in text_plan.splitlines() if "Window [" in ln]
         big = [ln for ln in windows if "_chunk" in ln]
         assert big, "the row-level window must be partitioned by chunk"
 
 
+def test_small_inputs_skip_the_chunk_summary(spark):
+    """When everything fits one chunk no key is split, and no carry summary is joined back."""
+    text_plan = plan(sensors.sensor_running_sum(spark, scale_dir("sf0.001")))
+    assert "Join" not in text_plan or "LocalTableScan" in text_plan
+
+
 def test_filters_and_columns_reach_the_parquet_scan(spark):
     text_plan = plan(clicks.url_unique_users_approx(spark, scale_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(url), IsNotNull(user_name)]" in text_plan
