@@ -103,11 +103,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def distinct_records(df: DataFrame, *cols: str, key: str = "seq") -> DataFrame:
     """Project ``cols`` and keep one row per delivery number ``key``.
 
-    Redelivered records repeat their whole row, so any copy may stand for the
-    record.  Projecting first keeps the de-duplicating shuffle narrow.
+    Redelivered records repeat their whole row, so after projecting, copies
+    are equal rows and ``distinct`` removes them: a hash aggregate that also
+    drops copies map-side, where ``dropDuplicates`` on the key alone would
+    need a sort-based ``first`` of every other column.  Projecting first
+    keeps the shuffle narrow.
     """
     wanted = [key] + [c for c in cols if c != key]
-    return df.select(*wanted).dropDuplicates([key])
+    return df.select(*wanted).distinct()
 
 
 def register_views(spark: SparkSession, base: str, names=None) -> list[str]:
