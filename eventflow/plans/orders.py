@@ -181,3 +181,21 @@ p AS (SELECT order_id, count(*) AS p FROM (SELECT DISTINCT seq, order_id FROM pr
 SELECT order_id, a - coalesce(p, 0) AS n, coalesce(p, 0) > 0 AS in_provider
 FROM a LEFT JOIN p USING (order_id) WHERE a > coalesce(p, 0)
 """
+
+
+def payment_match_delays_hourly(spark: SparkSession, base: str, rows_per_chunk: int | None = None) -> DataFrame:
+    """Per hour of the app payment: matches, and the mean and largest gap between the two sides in ms.
+
+    Matched pairs come from the 5-second reconciliation; their event times
+    are looked up by delivery number on each side (one equi-join per side).
+    """
+    matched = payment_reconciliation(spark, base, rows_per_chunk).where(F.col("outcome").startswith("matched"))
+    app = distinct_records(read_table(spark, base, "app_payments"), "ts").select(
+        F.col("seq").alias("app_seq"), F.col("ts").alias("app_ts"))
+    prov = distinct_records(read_table(spark, base, "provider_payments"), "ts").select(
+        F.col("seq").alias("provider_seq"), F.col("ts").alias("provider_ts"))
+    pairs = matched.join(app, "app_seq").join(prov, "provider_seq")
+    gap = F.abs(F.col("provider_ts") - F.col("app_ts"))
+    return (pairs.withColumn("hour_start", F.col("app_ts") - F.pmod("app_ts", F.lit(3_600_000)))
+            .groupBy("hour_start")
+            .agg(F.count(F.lit(1)).alias("matches"), F.avg(gap).alias("mean_gap_ms"), F.max(gap).alias("max_gap_ms")))

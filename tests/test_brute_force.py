@@ -86,3 +86,15 @@ def test_lists_match_simulation(spark, seed):
     for chunk in (None, 9):
         got = {r.key: r.items for r in keyvalue.kv_lists(spark, folder, rows_per_chunk=chunk).collect()}
         assert got == want
+
+
+def test_match_delays_agree_with_matched_pairs(spark):
+    from pyspark.sql import functions as F
+
+    from tests.helpers import scale_dir
+
+    base = scale_dir("sf0.001")
+    hourly = orders.payment_match_delays_hourly(spark, base).collect()
+    matched = orders.payment_reconciliation(spark, base).where(F.col("outcome").startswith("matched")).count()
+    assert sum(r.matches for r in hourly) == matched
+    assert all(0 <= r.mean_gap_ms <= r.max_gap_ms <= 5000 for r in hourly)
