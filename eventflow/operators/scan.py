@@ -36,6 +36,7 @@ CHUNK = "_chunk"
 HOT = "_hot"
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
 ROWS_PER_CHUNK_CONF = "eventflow.scan.rowsPerChunk"
+CHECKPOINT_CONF = "eventflow.scan.checkpointPasses"
 
 _LOCAL = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
 _COMBINE = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
@@ -142,7 +143,28 @@ class KeyedScan:
         self.df = df
 
     def _with(self, df: DataFrame) -> "KeyedScan":
-        return KeyedScan(df, self.keys, self.order, _chunked=True)
+        scan = KeyedScan(df, self.keys, self.order, _chunked=True)
+        scan.passes = getattr(self, "passes", 0)
+        return scan
+
+    def materialize(self) -> "KeyedScan":
+        """Write the scan's current rows to the shared checkpoint folder and continue from them.
+
+        Long chains of passes otherwise keep every earlier pass in the
+        lineage, so a lost executor late in the job recomputes all of them.
+        Runs only when the session sets ``eventflow.scan.checkpointPasses``
+        to N > 0 (cut after every N passes); ``Dataset.checkpoint`` keeps the
+        ``(key, chunk)`` partitioning, so the next pass shuffles nothing new.
+        """
+        every = int(self.df.sparkSession.conf.get(CHECKPOINT_CONF, "0") or 0)
+        if every <= 0 or getattr(self, "passes", 0) < every:
+            return self
+        from eventflow.session import shared_dir
+
+        shared_dir(self.df.sparkSession)
+        scan = self._with(self.df.checkpoint(eager=True))
+        scan.passes = 0
+        return scan
 
     def _key_window(self) -> Window:
         return Window.partitionBy(*self.keys).orderBy(CHUNK) if self.keys else Window.orderBy(CHUNK)
@@ -210,7 +232,9 @@ class KeyedScan:
             final[last] = ~F.col("__st_more") & ~F.coalesce(F.col("__st_later"), F.lit(False))
         out = out.withColumns(final)
         helpers = [c for c in out.columns if c.startswith("__st")]
-        return self._with(out.drop(*helpers))
+        scan = self._with(out.drop(*helpers))
+        scan.passes += 1
+        return scan.materialize()
 
     def running(self, aggs: Mapping[str, tuple[str, Column]],
                 include_current: bool = True) -> "KeyedScan":
