@@ -27,7 +27,7 @@ def plan(df) -> str:
 def test_native_jobs_stay_in_the_jvm_without_cartesian_products(spark, job):
     text_plan = plan(job(spark, scale_dir("sf0.001")))
     assert "CartesianProduct" not in text_plan
-    assert "BroadcastNestedLoopJoin" not in text_plan or job is sensors.config_branch_tagging
+    assert "BroadcastNestedLoopJoin" not in text_plan
     for node in PYTHON_NODES:
         assert node not in text_plan
 
