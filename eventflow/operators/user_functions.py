@@ -48,7 +48,8 @@ def map_with_resource(df: DataFrame, fn: Callable[[pd.DataFrame, Any], pd.DataFr
 def window_aggregate(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int,
                      create: Callable[[], Any], add: Callable[[Any, dict], Any],
                      merge: Callable[[Any, Any], Any], result: Callable[..., dict],
-                     schema: T.StructType, with_bounds: bool = False) -> DataFrame:
+                     schema: T.StructType, with_bounds: bool = False,
+                     add_batch: Callable[[Any, pd.DataFrame], Any] | None = None) -> DataFrame:
     """User create/add/merge/result aggregate per key and tumbling window.
 
     Each task first folds its own rows into one accumulator per (key,
@@ -57,7 +58,9 @@ def window_aggregate(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int,
     merges the at most one accumulator per task of every (key, window) it
     holds and calls ``result(acc)`` or, with ``with_bounds``,
     ``result(key, start, end, acc)``.
-    ``schema`` describes the dict ``result`` returns.
+    ``schema`` describes the dict ``result`` returns.  ``add_batch(acc,
+    rows)``, when given, folds all of a task's rows of one (key, window) at
+    once as a pandas DataFrame instead of calling ``add`` per row.
     """
     keys = list(keys)
     staged = df.withColumn("_ws", window_start(ts, size_ms))
@@ -67,6 +70,11 @@ def window_aggregate(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int,
     def partial(batches):
         accs: dict[tuple, Any] = {}
         for batch in batches:
+            if add_batch is not None:
+                for k, rows in batch.groupby([*keys, "_ws"], sort=False, dropna=False):
+                    k = k if isinstance(k, tuple) else (k,)
+                    accs[k] = add_batch(accs[k] if k in accs else create(), rows)
+                continue
             for rec in batch.to_dict("records"):
                 k = tuple(rec[c] for c in keys) + (rec["_ws"],)
                 accs[k] = add(accs[k] if k in accs else create(), rec)

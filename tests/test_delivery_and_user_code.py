@@ -76,3 +76,29 @@ def test_keyed_process_closes_visits_consistently(spark):
     total = clicks.clicks(spark, base).where(F.col("user_name").isNotNull()).count()
     assert sum(v.clicks for v in visits) <= total
     assert all(v.first_ts <= v.last_ts < v.closed_at for v in visits)
+
+
+def test_window_aggregate_row_and_batch_folds_agree(spark):
+    from pyspark.sql import types as T
+
+    from eventflow.operators.user_functions import window_aggregate, window_reduce
+
+    df = spark.createDataFrame([("a", 1, 3), ("a", 2, 5), ("b", 3, 7), ("a", 12_000, 1), ("b", 4, None)],
+                               "k string, ts long, v long")
+    schema = T.StructType([T.StructField("total", T.LongType())])
+
+    def add(acc, rec):
+        return acc + (rec["v"] if rec["v"] == rec["v"] and rec["v"] is not None else 0)
+
+    def add_batch(acc, rows):
+        return acc + int(rows["v"].fillna(0).sum())
+
+    per_row = window_aggregate(df, ["k"], "ts", 10_000, lambda: 0, add, lambda a, b: a + b,
+                               lambda acc: {"total": int(acc)}, schema)
+    batched = window_aggregate(df, ["k"], "ts", 10_000, lambda: 0, add, lambda a, b: a + b,
+                               lambda acc: {"total": int(acc)}, schema, add_batch=add_batch)
+    assert_same_rows(per_row, batched)
+    assert sorted((r.k, r.window_start, r.total) for r in per_row.collect()) == [("a", 0, 8), ("a", 10_000, 1),
+                                                                                 ("b", 0, 7)]
+    maxed = window_reduce(df.where("v IS NOT NULL"), ["k"], "ts", 10_000, "v", max, T.LongType())
+    assert sorted((r.k, r.window_start, r.v) for r in maxed.collect()) == [("a", 0, 5), ("a", 10_000, 1), ("b", 0, 7)]
