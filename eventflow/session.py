@@ -43,12 +43,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables and stream checkpoints below it, never to a
-    machine-local temporary folder.  When the setting is absent (a local test
-    session) a folder under the system temporary directory is chosen once and
-    recorded in the session so later calls agree.
+    machine-local temporary folder.  When the setting is absent in a local
+    session (tests), a folder under the system temporary directory is chosen
+    once and recorded in the session so later calls agree; on a cluster the
+    setting is required.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         base = os.environ.get("TMPDIR", "/tmp")
         path = os.path.join(base, f"eventflow-{uuid.uuid4().hex[:12]}")
         spark.conf.set("spark.checkpoint.dir", path)
