@@ -208,3 +208,20 @@ def test_cells_deletes_apply_in_order(spark, folder):
     write_tables(spark, folder, {"cell_ops": ops})
     assert collect(cells.cells_apply_ops(spark, folder), "row_key", "qualifier", "value") == [
         ("r1", "a", "3"), ("r3", "a", None)]
+
+
+def test_idle_input_stops_holding_results_back(spark, folder):
+    from eventflow.plans import topics
+
+    def msg(offset, topic, value, broker_ms):
+        return (topic, 0, offset, None, value, clock(broker_ms))
+
+    rows = [msg(0, "pv_csv", "u,/a,1000", 0),
+            msg(0, "pv_json", '{"user":"u","url":"/b","ts":20000}', 1000),
+            msg(1, "pv_json", '{"user":"u","url":"/b","ts":30000}', 5000),
+            msg(2, "pv_json", '{"user":"u","url":"/a","ts":5000}', 6000)]
+    write_tables(spark, folder, {"topic_messages": rows})
+    held = topics.union_min_watermark_counts(spark, folder).where("window_start = 0 AND url = '/a'").collect()
+    assert [r.cnt for r in held] == [2]
+    idle = topics.union_idle_input_counts(spark, folder).where("window_start = 0 AND url = '/a'").collect()
+    assert [r.cnt for r in idle] == [1]
