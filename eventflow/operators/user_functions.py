@@ -60,7 +60,8 @@ def window_aggregate(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int,
     ``result(key, start, end, acc)``.
     ``schema`` describes the dict ``result`` returns.  ``add_batch(acc,
     rows)``, when given, folds all of a task's rows of one (key, window) at
-    once as a pandas DataFrame instead of calling ``add`` per row.
+    once as a pandas DataFrame instead of calling ``add`` per row; it pays
+    off when groups are large, since each group costs a pandas call.
     """
     keys = list(keys)
     staged = df.withColumn("_ws", window_start(ts, size_ms))

@@ -68,11 +68,6 @@ def custom_window_aggregate(spark: SparkSession, base: str, size_ms: int = 60_00
             acc[1].add(rec["user_name"])
         return acc
 
-    def add_batch(acc, rows):
-        acc[0] += len(rows)
-        acc[1].update(rows["user_name"].dropna())
-        return acc
-
     def merge(a, b):
         return [a[0] + b[0], a[1] | b[1]]
 
@@ -80,7 +75,7 @@ def custom_window_aggregate(spark: SparkSession, base: str, size_ms: int = 60_00
         return {"pv": acc[0], "uv": len(acc[1]), "label": f"{key[0]} [{start}, {end})"}
 
     return window_aggregate(clicks, ["url"], "ts", size_ms, create, add, merge, result, PV_UV_SCHEMA,
-                            with_bounds=True, add_batch=add_batch)
+                            with_bounds=True)
 
 
 def write_partition_as_json_lines(folder: str):
