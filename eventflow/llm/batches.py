@@ -1,9 +1,10 @@
 """Texts in packed batches, and the question which of a batch's hashes occur in other batches.
 
 Operators that compare all texts with each other hash many places of every text.
-Each batch of documents sends a distinct hash once, however many of its
-documents hold it, so that even the most frequent passage makes no more rows
-than there are batches.
+Each batch of documents sends a distinct hash once, however many of its documents
+hold it, so that even the most frequent passage is sent no more often than there
+are batches.  Hashes travel in sorted blocks, one per batch and slice of the
+range of hashes.
 """
 
 from __future__ import annotations
@@ -21,9 +22,10 @@ from eventflow.llm.textops import utf8
 from eventflow.session import shared_dir
 
 BATCH_BYTES = 4 << 20
-#: Batches whose hashes meet in one task.
-BATCHES_PER_TASK = 3
-HASHES = "key long, batch long, low long"
+#: Batches whose hashes meet in one slice.
+BATCHES_PER_SLICE = 3
+BLOCKS = "slice long, batch long, keys binary, low binary"
+ANSWERS = "batch long, keys binary, low binary"
 
 
 def pack_batches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -61,36 +63,73 @@ def unpack(payload: bytes) -> tuple[list[int | None], list[bytes]]:
     return table["doc_id"].to_pylist(), table["text"].to_pylist()
 
 
-def hash_rows(batch: int, keys: np.ndarray, low: np.ndarray | int = 0) -> pd.DataFrame:
-    return pd.DataFrame({"key": keys.view("int64"), "batch": batch, "low": low})
+def pack_numbers(values: np.ndarray) -> bytes:
+    """64-bit numbers byte by byte, all first bytes together: what they share then compresses well."""
+    return values.view("u1").reshape(-1, 8).T.tobytes()
 
 
-def in_several_batches(hashes: DataFrame, n_batches: int) -> DataFrame:
-    """(batch, key, low) for each batch that holds a key which another one holds too; low is the least of all."""
+def unpack_numbers(blocks: pd.Series) -> list[np.ndarray]:
+    return [np.frombuffer(b, dtype="u1").reshape(8, -1).T.copy().view("int64").ravel() for b in blocks]
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [tuple(f[c].to_numpy("int64") for c in ("key", "batch", "low")) for f in frames]
-        if not parts:
-            return
-        key, batch, low = (np.concatenate(p) for p in zip(*parts))
+
+def _block(keys: np.ndarray, low: np.ndarray) -> tuple[bytes, bytes]:
+    return pack_numbers(np.diff(keys, prepend=keys[:1] * 0)), pack_numbers(low)
+
+
+def _read_blocks(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, low values and the number of keys of each block."""
+    keys = [np.cumsum(k.view("uint64"), dtype="uint64") for k in unpack_numbers(frame["keys"])]
+    none = [np.zeros(0, dtype="uint64")], [np.zeros(0, dtype="int64")]
+    return (np.concatenate(keys or none[0]), np.concatenate(unpack_numbers(frame["low"]) or none[1]),
+            np.array([len(k) for k in keys], dtype="int64"))
+
+
+def count_slices(batches: DataFrame) -> int:
+    """So many that a slice holds the hashes of a few batches."""
+    partitions = int(batches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, batches.count() // BATCHES_PER_SLICE)
+
+
+def hash_blocks(batch: int, keys: np.ndarray, low: np.ndarray, slices: int) -> pd.DataFrame:
+    """The sorted distinct ``keys`` of a batch, each with a number, cut by slice."""
+    of = ((keys >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype("int64")
+    cuts = np.concatenate([[0], np.flatnonzero(np.diff(of)) + 1, [len(keys)]]) if len(keys) else [0]
+    rows = [(int(of[lo]), batch, *_block(keys[lo:hi], low[lo:hi])) for lo, hi in zip(cuts, cuts[1:])]
+    return pd.DataFrame(rows, columns=["slice", "batch", "keys", "low"]).astype({"slice": "int64", "batch": "int64"})
+
+
+def in_several_batches(blocks: DataFrame, only_later: bool = False) -> DataFrame:
+    """For each batch the keys that another one holds too, with the least number that any batch gave them.
+
+    ``only_later`` answers only batches whose own number is larger than that.
+    """
+
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        key, low, sizes = _read_blocks(frame)
+        block = np.repeat(np.arange(len(frame)), sizes)
         order = np.argsort(key, kind="stable")
         first = np.flatnonzero(np.concatenate([[True], np.diff(key[order]) != 0]))
         times = np.diff(np.append(first, len(key)))
-        least = np.repeat(np.minimum.reduceat(low[order], first), times)
-        met = np.repeat(times > 1, times)
-        for some in np.array_split(np.flatnonzero(met), max(1, met.sum() // 200_000)):
-            yield pd.DataFrame({"batch": batch[order[some]], "key": key[order[some]], "low": least[some]})
+        least, met = np.empty_like(low), np.empty(len(key), dtype=bool)
+        least[order] = np.repeat(np.minimum.reduceat(low[order], first), times)
+        met[order] = np.repeat(times > 1, times)
+        if only_later:
+            met &= least < low
+        cuts = np.searchsorted(block[met], np.arange(len(frame) + 1))
+        key, least = key[met], least[met]
+        rows = [(batch, *_block(key[lo:hi], least[lo:hi]))
+                for batch, lo, hi in zip(frame["batch"], cuts, cuts[1:]) if hi > lo]
+        return pd.DataFrame(rows, columns=["batch", "keys", "low"]).astype({"batch": "int64"})
 
-    tasks = max(int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_batches // BATCHES_PER_TASK)
-    return hashes.repartition(tasks, "key").mapInPandas(run, "batch long, key long, low long")
+    return blocks.groupBy("slice").applyInPandas(run, ANSWERS)
 
 
 def with_answers(batches: DataFrame, answers: DataFrame, schema: str,
-                 work: Callable[[int, bytes, pd.DataFrame], pd.DataFrame]) -> DataFrame:
-    """Run ``work`` on every batch together with the answers to its hashes."""
+                 work: Callable[..., pd.DataFrame]) -> DataFrame:
+    """Run ``work(batch, payload, keys, low)`` on every batch, with the answers to its hashes."""
 
     def run(held: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
-        return work(int(held["batch"].iloc[0]), held["payload"].iloc[0], own)
+        return work(int(held["batch"].iloc[0]), held["payload"].iloc[0], *_read_blocks(own)[:2])
 
     return batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInPandas(run, schema)
 

@@ -9,14 +9,16 @@ documents are extended to windows of 13 words, which decide.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm.batches import (HASHES, covered, hash_rows, in_several_batches, mix, pack_batches, unpack,
-                                   with_answers)
+from eventflow.llm.batches import (BLOCKS, count_slices, covered, hash_blocks, in_several_batches, mix, pack_batches,
+                                   unpack, with_answers)
 from eventflow.llm.textops import blank_words, read_table
 
 WINDOW = 13
@@ -61,27 +63,20 @@ class Words:
         return at, self.grams(WINDOW)[at]
 
 
-def _anchor_rows(frames):
-    for frame in frames:
-        for batch, payload in zip(frame["batch"], frame["payload"]):
-            yield hash_rows(batch, np.unique(Words(payload).anchors()[1]))
-
-
-def _extend(batch: int, payload: bytes, shared: pd.DataFrame) -> pd.DataFrame:
+def _extend(batch: int, payload: bytes, shared: np.ndarray, slices: int) -> pd.DataFrame:
     """Windows that hold an anchor known elsewhere, with the least document of this batch.
 
     What repeats within the batch only needs no other batch to be found.
     """
     words = Words(payload)
     at, anchors = words.anchors()
-    known = at[np.isin(anchors, shared["key"].to_numpy("int64").view("uint64"))]
+    known = at[np.isin(anchors, shared)]
     near = np.zeros(len(words.hashes) + 1, dtype="int64")
     near[known] = 1
     before = np.concatenate([[0], np.cumsum(near)])
     at, windows = words.windows()
     held = before[at + PERIOD] > before[at]
-    keys, low = _least(windows[held], words.doc[at[held]])
-    return hash_rows(batch, keys, low)
+    return hash_blocks(batch, *_least(windows[held], words.doc[at[held]]), slices)
 
 
 def _least(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,12 +89,11 @@ def _least(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 RESULT = "doc_id long, text binary, n_words long, n_removed long"
 
 
-def _remove(batch: int, payload: bytes, shared: pd.DataFrame) -> pd.DataFrame:
+def _remove(payload: bytes, shared: np.ndarray, low: np.ndarray) -> pd.DataFrame:
     words = Words(payload)
     at, windows = words.windows()
     docs = words.doc[at]
-    keys, low = _least(np.append(windows, shared["key"].to_numpy("int64").view("uint64")),
-                       np.append(docs, shared["low"].to_numpy("int64")))
+    keys, low = _least(np.append(windows, shared), np.append(docs, low))
     earlier = low[np.searchsorted(keys, windows)] < docs if len(keys) else np.zeros(0, dtype=bool)
     gone = covered(at[earlier], WINDOW, len(words.hashes))
     rows = []
@@ -118,10 +112,19 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     than all others; rows with one id never remove words from each other.
     """
     batches = pack_batches(docs, doc_id, text)
-    n = batches.count()
-    anchors = in_several_batches(batches.mapInPandas(_anchor_rows, HASHES), n)
-    windows = in_several_batches(with_answers(batches, anchors, HASHES, _extend), n)
-    return with_answers(batches, windows, RESULT, _remove)
+    slices = count_slices(batches)
+
+    def anchors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for batch, payload in zip(frame["batch"], frame["payload"]):
+                keys = np.unique(Words(payload).anchors()[1])
+                yield hash_blocks(batch, keys, np.zeros(len(keys), dtype="int64"), slices)
+
+    shared = in_several_batches(batches.mapInPandas(anchors, BLOCKS))
+    windows = with_answers(batches, shared, BLOCKS,
+                           lambda batch, payload, keys, _: _extend(batch, payload, keys, slices))
+    return with_answers(batches, in_several_batches(windows, only_later=True), RESULT,
+                        lambda _, payload, keys, low: _remove(payload, keys, low))
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

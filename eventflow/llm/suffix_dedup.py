@@ -11,13 +11,15 @@ one by one, where a second hash with another base confirms each match.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm.batches import (HASHES, covered, hash_rows, in_several_batches, mix, pack_batches, unpack,
-                                   with_answers)
+from eventflow.llm.batches import (BLOCKS, count_slices, covered, hash_blocks, in_several_batches, mix, pack_batches,
+                                   unpack, with_answers)
 from eventflow.llm.textops import read_table
 
 WINDOW = 200
@@ -83,21 +85,27 @@ class Suffixes:
         self.anchor = mix(short[chosen[new].astype("int64")] ^ KINDS["anchor"])
         self.around = mix(self.hashes.of(self.first, self.end + WINDOW - 1) ^ KINDS["around"])
 
-    def compare(self, batch: int, answers: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    def compare(self, batch: int, known: np.ndarray, speakers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(all windows of the anchor repeat, its windows have to be compared one by one).
 
-        One batch compares the windows of a repeated surrounding on behalf of all.
+        ``known`` are the hashes that other batches hold too.  The windows of a
+        repeated surrounding are compared by one batch for all, its speaker.
         """
-        known = np.array(sorted(answers), dtype="int64").view("uint64")
-        order = np.sort(known)
-        elsewhere = lambda keys: order[np.minimum(np.searchsorted(order, keys), len(order) - 1)] == keys if len(
-            order) else np.zeros(len(keys), dtype=bool)
-        _, at, number, times = np.unique(self.around, return_index=True, return_inverse=True, return_counts=True)
-        repeated = elsewhere(self.around) | (times[number] > 1)
-        speaks = at[number] == np.arange(len(number))
-        speaks &= np.array([answers.get(int(k), batch) == batch for k in self.around.view("int64")], dtype=bool)
+        order = np.argsort(known)
+        known, speakers = np.append(known[order], np.uint64(0)), np.append(speakers[order], batch)
+
+        def find(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Place in ``known``, and whether the key stands there."""
+            at = np.minimum(np.searchsorted(known[:-1], keys), len(known) - 1)
+            return at, known[at] == keys
+
+        _, first, number, times = np.unique(
+            self.around, return_index=True, return_inverse=True, return_counts=True)
+        at, elsewhere = find(self.around)
+        speaks = (first[number] == np.arange(len(number))) & (~elsewhere | (speakers[at] == batch))
+        repeated = elsewhere | (times[number] > 1)
         _, number, times = np.unique(self.anchor, return_inverse=True, return_counts=True)
-        return repeated, speaks & (elsewhere(self.anchor) | (times[number] > 1))
+        return repeated, speaks & (find(self.anchor)[1] | (times[number] > 1))
 
     def windows(self, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and confirmed hashes of the windows of these anchors."""
@@ -107,33 +115,19 @@ class Suffixes:
         return at, mix(self.hashes.of(at, at + WINDOW) ^ KINDS["window"]) ^ mix(second.of(at, at + WINDOW))
 
 
-def _anchor_rows(frames):
-    for frame in frames:
-        for batch, payload in zip(frame["batch"], frame["payload"]):
-            suffixes = Suffixes(payload)
-            yield hash_rows(batch, np.unique(np.concatenate([suffixes.anchor, suffixes.around])), batch)
-
-
-def _answers(rows: pd.DataFrame) -> dict[int, int]:
-    return dict(zip(rows["key"].tolist(), rows["low"].tolist()))
-
-
-def _window_rows(batch: int, payload: bytes, shared: pd.DataFrame) -> pd.DataFrame:
-    suffixes = Suffixes(payload)
-    _, unsure = suffixes.compare(batch, _answers(shared))
-    return hash_rows(batch, np.unique(suffixes.windows(np.flatnonzero(unsure))[1]), -1)
+#: In place of a speaker: marks answers about windows.
+WINDOWS = -1
 
 
 RESULT = "doc_id long, text binary, n_bytes long, n_removed long, n_spans long"
 
 
-def _remove(batch: int, payload: bytes, shared: pd.DataFrame) -> pd.DataFrame:
-    suffixes = Suffixes(payload)
-    of_windows = (shared["low"] == -1).to_numpy()
-    repeated, unsure = suffixes.compare(batch, _answers(shared[~of_windows]))
+def _remove(batch: int, payload: bytes, known: np.ndarray, speakers: np.ndarray) -> pd.DataFrame:
+    suffixes, of_windows = Suffixes(payload), speakers == WINDOWS
+    repeated, unsure = suffixes.compare(batch, known[~of_windows], speakers[~of_windows])
     at, windows = suffixes.windows(np.flatnonzero(unsure))
     _, number, times = np.unique(windows, return_inverse=True, return_counts=True)
-    again = (times[number] > 1) | np.isin(windows, shared["key"].to_numpy("int64")[of_windows].view("uint64"))
+    again = (times[number] > 1) | np.isin(windows, known[of_windows])
     whole, size = suffixes.first[repeated], (suffixes.end - suffixes.first)[repeated]
     at = np.union1d(at[again], np.repeat(whole - np.cumsum(size) + size, size) + np.arange(size.sum()))
     gone = covered(at.astype("int64"), WINDOW, len(suffixes.text))
@@ -155,10 +149,24 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
     texts count as empty; what is kept need not be valid UTF-8.
     """
     batches = pack_batches(docs, doc_id, text)
-    n = batches.count()
-    anchors = in_several_batches(batches.mapInPandas(_anchor_rows, HASHES), n).checkpoint()
-    windows = in_several_batches(with_answers(batches, anchors, HASHES, _window_rows), n)
-    return with_answers(batches, anchors.union(windows), RESULT, _remove)
+    slices = count_slices(batches)
+
+    def anchors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for batch, payload in zip(frame["batch"], frame["payload"]):
+                suffixes = Suffixes(payload)
+                keys = np.unique(np.concatenate([suffixes.anchor, suffixes.around]))
+                yield hash_blocks(batch, keys, np.full(len(keys), batch), slices)
+
+    def windows(batch: int, payload: bytes, known: np.ndarray, speakers: np.ndarray) -> pd.DataFrame:
+        suffixes = Suffixes(payload)
+        _, unsure = suffixes.compare(batch, known, speakers)
+        keys = np.unique(suffixes.windows(np.flatnonzero(unsure))[1])
+        return hash_blocks(batch, keys, np.full(len(keys), WINDOWS), slices)
+
+    shared = in_several_batches(batches.mapInPandas(anchors, BLOCKS)).checkpoint()
+    repeated = in_several_batches(with_answers(batches, shared, BLOCKS, windows))
+    return with_answers(batches, shared.union(repeated), RESULT, _remove)
 
 
 def document_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
