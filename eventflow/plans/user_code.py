@@ -7,11 +7,11 @@ create/add/merge/result aggregates per window, and hand-written sinks.
 from __future__ import annotations
 
 import json
-import os
 import re
-import uuid
 
 import pandas as pd
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,19 +79,18 @@ def custom_window_aggregate(spark: SparkSession, base: str, size_ms: int = 60_00
 
 
 def write_partition_as_json_lines(folder: str):
-    """A record sink: every task writes its records as one JSON-lines file in ``folder``.
+    """A record sink: every partition writes its records as one JSON-lines file in ``folder``.
 
-    Each task writes to a temporary name and renames on success, so a
-    retried task never leaves a partial file behind.
+    The folder may be a local path or an address such as ``hdfs://`` or
+    ``s3://``.  The file is named by its partition, so a repeated task replaces
+    it instead of adding a second copy.
     """
     def sink(rows) -> None:
-        os.makedirs(folder, exist_ok=True)
-        name = f"part-{uuid.uuid4().hex}"
-        tmp = os.path.join(folder, f".{name}.tmp")
-        with open(tmp, "w", encoding="utf-8") as out:
+        system, path = FileSystem.from_uri(folder)
+        system.create_dir(path)
+        with system.open_output_stream(f"{path}/part-{TaskContext.get().partitionId():06d}.json") as out:
             for row in rows:
-                out.write(json.dumps(row.asDict(), ensure_ascii=False) + "\n")
-        os.replace(tmp, os.path.join(folder, f"{name}.json"))
+                out.write((json.dumps(row.asDict(), ensure_ascii=False) + "\n").encode())
 
     return sink
 

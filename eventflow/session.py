@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -69,28 +72,16 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``eventflow`` importable by Python workers on every executor.
 
     User functions defined at module level are pickled by reference, so the
-    workers need the package.  It is zipped once per session into the shared
-    folder and added with ``addPyFile``.
+    workers need the package.  It is zipped once per session into a temporary
+    folder of the machine that runs the driver; ``addPyFile`` serves it to all
+    executors.
     """
-    import hashlib
-    import zipfile
-
     if spark.conf.get("eventflow.shipped", "false") == "true":
         return
-    root = os.path.dirname(os.path.abspath(__file__))
-    files = sorted(
-        os.path.join(d, f) for d, _, fs in os.walk(root) for f in fs if f.endswith(".py"))
-    digest = hashlib.sha1()
-    for f in files:
-        with open(f, "rb") as fh:
-            digest.update(f.encode() + fh.read())
-    target = os.path.join(shared_dir(spark).replace("file:", ""), f"eventflow-{digest.hexdigest()[:12]}.zip")
-    if not os.path.exists(target):
-        os.makedirs(os.path.dirname(target), exist_ok=True)
-        tmp = f"{target}.{uuid.uuid4().hex}.tmp"
-        with zipfile.ZipFile(tmp, "w") as zf:
-            for f in files:
-                zf.write(f, os.path.join("eventflow", os.path.relpath(f, root)))
-        os.replace(tmp, target)
+    root = Path(__file__).resolve().parent
+    target = os.path.join(tempfile.mkdtemp(prefix="eventflow-"), "eventflow.zip")
+    with zipfile.ZipFile(target, "w") as archive:
+        for source in sorted(root.rglob("*.py")):
+            archive.write(source, source.relative_to(root.parent))
     spark.sparkContext.addPyFile(target)
     spark.conf.set("eventflow.shipped", "true")
