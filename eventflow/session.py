@@ -51,13 +51,13 @@ def shared_dir(spark: SparkSession) -> str:
     once and recorded in the session so later calls agree; on a cluster the
     setting is required.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("eventflow.sharedDir", None)
     if not path:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         base = os.environ.get("TMPDIR", "/tmp")
         path = os.path.join(base, f"eventflow-{uuid.uuid4().hex[:12]}")
-        spark.conf.set("spark.checkpoint.dir", path)
+        spark.conf.set("eventflow.sharedDir", path)  # Spark's own setting is fixed once a session runs
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
