@@ -124,8 +124,7 @@ SELECT seq, id, list_slice(list_reverse_sort(list(vc) OVER (PARTITION BY id ORDE
 def sensor_running_top_three_distinct(spark: SparkSession, base: str, k: int = 3,
                                       rows_per_chunk: int | None = None) -> DataFrame:
     """The ``k`` highest distinct readings of each sensor so far."""
-    scan = reading_scan(spark, base, rows_per_chunk).first_occurrence("_first", F.col("vc"))
-    scan = scan.running_top("top3", F.col("vc"), k, distinct_first=F.col("_first"))
+    scan = reading_scan(spark, base, rows_per_chunk).running_top("top3", F.col("vc"), k, distinct=True)
     return scan.result().select("seq", "id", "top3")
 
 

@@ -100,16 +100,12 @@ def test_match_delays_agree_with_matched_pairs(spark):
     assert all(0 <= r.mean_gap_ms <= r.max_gap_ms <= 5000 for r in hourly)
 
 
-def test_checkpointed_passes_give_the_same_lists(spark):
-    """Cutting lineage after every scan pass changes nothing in the result."""
+def test_split_lists_match_a_replay(spark):
+    """Lists with more commands than a chunk holds are cut into ranges; the result stays the same."""
     rnd = random.Random(11)
     cmds = [(seq, rnd.choice(["lpush", "rpush", "lrem"]), f"list:{rnd.randrange(3)}", rnd.choice("ab"))
             for seq in range(1, 200)]
     folder = tempfile.mkdtemp(prefix="eventflow-lists-ckpt-")
     write_tables(spark, folder, {"kv_commands": [(s, c, k, None, v, None) for s, c, k, v in cmds]})
-    spark.conf.set("eventflow.scan.checkpointPasses", "1")
-    try:
-        got = {r.key: r.items for r in keyvalue.kv_lists(spark, folder, rows_per_chunk=9).collect()}
-    finally:
-        spark.conf.unset("eventflow.scan.checkpointPasses")
+    got = {r.key: r.items for r in keyvalue.kv_lists(spark, folder, rows_per_chunk=9).collect()}
     assert got == simulate_lists(cmds)

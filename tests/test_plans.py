@@ -49,6 +49,38 @@ def test_global_scans_never_window_over_everything_in_one_task(spark):
         assert big, "the row-level window must be partitioned by chunk"
 
 
+@pytest.mark.parametrize("job", [clicks.user_session_counts, sensors.sensor_running_top_three,
+                                 sensors.sensor_running_top_three_distinct, sensors.sensor_recent_history])
+def test_passes_over_split_keys_do_not_multiply_input_reads(spark, job):
+    text_plan = plan(job(spark, scale_dir("sf0.001"), rows_per_chunk=100))
+    assert text_plan.count("FileScan") == 0 and text_plan.count("Scan ExistingRDD") == 2
+
+
+def test_outliers_leave_chunks_balanced(spark):
+    """One row far from all others takes no range of its own away from them."""
+    from eventflow.operators.scan import CHUNK, add_chunks
+
+    rows = spark.range(10_000).select((F.col("id") + 1_700_000_000_000).alias("ts"), "id")
+    rows = rows.union(spark.createDataFrame([(0, -1)], rows.schema))
+    for keys in ([], ["k"]):
+        chunked, split = add_chunks(rows.withColumn("k", F.lit("a")), ["ts", "id"], 500, keys)
+        sizes = [r["count"] for r in chunked.groupBy(CHUNK).count().collect()]
+        assert split and sum(sizes) == 10_001 and max(sizes) <= 1000
+
+
+def test_running_top_skips_nulls_and_merges_chunks(spark):
+    from eventflow.operators.scan import KeyedScan
+
+    values = [3, None, 3, 9, None, 1, 9, 7, 8, 2, None, 9]
+    rows = spark.createDataFrame([("a", n, v) for n, v in enumerate(values)], "k string, n int, v int")
+    for size in (2, 5, 100):
+        for distinct in (False, True):
+            scan = KeyedScan(rows, ["k"], ["n"], rows_per_chunk=size).running_top("top", F.col("v"), 3, distinct)
+            for r in scan.result().collect():
+                seen = [v for v in values[:r.n + 1] if v is not None]
+                assert r.top == sorted(set(seen) if distinct else seen, reverse=True)[:3]
+
+
 def test_small_inputs_skip_the_chunk_summary(spark):
     """When everything fits one chunk no key is split, and no carry summary is joined back."""
     text_plan = plan(sensors.sensor_running_sum(spark, scale_dir("sf0.001")))
