@@ -9,48 +9,68 @@ from pyspark.sql import types as T
 
 from eventflow.session import new_output_dir
 from eventflow.sources.streams import table_stream
-from eventflow.streaming.jobs import keyed_process
+from eventflow.streaming.jobs import drop_redelivered, keyed_process
 
 VISIT_SCHEMA = T.StructType([T.StructField("user_name", T.StringType()), T.StructField("clicks", T.LongType()),
                              T.StructField("first_ts", T.LongType()), T.StructField("last_ts", T.LongType()),
                              T.StructField("closed_at", T.LongType())])
-VISIT_STATE = T.StructType([T.StructField("clicks", T.LongType()), T.StructField("first_ts", T.LongType()),
-                            T.StructField("last_ts", T.LongType())])
+OPEN_VISIT = ["clicks", "first_ts", "last_ts"]
+VISIT_STATE = T.StructType([T.StructField(name, T.ArrayType(T.LongType())) for name in OPEN_VISIT])
+
+
+def add_clicks(visits: pd.DataFrame, ts: pd.Series, idle_ms: int) -> pd.DataFrame:
+    """Visits after more clicks, in any order: those at most ``idle_ms`` apart belong together."""
+    clicks = pd.DataFrame({"clicks": 1, "first_ts": ts, "last_ts": ts}, dtype="int64")
+    spans = pd.concat([visits, clicks], ignore_index=True).sort_values("first_ts")
+    visit = (spans["first_ts"] - spans["last_ts"].cummax().shift() > idle_ms).cumsum()
+    return spans.groupby(visit).agg(clicks=("clicks", "sum"), first_ts=("first_ts", "min"), last_ts=("last_ts", "max"))
 
 
 def close_idle_visits(idle_ms: int):
-    """User logic: count a user's clicks and close the visit when no click came for ``idle_ms``.
+    """User logic: count a user's clicks per visit, which ends when no click came for ``idle_ms``.
 
-    Every click moves the user's timer to ``last click + idle_ms``; when the
-    watermark passes the timer the visit is emitted and the state cleared.
+    The state holds the visits that a click could still extend or join.  A
+    timer stands at the earliest end; once the watermark has passed a visit's
+    end no further click can reach it, and it is emitted.
     """
-    def process(user, rows: pd.DataFrame, state):
-        if state.hasTimedOut:
-            clicks, first_ts, last_ts = state.get
+    def process(user, batches, state):
+        visits = pd.DataFrame(dict(zip(OPEN_VISIT, state.get if state.exists else ([], [], []))), dtype="int64")
+        for rows in batches:
+            visits = add_clicks(visits, rows["ts"], idle_ms)
+        visits = visits.assign(user_name=user, closed_at=visits["last_ts"] + idle_ms)
+        watermark = state.getCurrentWatermarkMs()
+        closed = visits["closed_at"] < watermark
+        if not closed.all():
+            state.update(tuple(visits.loc[~closed, name].tolist() for name in OPEN_VISIT))
+            state.setTimeoutTimestamp(max(int(visits.loc[~closed, "closed_at"].min()), watermark) + 1)
+        elif state.exists:
             state.remove()
-            yield pd.DataFrame([{"user_name": user, "clicks": clicks, "first_ts": first_ts, "last_ts": last_ts,
-                                 "closed_at": last_ts + idle_ms}])
-            return
-        clicks, first_ts, last_ts = state.get if state.exists else (0, None, None)
-        if len(rows):
-            ts = rows["ts"].astype("int64")
-            clicks += len(rows)
-            first_ts = int(ts.min()) if first_ts is None else min(first_ts, int(ts.min()))
-            last_ts = int(ts.max()) if last_ts is None else max(last_ts, int(ts.max()))
-        state.update((clicks, first_ts, last_ts))
-        state.setTimeoutTimestamp(last_ts + idle_ms)
-        yield pd.DataFrame(columns=[f.name for f in VISIT_SCHEMA.fields])
+        yield visits.loc[closed, VISIT_SCHEMA.names]
 
     return process
 
 
-def keyed_process_function(spark: SparkSession, base: str, idle_ms: int = 30 * 60_000,
-                           delay: str = "10 minutes") -> DataFrame:
-    """Per-user visits from a stream of clicks, closed by per-user event-time timers; read back."""
-    run = new_output_dir(spark, "visits")
-    clicks = (table_stream(spark, base, "page_events").where(F.col("user_name").isNotNull())
-              .select("seq", "user_name", "ts"))
+def open_visits(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Visits that a stopped stream still holds in its state; their ``closed_at`` is null."""
+    state = spark.read.format("statestore").option("operatorId", 0).load(checkpoint)
+    visits = state.select(F.col("key.user_name"), F.col("value.groupState.*"))
+    visits = visits.select("user_name", F.explode(F.arrays_zip(*OPEN_VISIT)).alias("v"))
+    return visits.select("user_name", "v.*", F.lit(None).cast("long").alias("closed_at"))
+
+
+def keyed_process_function(spark: SparkSession, base: str, idle_ms: int = 30 * 60_000, delay: str = "3 hours",
+                           run_dir: str | None = None) -> DataFrame:
+    """Per-user visits from a stream of clicks, closed by per-user event-time timers.
+
+    Returns all closed visits and those still open when the stream has read
+    the whole table.  A later run with the same ``run_dir`` goes on from there
+    with the clicks that were added.  Clicks may arrive ``delay`` late.
+    """
+    run = run_dir or new_output_dir(spark, "visits")
+    clicks = drop_redelivered(table_stream(spark, base, "page_events"), ["seq"], "arrival_ts")
+    clicks = clicks.where(F.col("user_name").isNotNull() & F.col("ts").isNotNull()).select("user_name", "ts")
     query = keyed_process(clicks, "user_name", "ts", close_idle_visits(idle_ms), VISIT_SCHEMA, VISIT_STATE,
                           delay, f"{run}/out", f"{run}/checkpoint", available_now=True)
     query.awaitTermination()
-    return spark.read.schema(VISIT_SCHEMA).parquet(f"{run}/out")
+    closed = spark.read.schema(VISIT_SCHEMA).parquet(f"{run}/out")
+    return closed.unionByName(open_visits(spark, f"{run}/checkpoint"))

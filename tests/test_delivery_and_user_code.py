@@ -1,5 +1,8 @@
 """Topic publishing round trips and user-function jobs checked against built-in equivalents."""
 
+import datetime as dt
+
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventflow.plans import clicks, delivery, stateful, topics, user_code
@@ -69,13 +72,38 @@ def test_record_sink_writes_every_click_once(spark):
     assert_same_rows(got, want)
 
 
-def test_keyed_process_closes_visits_consistently(spark):
+def test_visits_count_every_click_once(spark):
     base = scale_dir("sf0.001")
     visits = stateful.keyed_process_function(spark, base).collect()
-    assert visits
-    total = clicks.clicks(spark, base).where(F.col("user_name").isNotNull()).count()
-    assert sum(v.clicks for v in visits) <= total
-    assert all(v.first_ts <= v.last_ts < v.closed_at for v in visits)
+    times = clicks.clicks(spark, base).where(F.col("user_name").isNotNull()).select("seq", "user_name", "ts").distinct()
+    previous = F.lag("ts").over(Window.partitionBy("user_name").orderBy("ts"))
+    starts = times.withColumn("gap", F.col("ts") - previous).where("gap IS NULL OR gap > 30 * 60000").count()
+    assert len(visits) == starts
+    assert sum(v.clicks for v in visits) == times.count()
+
+
+def test_visits_do_not_depend_on_batches(spark, tmp_path):
+    """Two visits 12 hours apart, a late click that joins two parts of a visit, and a redelivered copy."""
+    from eventflow.sources.tables import SCHEMAS
+
+    minute = 60_000
+    at = {1: 100, 2: 140, 3: 120, 4: 820, 5: 2100, 6: 120}
+    arrived = dt.datetime(2024, 1, 1)
+    rows = [{"seq": n, "user_name": "b" if n == 5 else "a", "url": "u", "ts": m * minute, "arrival_ts": arrived}
+            for n, m in at.items()]
+    rows.insert(3, rows[1])
+    want = {("a", 4, 100 * minute, 140 * minute, 170 * minute), ("a", 1, 820 * minute, 820 * minute, 850 * minute),
+            ("b", 1, 2100 * minute, 2100 * minute, None)}
+    order = [0, 1, 2, 6, 3, 4, 5]
+    for name, cuts in (("one", [7]), ("three", [2, 4, 7])):
+        base, start = tmp_path / name, 0
+        for cut in cuts:
+            part = [tuple(rows[i].get(f) for f in SCHEMAS["page_events"].names) for i in order[start:cut]]
+            part = spark.createDataFrame(part, SCHEMAS["page_events"])
+            part.coalesce(1).write.mode("append").parquet(str(base / "page_events.parquet"))
+            visits = stateful.keyed_process_function(spark, str(base), run_dir=str(base / "run"))
+            start = cut
+        assert {tuple(v) for v in visits.collect()} == want
 
 
 def test_window_aggregate_row_and_batch_folds_agree(spark):
