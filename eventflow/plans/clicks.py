@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventflow.operators.ranking import first_rows, top_n
 from eventflow.operators.scan import KeyedScan
 from eventflow.operators.windows import gap_sessions, sliding, tumbling, window_counts
+from eventflow.session import new_output_dir
 from eventflow.sources.tables import distinct_records, read_table
 
 HOUR_MS = 3_600_000
@@ -258,15 +259,14 @@ FROM page_events
 
 
 def click_partition_by_rule(spark: SparkSession, base: str, users=NAMED_USERS) -> DataFrame:
-    """Place clicks of the named users in partition 0 and all others in partition 1.
+    """Place clicks of the named users in partition 0 of a stored table and all others in partition 1.
 
-    ``repartitionById`` uses the rule's value as the partition number
-    directly (a hash partitioner would scatter the ids).
+    Each partition is a folder that many tasks write to.
     """
-    rows = distinct_records(clicks(spark, base), "user_name")
     rule = F.when(F.col("user_name").isin(*users), F.lit(0)).otherwise(F.lit(1))
-    placed = rows.withColumn("_target", rule).repartitionById(2, F.col("_target"))
-    return placed.select("seq", F.spark_partition_id().alias("part"))
+    path = new_output_dir(spark, "clicks_by_rule")
+    distinct_records(clicks(spark, base), "user_name").withColumn("part", rule).write.partitionBy("part").parquet(path)
+    return spark.read.schema("seq long, part int").parquet(path)
 
 
 CLICK_PARTITION_BY_RULE_SQL = """

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from eventflow.operators.lateness import DROPPED, corrected_counts, lateness_class, with_watermark
 from eventflow.operators.ranking import top_n
 from eventflow.operators.windows import tumbling
+from eventflow.session import new_output_dir
+from eventflow.sinks.stored import store
 from eventflow.sources.tables import read_table
 
 
@@ -64,12 +66,16 @@ def closed_window_top_urls(df: DataFrame, n: int = 2) -> DataFrame:
     return top.select("window_start", "window_end", F.col("rank").cast("int"), "url", "cnt")
 
 
-def top_urls_tumbling(spark: SparkSession, base: str, rows_per_chunk: int | None = None) -> DataFrame:
-    """Top two URLs per 10 s window with 2 s of allowed disorder; late clicks are dropped."""
+def top_urls_tumbling(spark: SparkSession, base: str, rows_per_chunk: int | None = None,
+                      table: str | None = None) -> DataFrame:
+    """Top two URLs per 10 s window with 2 s of allowed disorder, stored in the folder ``table``, each window once.
+
+    Late clicks are dropped.
+    """
     rows = read_table(spark, base, "page_events").select("seq", "url", "ts")
     marked = tumbling(with_watermark(rows, ["seq"], "ts", 2_000, dedupe_on="seq",
                                      rows_per_chunk=rows_per_chunk), "ts", 10_000)
-    return closed_window_top_urls(marked)
+    return store(closed_window_top_urls(marked), table or new_output_dir(spark, "top_urls"), ["window_start", "rank"])
 
 
 TOP_URLS_TUMBLING_SQL = """

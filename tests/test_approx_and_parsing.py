@@ -29,7 +29,7 @@ def test_json_payload_validation(spark):
               '{"user":"a","url":"/x","ts":"5"}', '{"user":"a","url":"/x","ts":1.5}', '{"user":1,"url":"/x","ts":5}',
               '{"user":"a","url":"/x","ts":', '[1,2]', '', None, '{"user":"a","url":"/x","ts":1.0}']
     df = spark.createDataFrame([(v,) for v in values], "value string")
-    got = df.select(parse_json_object(F.col("value"), ["user", "url"], ["ts"]).alias("p")).collect()
+    got = df.select(parse_json_object(F.try_parse_json("value"), ["user", "url"], ["ts"]).alias("p")).collect()
     assert [r.p.valid for r in got] == [True, True, False, False, False, False, False, False, False, False]
     assert (got[1].p.user, got[1].p.url, got[1].p.ts) == (None, "/y", 7)
 
