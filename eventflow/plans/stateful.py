@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +19,13 @@ OPEN_VISIT = ["clicks", "first_ts", "last_ts"]
 VISIT_STATE = T.StructType([T.StructField(name, T.ArrayType(T.LongType())) for name in OPEN_VISIT])
 
 
-def add_clicks(visits: pd.DataFrame, ts: pd.Series, idle_ms: int) -> pd.DataFrame:
-    """Visits after more clicks, in any order: those at most ``idle_ms`` apart belong together."""
-    clicks = pd.DataFrame({"clicks": 1, "first_ts": ts, "last_ts": ts}, dtype="int64")
-    spans = pd.concat([visits, clicks], ignore_index=True).sort_values("first_ts")
-    visit = (spans["first_ts"] - spans["last_ts"].cummax().shift() > idle_ms).cumsum()
-    return spans.groupby(visit).agg(clicks=("clicks", "sum"), first_ts=("first_ts", "min"), last_ts=("last_ts", "max"))
+def add_clicks(visits: tuple, ts: np.ndarray, idle_ms: int) -> tuple:
+    """Visits (``OPEN_VISIT`` as arrays) after more clicks, in any order: those at most ``idle_ms`` apart join."""
+    clicks, first, last = (np.concatenate(pair) for pair in zip(visits, (np.ones_like(ts), ts, ts)))
+    order = np.argsort(first, kind="stable")
+    clicks, first, last = clicks[order], first[order], last[order]
+    starts = np.flatnonzero(np.append(True, first[1:] - np.maximum.accumulate(last)[:-1] > idle_ms))
+    return np.add.reduceat(clicks, starts), first[starts], np.maximum.reduceat(last, starts)
 
 
 def close_idle_visits(idle_ms: int):
@@ -34,18 +36,20 @@ def close_idle_visits(idle_ms: int):
     end no further click can reach it, and it is emitted.
     """
     def process(user, batches, state):
-        visits = pd.DataFrame(dict(zip(OPEN_VISIT, state.get if state.exists else ([], [], []))), dtype="int64")
+        visits = tuple(np.array(v, dtype="int64") for v in (state.get if state.exists else ([], [], [])))
         for rows in batches:
-            visits = add_clicks(visits, rows["ts"], idle_ms)
-        visits = visits.assign(user_name=user, closed_at=visits["last_ts"] + idle_ms)
+            visits = add_clicks(visits, rows["ts"].to_numpy("int64"), idle_ms)
+        ends = visits[2] + idle_ms
         watermark = state.getCurrentWatermarkMs()
-        closed = visits["closed_at"] < watermark
+        closed = ends < watermark
         if not closed.all():
-            state.update(tuple(visits.loc[~closed, name].tolist() for name in OPEN_VISIT))
-            state.setTimeoutTimestamp(max(int(visits.loc[~closed, "closed_at"].min()), watermark) + 1)
+            state.update(tuple(v[~closed].tolist() for v in visits))
+            state.setTimeoutTimestamp(max(int(ends[~closed].min()), watermark) + 1)
         elif state.exists:
             state.remove()
-        yield visits.loc[closed, VISIT_SCHEMA.names]
+        if closed.any():
+            columns = (user, *(v[closed] for v in visits), ends[closed])
+            yield pd.DataFrame(dict(zip(VISIT_SCHEMA.names, columns)))
 
     return process
 
