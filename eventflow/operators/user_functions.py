@@ -8,16 +8,18 @@ rows, between the JVM and Python.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventflow.operators.scan import CHUNK, HOT, KeyedScan
 from eventflow.operators.windows import window_start
-from eventflow.session import ship_package
+from eventflow.session import shared_dir, ship_package
 
 
 def map_with_resource(df: DataFrame, fn: Callable[[pd.DataFrame, Any], pd.DataFrame | None],
@@ -129,29 +131,67 @@ def window_reduce(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int, val
 
 
 def window_process(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int,
-                   fn: Callable[[tuple, int, int, pd.DataFrame], pd.DataFrame], schema: T.StructType) -> DataFrame:
+                   fn: Callable[[tuple, int, int, Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
+                   schema: T.StructType | str) -> DataFrame:
     """User function over *all* rows of each key and window, with the window bounds.
 
-    This needs a whole window of one key in one task; prefer
-    ``window_aggregate`` when the logic can be folded.
+    ``fn(key, start, end, batches)`` gets the rows as an iterator of frames and
+    yields frames, so that a large window is never held whole.  One task works
+    on a window; prefer ``window_aggregate`` when the logic can be folded.
     """
-    keys = list(keys)
     staged = df.withColumn("_ws", window_start(ts, size_ms))
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        start = int(pdf["_ws"].iloc[0])
-        key = tuple(pdf[c].iloc[0] for c in keys)
-        return fn(key, start, start + size_ms, pdf.drop(columns=["_ws"]))
+    def run(group: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        *key, start = group
+        yield from fn(tuple(key), int(start), int(start) + size_ms, (b.drop(columns="_ws") for b in batches))
 
     ship_package(df.sparkSession)
     return staged.groupBy(*keys, "_ws").applyInPandas(run, schema)
 
 
-def flat_map_column(df: DataFrame, fn: Callable[[Any], list], column: str, out: str,
-                    element_type: T.DataType) -> DataFrame:
-    """Zero or more output rows per input row from a vectorized user function of one column."""
-    @F.pandas_udf(T.ArrayType(element_type))
-    def expand(values: pd.Series) -> pd.Series:
-        return values.map(lambda v: list(fn(v)) if v is not None else [])
+def running_fold(scan: KeyedScan, fold: Callable[[dict, dict], dict], columns: Sequence[str]) -> DataFrame:
+    """Every row of the scan with ``columns`` replaced by the fold of its key's rows so far.
+
+    ``fold(before, row)`` takes and returns these columns as a dict and must be
+    associative: the chunks of a split key are folded apart, and what comes
+    before a chunk is put in front of its rows afterwards.  A task holds one
+    folded record at a time.
+    """
+    columns = list(columns)
 
-    return df.withColumn(out, F.explode(expand(F.col(column))))
+    def in_order(df: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            current, held = None, None
+            for batch in batches:
+                rows = batch.to_pylist()
+                for row in rows:
+                    of, record = tuple(row[c] for c in group), {c: row[c] for c in columns}
+                    held = fold(held, record) if of == current else record
+                    current = of
+                    row.update(held)
+                yield pa.RecordBatch.from_pylist(rows, schema=batch.schema)
+
+        together = df.repartition(*group) if group else df.repartition(1)
+        return together.sortWithinPartitions(*group, *order).mapInArrow(run, df.schema)
+
+    def put_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.to_pylist()
+            for row in rows:
+                before = row.pop("_before")
+                if before is not None:
+                    row.update(fold(before, {c: row[c] for c in columns}))
+            yield pa.RecordBatch.from_pylist(rows, schema=batch.schema.remove(batch.schema.get_field_index("_before")))
+
+    ship_package(scan.df.sparkSession)
+    folded = in_order(scan.df, scan.part, scan.order)
+    if scan.split:
+        shared_dir(scan.df.sparkSession)
+        folded = folded.checkpoint()
+        record = F.struct(*columns)
+        ends = folded.where(HOT).groupBy(*scan.part).agg(F.max_by(record, F.struct(*scan.order)).alias("_end"))
+        ends = in_order(ends.select(*scan.part, "_end.*"), scan.keys, [CHUNK])
+        before = F.lag(record).over(Window.partitionBy(*scan.keys).orderBy(CHUNK)).alias("_before")
+        folded = (folded.join(ends.select(*scan.part, before), scan.part, "left").select(*folded.columns, "_before")
+                  .mapInArrow(put_before, folded.schema))
+    return folded.drop(CHUNK, HOT)

@@ -42,16 +42,20 @@ def window_counts(df: DataFrame, keys: Sequence[str], name: str = "cnt") -> Data
     return df.groupBy(*keys, "window_start", "window_end").agg(F.count(F.lit(1)).alias(name))
 
 
-def gap_sessions(scan, ts: str, gap_ms: int, start: str, end: str, count: str):
-    """Sessions from a ``KeyedScan`` ordered by ``ts``: a gap over ``gap_ms`` starts a new one.
+def number_sessions(scan, ts: str, gap: int, name: str = "_session"):
+    """Number the sessions of each key of a ``KeyedScan`` ordered by ``ts``: a gap over ``gap`` starts a new one.
 
-    Rows exactly ``gap_ms`` apart stay together.  Returns one row per session
-    with its first ts, last ts + gap, and row count.
+    Rows exactly ``gap`` apart stay together.
     """
     scan = scan.previous({"_prev_ts": F.col(ts)})
     scan = scan.with_columns({"_new": (F.col("_prev_ts").isNull()
-                                       | (F.col(ts) - F.col("_prev_ts") > gap_ms)).cast("int")})
-    scan = scan.running({"_session": ("sum", F.col("_new"))})
+                                       | (F.col(ts) - F.col("_prev_ts") > gap)).cast("int")})
+    return scan.running({name: ("sum", F.col("_new"))})
+
+
+def gap_sessions(scan, ts: str, gap_ms: int, start: str, end: str, count: str):
+    """One row per session (see ``number_sessions``) with its first ts, last ts + gap, and row count."""
+    scan = number_sessions(scan, ts, gap_ms)
     return (scan.result()
             .groupBy(*scan.keys, "_session")
             .agg(F.min(ts).alias(start), (F.max(ts) + F.lit(gap_ms)).alias(end),

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.operators.ranking import first_rows, top_n
 from eventflow.operators.scan import KeyedScan
-from eventflow.operators.windows import gap_sessions, sliding, tumbling, window_counts
+from eventflow.operators.windows import gap_sessions, number_sessions, sliding, tumbling, window_counts
 from eventflow.session import new_output_dir
 from eventflow.sources.tables import distinct_records, read_table
 
@@ -141,6 +141,21 @@ FROM (SELECT DISTINCT seq, url, arrival_ts FROM page_events WHERE url IS NOT NUL
 """
 
 
+def arrival_time_sliding_counts(spark: SparkSession, base: str, size: str = "10 seconds",
+                                slide: str = "5 seconds") -> DataFrame:
+    """All clicks per sliding window of arrival (processing) time."""
+    w = F.window("arrival_ts", size, slide)
+    return (distinct_records(clicks(spark, base), "arrival_ts").groupBy(w.alias("w")).agg(F.count(F.lit(1)).alias("cnt"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt"))
+
+
+ARRIVAL_TIME_SLIDING_COUNTS_SQL = """
+WITH r AS (SELECT DISTINCT seq, epoch_us(arrival_ts) // 5000000 - k AS slide FROM page_events, (VALUES (0), (1)) t(k))
+SELECT to_timestamp(slide * 5) AS window_start, to_timestamp(slide * 5 + 10) AS window_end, count(*) AS cnt
+FROM r GROUP BY slide
+"""
+
+
 def window_unique_users(spark: SparkSession, base: str, size_ms: int = 10_000) -> DataFrame:
     """Exact distinct users per tumbling window; copies do not change the count."""
     return (tumbling(clicks(spark, base).select("user_name", "ts"), "ts", size_ms)
@@ -208,6 +223,87 @@ SELECT min(ts) AS burst_start, max(ts) + 3000 AS burst_end, count(*) AS cnt FROM
 """
 
 
+def arrival_time_bursts(spark: SparkSession, base: str, gap_us: int = 3_000_000,
+                        rows_per_chunk: int | None = None) -> DataFrame:
+    """Sessions over all clicks by arrival (processing) time: bursts of deliveries."""
+    rows = clicks(spark, base).select("seq", F.unix_micros("arrival_ts").alias("arrival"))
+    scan = KeyedScan(rows, [], ["arrival", "seq"], rows_per_chunk=rows_per_chunk, dedupe_on="seq")
+    bursts = gap_sessions(scan, "arrival", gap_us, "burst_start", "burst_end", "cnt")
+    return bursts.select(F.timestamp_micros("burst_start").alias("burst_start"),
+                         F.timestamp_micros("burst_end").alias("burst_end"), "cnt")
+
+
+ARRIVAL_TIME_BURSTS_SQL = """
+WITH r AS (SELECT DISTINCT seq, arrival_ts AS a FROM page_events),
+g AS (SELECT *, coalesce(epoch_us(a) - epoch_us(lag(a) OVER (ORDER BY a, seq)) > 3000000, true)::INT AS s FROM r),
+n AS (SELECT *, sum(s) OVER (ORDER BY a, seq ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT min(a) AS burst_start, max(a) + INTERVAL 3 SECOND AS burst_end, count(*) AS cnt FROM n GROUP BY sid
+"""
+
+
+def _user_sessions(spark: SparkSession, base: str, gap_ms: int, rows_per_chunk: int | None) -> KeyedScan:
+    """Clicks with a user in time order, with the number of their session in ``_session``."""
+    rows = clicks(spark, base).where(F.col("user_name").isNotNull()).select("seq", "user_name", "url", "ts")
+    scan = KeyedScan(rows, ["user_name"], ["ts", "seq"], rows_per_chunk=rows_per_chunk, dedupe_on="seq")
+    return number_sessions(scan, "ts", gap_ms)
+
+
+def session_top_urls(spark: SparkSession, base: str, gap_ms: int = 3_000, n: int = 2,
+                     rows_per_chunk: int | None = None) -> DataFrame:
+    """The ``n`` most-visited URLs of every user session, ties by URL.
+
+    The URLs of a session are ranked in slices first, so that a session with
+    very many of them isn't sorted in one task.  Clicks without a URL only
+    stretch their session: they rank last and are left out at the end.
+    """
+    session = ["user_name", "_session"]
+    ranked = (_user_sessions(spark, base, gap_ms, rows_per_chunk).result().groupBy(*session, "url")
+              .agg(F.count(F.lit(1)).alias("cnt"), F.min("ts").alias("first"), F.max("ts").alias("last"))
+              .withColumn("_slice", F.pmod(F.xxhash64("url"), F.lit(64))))
+    for group in ([*session, "_slice"], session):
+        whole = Window.partitionBy(*group)
+        ranked = ranked.withColumns({
+            "first": F.min("first").over(whole), "last": F.max("last").over(whole),
+            "rank": F.row_number().over(whole.orderBy(F.col("url").isNull(), F.desc("cnt"), "url")),
+        }).where(F.col("rank") <= n)
+    return ranked.where(F.col("url").isNotNull()).select(
+        "user_name", F.col("first").alias("session_start"), (F.col("last") + gap_ms).alias("session_end"),
+        "rank", "url", "cnt")
+
+
+_USER_SESSIONS_SQL = """
+WITH r AS (SELECT DISTINCT seq, user_name, url, ts FROM page_events WHERE user_name IS NOT NULL),
+g AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY user_name ORDER BY ts, seq) > 3000, true)::INT AS s FROM r),
+n AS (SELECT *, sum(s) OVER (PARTITION BY user_name ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+"""
+
+SESSION_TOP_URLS_SQL = _USER_SESSIONS_SQL + """,
+b AS (SELECT user_name, sid, min(ts) AS session_start, max(ts) + 3000 AS session_end FROM n GROUP BY ALL),
+c AS (SELECT user_name, sid, url, count(*) AS cnt FROM n WHERE url IS NOT NULL GROUP BY ALL),
+k AS (SELECT *, row_number() OVER (PARTITION BY user_name, sid ORDER BY cnt DESC, url)::INT AS rank FROM c)
+SELECT user_name, session_start, session_end, rank, url, cnt FROM k JOIN b USING (user_name, sid) WHERE rank <= 2
+"""
+
+
+def url_transitions(spark: SparkSession, base: str, gap_ms: int = 3_000, rows_per_chunk: int | None = None) -> DataFrame:
+    """Steps from one URL to the next within user sessions, with their share of all steps that leave the URL."""
+    shown = _user_sessions(spark, base, gap_ms, rows_per_chunk).where(F.col("url").isNotNull())
+    moves = shown.previous({"from_url": F.col("url"), "_from_session": F.col("_session")}).result()
+    steps = (moves.where(F.col("_from_session") == F.col("_session")).groupBy("from_url", F.col("url").alias("to_url"))
+             .agg(F.count(F.lit(1)).alias("steps")))
+    leaving = steps.groupBy("from_url").agg(F.sum("steps").alias("_all"))
+    return steps.join(leaving, "from_url").select(
+        "from_url", "to_url", "steps", (F.col("steps") / F.col("_all")).alias("share"))
+
+
+URL_TRANSITIONS_SQL = _USER_SESSIONS_SQL + """,
+m AS (SELECT url AS from_url, lead(url) OVER (PARTITION BY user_name, sid ORDER BY ts, seq) AS to_url
+      FROM n WHERE url IS NOT NULL),
+c AS (SELECT from_url, to_url, count(*) AS steps FROM m WHERE to_url IS NOT NULL GROUP BY ALL)
+SELECT *, steps / sum(steps) OVER (PARTITION BY from_url) AS share FROM c
+"""
+
+
 # ---------------------------------------------------------------- routing and projection
 
 def _route(user: F.Column) -> F.Column:

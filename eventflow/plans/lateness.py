@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.operators.lateness import DROPPED, corrected_counts, lateness_class, with_watermark
+from eventflow.operators.lateness import DROPPED, LATE, corrected_counts, lateness_class, with_watermark
 from eventflow.operators.ranking import top_n
 from eventflow.operators.windows import tumbling
 from eventflow.session import new_output_dir
@@ -58,6 +58,22 @@ SELECT seq, user_name, url, ts, arrival_ts FROM c WHERE cls = 'dropped'
 """
 
 
+def late_click_share_hourly(spark: SparkSession, base: str, rows_per_chunk: int | None = None) -> DataFrame:
+    """Per hour, how many clicks come late or too late for their 10 s window, and their share."""
+    hours = tumbling(classify_clicks(spark, base, rows_per_chunk=rows_per_chunk), "ts", 3_600_000, "hour_start", "_end")
+    counts = hours.groupBy("hour_start").agg(
+        F.count(F.lit(1)).alias("clicks"), F.count_if(F.col("lateness") == LATE).alias("late"),
+        F.count_if(F.col("lateness") == DROPPED).alias("too_late"))
+    return counts.withColumn("late_share", (F.col("late") + F.col("too_late")) / F.col("clicks"))
+
+
+LATE_CLICK_SHARE_HOURLY_SQL = _CLASSIFIED_SQL + """
+SELECT ts - ts % 3600000 AS hour_start, count(*) AS clicks, count(*) FILTER (WHERE cls = 'late') AS late,
+       count(*) FILTER (WHERE cls = 'dropped') AS too_late, count(*) FILTER (WHERE cls <> 'on_time') / count(*) AS late_share
+FROM c GROUP BY ALL
+"""
+
+
 def closed_window_top_urls(df: DataFrame, n: int = 2) -> DataFrame:
     """Top ``n`` URLs per window among rows that arrived before their window closed."""
     kept = df.where((F.col("wm").isNull() | (F.col("window_end") - 1 > F.col("wm"))) & F.col("url").isNotNull())

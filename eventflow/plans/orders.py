@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventflow.operators.joins import interval_join, window_join
 from eventflow.operators.scan import KeyedScan
-from eventflow.sources.tables import distinct_records, read_table
+from eventflow.sources.tables import distinct_records, read_table, register_views
 
 APP, PROVIDER = 0, 1
 MATCHED_APP_FIRST = "matched_app_first"
@@ -199,3 +199,38 @@ def payment_match_delays_hourly(spark: SparkSession, base: str, rows_per_chunk:
     return (pairs.withColumn("hour_start", F.col("app_ts") - F.pmod("app_ts", F.lit(3_600_000)))
             .groupBy("hour_start")
             .agg(F.count(F.lit(1)).alias("matches"), F.avg(gap).alias("mean_gap_ms"), F.max(gap).alias("max_gap_ms")))
+
+
+# ---------------------------------------------------------------- whole orders
+
+#: Plain SQL over views named after the tables.
+ORDER_LIFECYCLE_SQL = """
+WITH submitted AS (
+  SELECT order_id, min(ts) AS ordered_ts, count(*) AS submissions
+  FROM (SELECT DISTINCT seq, order_id, ts FROM order_events) AS o GROUP BY order_id),
+detailed AS (
+  SELECT order_id, count(DISTINCT seq) AS details FROM order_details GROUP BY order_id),
+payments AS (
+  SELECT DISTINCT 'app' AS side, seq, order_id, lower(event_type) AS kind, ts FROM app_payments
+  UNION ALL
+  SELECT DISTINCT 'provider' AS side, seq, order_id, lower(event_type) AS kind, ts FROM provider_payments),
+paid AS (
+  SELECT order_id,
+         count(CASE WHEN side = 'app' AND kind = 'pay' THEN 1 END) AS app_pays,
+         count(CASE WHEN side = 'provider' AND kind = 'pay' THEN 1 END) AS provider_pays,
+         count(CASE WHEN kind = 'refund' THEN 1 END) AS refunds,
+         min(CASE WHEN kind = 'pay' THEN ts END) AS paid_ts
+  FROM payments GROUP BY order_id)
+SELECT s.order_id, s.ordered_ts, s.submissions, coalesce(d.details, 0) AS details,
+       coalesce(p.app_pays, 0) AS app_pays, coalesce(p.provider_pays, 0) AS provider_pays,
+       coalesce(p.refunds, 0) AS refunds, p.paid_ts, p.paid_ts - s.ordered_ts AS pay_delay_ms
+FROM submitted AS s
+LEFT JOIN detailed AS d ON s.order_id = d.order_id
+LEFT JOIN paid AS p ON s.order_id = p.order_id
+"""
+
+
+def order_lifecycle(spark: SparkSession, base: str) -> DataFrame:
+    """Every order from its submission through its detail lines to its payment on both sides, as SQL over views."""
+    register_views(spark, base, ["order_events", "order_details", "app_payments", "provider_payments"])
+    return spark.sql(ORDER_LIFECYCLE_SQL)

@@ -196,6 +196,32 @@ SELECT id, ts - ts % 3600000 AS window_start, count(*) AS alerts FROM p WHERE ab
 """
 
 
+def sensor_alert_streaks(spark: SparkSession, base: str, threshold: int = 10,
+                         rows_per_chunk: int | None = None) -> DataFrame:
+    """Runs of consecutive jump alerts per sensor, with their length and time span.
+
+    The readings that are no alert are counted along the way: alerts with the
+    same count have none between them.
+    """
+    scan = reading_scan(spark, base, rows_per_chunk).previous({"_prev_vc": F.col("vc")})
+    jump = F.coalesce(F.abs(F.col("vc") - F.col("_prev_vc")) > threshold, F.lit(False))
+    scan = scan.with_columns({"_alert": jump}).running({"_calm": ("sum", (~F.col("_alert")).cast("int"))})
+    streaks = scan.result().where("_alert").groupBy("id", "_calm").agg(
+        F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("alerts"),
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"))
+    return streaks.drop("_calm").withColumn("span_ms", F.col("end_ts") - F.col("start_ts"))
+
+
+SENSOR_ALERT_STREAKS_SQL = _READINGS_SQL + """,
+p AS (SELECT *, coalesce(abs(vc - lag(vc) OVER (PARTITION BY id ORDER BY seq)) > 10, false) AS alert FROM r),
+g AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq)
+                - row_number() OVER (PARTITION BY id, alert ORDER BY seq) AS streak FROM p)
+SELECT id, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS alerts, min(ts) AS start_ts, max(ts) AS end_ts,
+       max(ts) - min(ts) AS span_ms
+FROM g WHERE alert GROUP BY id, streak
+"""
+
+
 def sensor_event_timers(spark: SparkSession, base: str, delay_ms: int = 10_000) -> DataFrame:
     """One firing per sensor and distinct deadline ``ts + delay``, with the readings that set it."""
     rows = distinct_records(readings(spark, base), "id", "ts")

@@ -10,10 +10,23 @@ from eventflow.operators.scan import KeyedScan
 from eventflow.sources.tables import read_table
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the text files below ``path``, with file path and a position-ordered line id."""
-    df = spark.read.text(path).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("path"))
-    return df.withColumn("line_id", F.monotonically_increasing_id())
+def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of all text files below ``folder``, with the address of their file in ``path``.
+
+    A line ends at a newline, or at a carriage return and a newline.
+    """
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+    return lines.select(F.regexp_replace("value", r"\r\z", "").alias("line"), F.col("_metadata.file_path").alias("path"))
+
+
+def text_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Which files below ``folder`` hold each word, how often (cnt), and in how many files it stands (files).
+
+    Words are cut at blanks only; case, accents and Unicode forms matter.
+    """
+    words = read_text_lines(spark, folder).select("path", F.explode(F.split("line", " ")).alias("word"))
+    found = words.where("word != ''").groupBy("word", "path").agg(F.count(F.lit(1)).alias("cnt"))
+    return found.join(found.groupBy("word").agg(F.count(F.lit(1)).alias("files")), "word")
 
 
 def tokens(lines: DataFrame, sep: str = " ") -> DataFrame:

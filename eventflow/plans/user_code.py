@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
@@ -16,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventflow.operators.user_functions import map_with_resource, window_aggregate
+from eventflow.operators.scan import KeyedScan
+from eventflow.operators.user_functions import (map_with_resource, running_fold, window_aggregate,
+                                                window_process)
 from eventflow.sources.tables import distinct_records, read_table
 
 SEGMENT_SCHEMA = T.StructType([
@@ -78,6 +82,57 @@ def custom_window_aggregate(spark: SparkSession, base: str, size_ms: int = 60_00
                             with_bounds=True)
 
 
+def later_visit(before: dict, click: dict) -> dict:
+    """A visitor's record after one more click: clicks so far, first and last time, and the last known URL."""
+    return {"clicks": before["clicks"] + click["clicks"], "first_ts": min(before["first_ts"], click["first_ts"]),
+            "last_ts": max(before["last_ts"], click["last_ts"]),
+            "last_url": before["last_url"] if click["last_url"] is None else click["last_url"]}
+
+
+def custom_running_fold(spark: SparkSession, base: str, rows_per_chunk: int | None = None) -> DataFrame:
+    """For every click, its user's record so far, folded by a user function in delivery order."""
+    clicks = distinct_records(read_table(spark, base, "page_events").where(F.col("user_name").isNotNull()),
+                              "user_name", "url", "ts")
+    records = clicks.select("seq", "user_name", F.lit(1).cast("long").alias("clicks"), F.col("ts").alias("first_ts"),
+                            F.col("ts").alias("last_ts"), F.col("url").alias("last_url"))
+    scan = KeyedScan(records, ["user_name"], ["seq"], rows_per_chunk=rows_per_chunk)
+    return running_fold(scan, later_visit, ["clicks", "first_ts", "last_ts", "last_url"])
+
+
+CUSTOM_RUNNING_FOLD_SQL = """
+SELECT seq, user_name, count(*) OVER w AS clicks, min(ts) OVER w AS first_ts, max(ts) OVER w AS last_ts,
+       last_value(url IGNORE NULLS) OVER w AS last_url
+FROM (SELECT DISTINCT seq, user_name, url, ts FROM page_events WHERE user_name IS NOT NULL)
+WINDOW w AS (PARTITION BY user_name ORDER BY seq ROWS UNBOUNDED PRECEDING)
+"""
+
+
+def busiest_second(key: tuple, start: int, end: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A window function: the second of the window with the most clicks, the earliest of equals."""
+    per_second = np.zeros((end - start) // 1000, dtype="int64")
+    for batch in batches:
+        per_second += np.bincount((batch["ts"] - start) // 1000, minlength=len(per_second))
+    busiest = int(per_second.argmax())
+    yield pd.DataFrame({"url": [key[0]], "window_start": [start], "window_end": [end], "clicks": [per_second.sum()],
+                        "busiest_ts": [start + 1000 * busiest], "busiest_clicks": [per_second[busiest]]})
+
+
+def custom_window_function(spark: SparkSession, base: str, size_ms: int = 3_600_000) -> DataFrame:
+    """Per URL and hour, the second with the most clicks, found by a user function over all rows of the window."""
+    clicks = distinct_records(read_table(spark, base, "page_events").where(F.col("url").isNotNull()), "url", "ts")
+    return window_process(clicks, ["url"], "ts", size_ms, busiest_second, "url string, window_start long, "
+                          "window_end long, clicks long, busiest_ts long, busiest_clicks long")
+
+
+CUSTOM_WINDOW_FUNCTION_SQL = """
+WITH s AS (SELECT url, ts - ts % 3600000 AS window_start, ts - ts % 1000 AS busiest_ts, count(*) AS busiest_clicks
+           FROM (SELECT DISTINCT seq, url, ts FROM page_events WHERE url IS NOT NULL) GROUP BY ALL)
+SELECT url, window_start, window_start + 3600000 AS window_end,
+       sum(busiest_clicks) OVER (PARTITION BY url, window_start)::BIGINT AS clicks, busiest_ts, busiest_clicks
+FROM s QUALIFY row_number() OVER (PARTITION BY url, window_start ORDER BY busiest_clicks DESC, busiest_ts) = 1
+"""
+
+
 def write_partition_as_json_lines(folder: str):
     """A record sink: every partition writes its records as one JSON-lines file in ``folder``.
 
