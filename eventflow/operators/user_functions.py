@@ -7,10 +7,13 @@ rows, between the JVM and Python.
 
 from __future__ import annotations
 
+import itertools
+import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -131,22 +134,35 @@ def window_reduce(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int, val
 
 
 def window_process(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int,
-                   fn: Callable[[tuple, int, int, Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
-                   schema: T.StructType | str) -> DataFrame:
+                   fn: Callable[[tuple, int, int, Iterator[pd.DataFrame]], Iterable[tuple]],
+                   schema: T.StructType) -> DataFrame:
     """User function over *all* rows of each key and window, with the window bounds.
 
     ``fn(key, start, end, batches)`` gets the rows as an iterator of frames and
-    yields frames, so that a large window is never held whole.  One task works
+    gives result rows as tuples; a large window is never held whole.  One task works
     on a window; prefer ``window_aggregate`` when the logic can be folded.
     """
+    group, names = [*keys, "_ws"], schema.names
     staged = df.withColumn("_ws", window_start(ts, size_ms))
 
-    def run(group: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        *key, start = group
-        yield from fn(tuple(key), int(start), int(start) + size_ms, (b.drop(columns="_ws") for b in batches))
+    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+        """The sorted rows cut at every change of key or window, which each new batch is as well."""
+        for batch in batches:
+            of, rows = batch[group], batch.drop(columns="_ws")
+            cuts = [*np.flatnonzero(of.ne(of.shift()).any(axis=1)), len(batch)]
+            for lo, hi, own in zip(cuts, cuts[1:], of.iloc[cuts[:-1]].itertuples(index=False, name=None)):
+                yield tuple(None if pd.isna(k) else k for k in own), rows.iloc[lo:hi]
+
+    def results(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+        for (*key, start), parts in itertools.groupby(pieces(batches), key=operator.itemgetter(0)):
+            yield from fn(tuple(key), int(start), int(start) + size_ms, (rows for _, rows in parts))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for some in itertools.batched(results(batches), 10_000):
+            yield pd.DataFrame(some, columns=names)
 
     ship_package(df.sparkSession)
-    return staged.groupBy(*keys, "_ws").applyInPandas(run, schema)
+    return staged.repartition(*group).sortWithinPartitions(*group).mapInPandas(run, schema)
 
 
 def running_fold(scan: KeyedScan, fold: Callable[[dict, dict], dict], columns: Sequence[str]) -> DataFrame:

@@ -107,21 +107,23 @@ WINDOW w AS (PARTITION BY user_name ORDER BY seq ROWS UNBOUNDED PRECEDING)
 """
 
 
-def busiest_second(key: tuple, start: int, end: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def busiest_second(key: tuple, start: int, end: int, batches: Iterator[pd.DataFrame]) -> list[tuple]:
     """A window function: the second of the window with the most clicks, the earliest of equals."""
     per_second = np.zeros((end - start) // 1000, dtype="int64")
     for batch in batches:
-        per_second += np.bincount((batch["ts"] - start) // 1000, minlength=len(per_second))
+        per_second += np.bincount((batch["ts"].to_numpy() - start) // 1000, minlength=len(per_second))
     busiest = int(per_second.argmax())
-    yield pd.DataFrame({"url": [key[0]], "window_start": [start], "window_end": [end], "clicks": [per_second.sum()],
-                        "busiest_ts": [start + 1000 * busiest], "busiest_clicks": [per_second[busiest]]})
+    return [(*key, start, end, per_second.sum(), start + 1000 * busiest, per_second[busiest])]
+
+
+BUSIEST_SCHEMA = T.StructType([T.StructField("url", T.StringType()), *(
+    T.StructField(name, T.LongType()) for name in ("window_start", "window_end", "clicks", "busiest_ts", "busiest_clicks"))])
 
 
 def custom_window_function(spark: SparkSession, base: str, size_ms: int = 3_600_000) -> DataFrame:
     """Per URL and hour, the second with the most clicks, found by a user function over all rows of the window."""
     clicks = distinct_records(read_table(spark, base, "page_events").where(F.col("url").isNotNull()), "url", "ts")
-    return window_process(clicks, ["url"], "ts", size_ms, busiest_second, "url string, window_start long, "
-                          "window_end long, clicks long, busiest_ts long, busiest_clicks long")
+    return window_process(clicks, ["url"], "ts", size_ms, busiest_second, BUSIEST_SCHEMA)
 
 
 CUSTOM_WINDOW_FUNCTION_SQL = """
