@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from eventflow.plans import clicks, lateness, orders, sensors, text, topics
+from eventflow.plans import clicks, keyvalue, lateness, orders, sensors, text, topics
 from tests.helpers import assert_same, duck, scale_dir, write_tables
 
 
@@ -63,3 +63,12 @@ def test_alert_streaks(spark, tmp_path):
     base = write_tables(spark, str(tmp_path), {"sensor_readings": [
         (i, "s", vc, 10 * i, clock) for i, vc in enumerate((100, 111, 130, 125, 140))]})
     assert rows(sensors.sensor_alert_streaks(spark, base)) == [("s", 1, 2, 2, 10, 20, 10), ("s", 4, 4, 1, 40, 40, 0)]
+
+
+def test_scores_without_a_value(spark, tmp_path):
+    """A member set to no score keeps its old one, or stays absent; one raised by no score starts at 0."""
+    commands = [("zadd", "x", 30.0), ("zadd", "x", None), ("zincrby", "x", 20.0), ("zadd", "y", None),
+                ("zincrby", "z", None), ("zadd", None, 7.0)]
+    base = write_tables(spark, str(tmp_path), {"kv_commands": [
+        (i, cmd, "board", None, member, score) for i, (cmd, member, score) in enumerate(commands)]})
+    assert rows(keyvalue.leaderboard_ranks(spark, base)) == [("board", "x", 50.0, 1, 0), ("board", "z", 0.0, 0, 1)]
