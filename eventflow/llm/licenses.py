@@ -22,7 +22,7 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Passages of license texts and notices, by label.
+#: Passages of license texts and notices, by label; of at most 64 words, as a span keeps the pairs it holds in one number.
 NOTICES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
             "associated documentation files"),
@@ -77,13 +77,14 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
             .select("text_key", "template", "label", "exact", "pairs", "at", "pos").distinct()
             .withColumn("diagonal", F.col("pos") - F.col("at")))
     votes = (hits.groupBy("text_key", "template", "label", "exact", "pairs", "diagonal")
-             .agg(F.count("*").alias("votes"), F.min("pos").alias("start"), (F.max("pos") + 2).alias("end")))
+             .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("held"), F.min("pos").alias("start"),
+                  (F.max("pos") + 2).alias("end")))
     order = Window.partitionBy("text_key", "template").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal", 1, -1000).over(order) > MAX_SLIP)
     spans = (votes.withColumn("run", F.sum(apart.cast("int")).over(order))
              .groupBy("text_key", "template", "label", "exact", "pairs", "run")
-             .agg(F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("end").alias("end"))
-             .withColumn("score", F.least(F.lit(1.0), F.col("votes") / F.col("pairs")))
+             .agg(F.bit_or("held").alias("held"), F.min("start").alias("start"), F.max("end").alias("end"))
+             .withColumn("score", F.bit_count("held") / F.col("pairs"))
              .where(F.col("score") >= F.when(F.col("exact"), 1.0).otherwise(MIN_SHARE)))
     return spans.groupBy("text_key").agg(F.collect_list(
         F.struct("label", "exact", "start", "end", "score")).alias("spans"))

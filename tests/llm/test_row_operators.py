@@ -75,6 +75,9 @@ def test_license_phrases_are_found_at_every_place(spark):
             expected = sorted((i, label) for phrase, label in licenses.PHRASES.items() for i in range(len(words))
                               if words[i:i + len(phrase.split())] == phrase.split())
             assert sorted((s["start"], s["label"]) for s in spans if s["exact"]) == expected
+    # Repeating one pair of a notice doesn't make up for the pairs that are missing.
+    repeated = docs.limit(1).select(F.lit("cc by " * 9).alias("text"))
+    assert {s["label"] for r in licenses.scan_licenses(repeated).collect() for s in r["spans"]} == {"cc-by"}
     by_text = [s["label"] for r in licenses.scan_licenses(docs.where("doc_id = 9")).collect() for s in r["spans"]]
     assert by_text == ["mit"]
 
