@@ -3,6 +3,7 @@
 Kinds with fixed rules are ``email``, ``ip``, ``card`` (Luhn) and ``phone``;
 ``iban`` spans are confirmed by their remainder modulo 97.  Each kind is matched
 from left to right without overlaps; a proposal that fails its check is dropped.
+Account numbers are also looked for within what a proposal took along in vain.
 Spans count characters, the end is exclusive.
 """
 
@@ -82,13 +83,16 @@ def confirmed(text: str) -> Iterator[tuple[str, int, int]]:
     for m in PHONE.finditer(text) if "+" in text else ():
         if 9 <= sum("0" <= c <= "9" for c in m[0]) <= 15:
             yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        proposed = m[0]
-        while len(proposed) >= 15:  # a following word in capitals may have been taken along
+    m = IBAN.search(text)
+    while m:
+        proposed, after = m[0], m.start() + 1  # a rejected proposal may hold the start of a number
+        while len(proposed) >= 15:  # following words in capitals or the next number may have been taken along
             if mod97(proposed.replace(" ", "")):
-                yield "iban", m.start(), m.start() + len(proposed)
+                after = m.start() + len(proposed)
+                yield "iban", m.start(), after
                 break
             proposed = proposed.rpartition(" ")[0]
+        m = IBAN.search(text, after)
 
 
 def find_spans(text: str | None) -> list[dict]:

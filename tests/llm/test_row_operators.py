@@ -51,6 +51,13 @@ def test_account_numbers_need_their_checksum_and_context_moves_the_score():
     assert pii.find_spans("version 1.2.3.4")[0]["score"] < pii.find_spans("at 1.2.3.4")[0]["score"]
 
 
+def test_account_numbers_are_found_behind_other_numbers_and_capitals():
+    # Well-known sample numbers, not real accounts; the codes before them are made up.
+    first, second = "DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19"
+    assert pii.redact_text(f"{first} {second} {first}") == "<IBAN> <IBAN> <IBAN>"
+    assert pii.redact_text(f"REF AB12 CODES {second}.") == "REF AB12 CODES <IBAN>."
+
+
 def test_redaction_replaces_spans_and_keeps_other_texts(spark):
     docs = spark.createDataFrame([(1, "to a@b.cd now", 5), (2, None, 6), (3, "clean", 7)], "id int, text string, found int")
     assert [tuple(r) for r in pii.redact(docs).orderBy("id").collect()] == [
