@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
 import re
 import zlib
@@ -37,12 +38,18 @@ UNSAFE_CUT = re.compile(r"(?:^|\s) | (?:\s|$)")
 
 
 class Tokenizer:
-    """Byte-level BPE that remembers the ids of each blank-separated word."""
+    """Byte-level BPE that remembers the ids of each blank-separated word.
+
+    The added tokens (such as ``<|endoftext|>``) stand in the JSON file beside the
+    ranks; where a text spells one out, it gets that token's id.
+    """
 
     def __init__(self, ranks_file: str, remembered: int = 400_000):
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        with open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as description:
+            self.added = {token["content"]: token["id"] for token in json.load(description)["added_tokens"]}
+        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.added)
         self.known: dict[str, bytes] = {}
         self.remembered = remembered
 
@@ -51,6 +58,8 @@ class Tokenizer:
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian 32-bit numbers."""
+        if any(token in text for token in self.added):
+            return np.array(self.encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
         if not text or UNSAFE_CUT.search(text):
             return self._bytes(text)
         if len(self.known) > self.remembered:

@@ -12,7 +12,8 @@ from eventflow.llm import packing
 DATA = os.environ["TEST_DATA_DIR"]
 # Made up: blanks, line ends and scripts that cut words in unusual places.
 ODD_TEXTS = [None, "", " ", "a  b", " a b ", "a b", "it's 12 o'clock, don't", "a \n b\n\nc", "a  b", "日本 語 テキスト",
-             "x" * 3000, "tab\t x", "é è ê ", "a\x1c b", "1 2 3 4 5", "...  !!! ?", "é ä ́ b"]
+             "x" * 3000, "tab\t x", "é è ê ", "a\x1c b", "1 2 3 4 5", "...  !!! ?", "é ä ́ b",
+             "one <|endoftext|> two", "<|endoftext|>", "a<|endoftext|><|endoftext|>  b <|endoftext", "x <|endoftext|>\n"]
 
 
 def test_remembered_words_give_the_ids_of_the_whole_text():
