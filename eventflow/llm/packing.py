@@ -21,6 +21,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from eventflow.llm.textops import read_table
 from eventflow.session import shared_dir
@@ -79,11 +80,14 @@ def load_tokenizer(folder: str | None) -> Tokenizer:
     return Tokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
-PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, terms binary, counts binary")
+PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, terms binary, counts binary"
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_dir: str | None = None, window: int = WINDOW) -> DataFrame:
-    """Token pieces of every document; the last piece carries the terms of the whole document with their counts."""
+    """Token pieces of every document; the last piece carries the terms of the whole document with their counts.
+
+    Ids, terms and counts are little-endian 16-bit numbers.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer, end = load_tokenizer(tokenizer_dir), np.array([END_OF_TEXT], dtype="<u4").tobytes()
@@ -92,11 +96,11 @@ def cut_into_pieces(docs: DataFrame, tokenizer_dir: str | None = None, window: i
             for doc, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
                 data = tokenizer.encode(text or "") + end
                 total = len(data) // 4
-                terms, counts = np.unique(np.frombuffer(data, dtype="<u4"), return_counts=True)
+                tokens = np.frombuffer(data, dtype="<u4").astype("<u2")
+                terms, counts = np.unique(tokens, return_counts=True)
                 for start in range(0, total, window):
-                    ids, last = data[4 * start:4 * (start + window)], start + window >= total
-                    rows.append((doc, start, len(ids) // 4, zlib.crc32(ids), total,
-                                 terms.astype("<u2").tobytes() if last else b"",
+                    ids, last = tokens[start:start + window], start + window >= total
+                    rows.append((doc, start, len(ids), ids.tobytes(), total, terms.tobytes() if last else b"",
                                  np.minimum(counts, 65535).astype("<u2").tobytes() if last else b""))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")]).astype({"doc_id": "Int64"})
 
@@ -178,16 +182,16 @@ def fill_windows(lengths: np.ndarray, terms: list[np.ndarray], counts: list[np.n
     return sequence, offset
 
 
-PLACED = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+PLACED = "doc_id long, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long"
 
 
 def pack(docs: DataFrame, tokenizer_dir: str | None = None, window: int = WINDOW) -> DataFrame:
     """Pieces of all documents with their place in sequences of at most ``window`` tokens.
 
     ``docs`` has doc_id and text; other columns are ignored.  Every document ends
-    with the id 1, so that null and empty texts are one token long.  The ids
-    themselves are ``tokens[start:start + length]`` of the document and are
-    identified by ``ids_crc32``; they are not moved between machines.
+    with the id 1, so that null and empty texts are one token long.  ``ids`` holds
+    the tokens from ``start`` on; the pieces of a sequence, joined in the order of
+    ``offset``, are its training window.
     """
     shared_dir(docs.sparkSession)
     pieces = cut_into_pieces(docs, tokenizer_dir, window).checkpoint()
@@ -199,13 +203,22 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, window: int = WINDOW
         read = lambda column: [np.frombuffer(b, dtype="<u2") for b in shard[column]]
         sequence, offset = fill_windows(shard["length"].to_numpy(), read("terms"), read("counts"), idf, average, window)
         placed = shard.drop(columns=["terms", "counts", "shard"])
-        return placed.assign(sequence_id=shard["shard"].astype("int64") * 2 ** 32 + sequence, offset=offset)
+        return placed.assign(ids=[ids.astype("int32") for ids in read("ids")],
+                             sequence_id=shard["shard"].astype("int64") * 2 ** 32 + sequence, offset=offset)
 
     shards = max(1, -(-n // SHARD_PIECES))
     dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards)))
     return dealt.groupBy("shard").applyInPandas(run, PLACED)
 
 
+@F.pandas_udf(LongType())
+def ids_crc32(ids: pd.Series) -> pd.Series:
+    """Checksum of the ids as little-endian 32-bit numbers."""
+    return ids.map(lambda piece: zlib.crc32(piece.astype("<u4").tobytes())).astype("int64")
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document packed into sequences of 2048 tokens."""
-    return pack(read_table(spark, tables_dir, "documents"))
+    """Every document packed into sequences of 2048 tokens, with a checksum in place of each piece's ids."""
+    placed = pack(read_table(spark, tables_dir, "documents"))
+    return placed.select("doc_id", "start", "length", ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")

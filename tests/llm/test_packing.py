@@ -39,7 +39,7 @@ def test_every_token_lies_in_one_piece_and_sequences_have_no_gaps(spark):
         own = own.sort_values("start")
         assert own["start"].tolist() == [0, *own["length"].cumsum()[:-1]] and own["length"].sum() == len(ids) // 4
         for p in own.itertuples():
-            assert p.ids_crc32 == zlib.crc32(ids[4 * p.start:4 * (p.start + p.length)])
+            assert np.asarray(p.ids, dtype="<u4").tobytes() == ids[4 * p.start:4 * (p.start + p.length)]
     assert (pieces["doc_id"] == -1).sum() == 2
     pieces = pieces.sort_values(["sequence_id", "offset"])
     before = pieces.groupby("sequence_id")["length"].cumsum() - pieces["length"]
@@ -47,3 +47,13 @@ def test_every_token_lies_in_one_piece_and_sequences_have_no_gaps(spark):
     filled = pieces.groupby("sequence_id")["length"].sum()
     assert filled.max() <= 2048 and filled.sum() > 0.95 * 2048 * len(filled)
     assert packing.pack(docs.limit(0)).count() == 0
+
+
+def test_checksums_stand_for_the_ids_of_each_piece(spark):
+    tokenizer = packing.load_tokenizer(None)
+    texts = dict(spark.read.parquet(f"{DATA}/sf0.01/documents.parquet").select("doc_id", "text").collect())
+    pieces = packing.packed_documents(spark, f"{DATA}/sf0.01").collect()
+    assert {p["doc_id"] for p in pieces} == set(texts)
+    for p in pieces:
+        ids = tokenizer.encode(texts[p["doc_id"]] or "") + b"\x01\0\0\0"
+        assert p["ids_crc32"] == zlib.crc32(ids[4 * p["start"]:4 * (p["start"] + p["length"])])
