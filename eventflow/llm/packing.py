@@ -1,7 +1,9 @@
 """Packing documents into training sequences by lexical retrieval.
 
 Documents become token ids and are cut into pieces of at most one window.  The
-pieces are dealt into shards of bounded size, each with a BM25 inverted index.
+pieces are sorted by the rarest of their heaviest terms, so that lexical
+neighbours lie together at every size of the input, and cut into shards of
+bounded size, each with a BM25 inverted index.
 The longest unused piece is the seed of a sequence; its unused neighbours in the
 index fill the window greedily, and the best fitting length closes the gap.
 """
@@ -13,7 +15,6 @@ import functools
 import json
 import os
 import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,10 @@ from eventflow.session import shared_dir
 WINDOW = 2048
 END_OF_TEXT = 1
 VOCABULARY = 50_257
+#: About so many pieces share an index, and never twice as many.
 SHARD_PIECES = 4096
+#: Pieces that are handed back to Spark at once.
+PLACED_AT_ONCE = 1024
 #: The heaviest terms of a seed that are looked up, and the usual BM25 constants.
 QUERY_TERMS = 16
 K1, B = 1.2, 0.75
@@ -96,8 +100,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer_dir: str | None = None, window: i
             for doc, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
                 data = tokenizer.encode(text or "") + end
                 total = len(data) // 4
-                tokens = np.frombuffer(data, dtype="<u4").astype("<u2")
+                tokens = np.frombuffer(data, dtype="<u4")
                 terms, counts = np.unique(tokens, return_counts=True)
+                tokens, terms = tokens.astype("<u2"), terms.astype("<u2")
                 for start in range(0, total, window):
                     ids, last = tokens[start:start + window], start + window >= total
                     rows.append((doc, start, len(ids), ids.tobytes(), total, terms.tobytes() if last else b"",
@@ -123,6 +128,41 @@ def document_frequencies(pieces: DataFrame) -> np.ndarray:
     return total
 
 
+def bm25_weights(terms: np.ndarray, counts: np.ndarray, text_length: np.ndarray | float, idf: np.ndarray,
+                 average: float) -> np.ndarray:
+    return idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * text_length / average))
+
+
+def likeness_order(held: np.ndarray, texts: int) -> np.ndarray:
+    """Rank of each term as a meeting point: the rarest first, but terms that fill less than half a shard last."""
+    enough = min(SHARD_PIECES, texts) / 2
+    return np.argsort(np.argsort(np.where(held >= enough, held, 3 * texts - held), kind="stable"), kind="stable")
+
+
+def likeness_key(terms: np.ndarray, counts: np.ndarray, ranks: np.ndarray, idf: np.ndarray, average: float) -> int:
+    """The first three ranks among the terms that a search for this text looks up; texts alike get close keys."""
+    counts = counts.astype(float)
+    weight = bm25_weights(terms, counts, counts.sum(), idf, average)
+    heaviest = np.argpartition(-weight, QUERY_TERMS)[:QUERY_TERMS] if len(weight) > QUERY_TERMS else slice(None)
+    best = np.sort(ranks[terms[heaviest]])[:3].tolist()
+    first, second, third = (best + [0, 0, 0])[:3]
+    return first << 32 | second << 16 | third
+
+
+def in_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of all batches in order, cut into frames of less than twice ``SHARD_PIECES`` rows."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        while rows >= 2 * SHARD_PIECES:
+            joint = pd.concat(held, ignore_index=True)
+            yield joint[:SHARD_PIECES]
+            held, rows = [joint[SHARD_PIECES:]], rows - SHARD_PIECES
+    if rows:
+        yield pd.concat(held, ignore_index=True)
+
+
 def fill_windows(lengths: np.ndarray, terms: list[np.ndarray], counts: list[np.ndarray], idf: np.ndarray,
                  average: float, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Sequence number and offset of each piece of a shard."""
@@ -131,7 +171,7 @@ def fill_windows(lengths: np.ndarray, terms: list[np.ndarray], counts: list[np.n
     owner, term = np.repeat(np.arange(n), sizes), np.concatenate(terms).astype("int64")
     tf = np.concatenate(counts).astype(float)
     text_length = np.bincount(owner, tf, minlength=n)
-    weight = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * text_length[owner] / average))
+    weight = bm25_weights(term, tf, text_length[owner], idf, average)
     by_term = np.argsort(term, kind="stable")
     postings, values = owner[by_term], weight[by_term]
     bounds = np.searchsorted(term[by_term], np.arange(len(idf) + 1))
@@ -182,7 +222,7 @@ def fill_windows(lengths: np.ndarray, terms: list[np.ndarray], counts: list[np.n
     return sequence, offset
 
 
-PLACED = "doc_id long, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long"
+PLACED = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 def pack(docs: DataFrame, tokenizer_dir: str | None = None, window: int = WINDOW) -> DataFrame:
@@ -190,8 +230,8 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, window: int = WINDOW
 
     ``docs`` has doc_id and text; other columns are ignored.  Every document ends
     with the id 1, so that null and empty texts are one token long.  ``ids`` holds
-    the tokens from ``start`` on; the pieces of a sequence, joined in the order of
-    ``offset``, are its training window.
+    the tokens from ``start`` on as little-endian 32-bit numbers; the pieces of a
+    sequence, joined in the order of ``offset``, are its training window.
     """
     shared_dir(docs.sparkSession)
     pieces = cut_into_pieces(docs, tokenizer_dir, window).checkpoint()
@@ -199,26 +239,35 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, window: int = WINDOW
     held = document_frequencies(pieces)
     idf, average = np.log1p((texts - held + 0.5) / (held + 0.5)), (tokens or 1) / (texts or 1)
 
-    def run(shard: pd.DataFrame) -> pd.DataFrame:
-        read = lambda column: [np.frombuffer(b, dtype="<u2") for b in shard[column]]
-        sequence, offset = fill_windows(shard["length"].to_numpy(), read("terms"), read("counts"), idf, average, window)
-        placed = shard.drop(columns=["terms", "counts", "shard"])
-        return placed.assign(ids=[ids.astype("int32") for ids in read("ids")],
-                             sequence_id=shard["shard"].astype("int64") * 2 ** 32 + sequence, offset=offset)
+    ranks = likeness_order(held, texts)
+    read = lambda column: [np.frombuffer(b, dtype="<u2") for b in column]
 
-    shards = max(1, -(-n // SHARD_PIECES))
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards)))
-    return dealt.groupBy("shard").applyInPandas(run, PLACED)
+    @F.pandas_udf(LongType())
+    def likeness(terms: pd.Series, counts: pd.Series) -> pd.Series:
+        return pd.Series([likeness_key(t, c, ranks, idf, average) if len(t) else -1
+                          for t, c in zip(read(terms), read(counts))], dtype="int64")
 
-
-@F.pandas_udf(LongType())
-def ids_crc32(ids: pd.Series) -> pd.Series:
-    """Checksum of the ids as little-endian 32-bit numbers."""
-    return ids.map(lambda piece: zlib.crc32(piece.astype("<u4").tobytes())).astype("int64")
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first = 0
+        for shard in in_shards(batches):
+            sequence, offset = fill_windows(shard["length"].to_numpy(), read(shard["terms"]), read(shard["counts"]),
+                                            idf, average, window)
+            numbers = shard["part"].astype("int64") * 2 ** 32 + first + sequence
+            first += int(sequence.max()) + 1
+            placed = shard.drop(columns=["terms", "counts", "part"]).assign(sequence_id=numbers, offset=offset)
+            for i in range(0, len(placed), PLACED_AT_ONCE):
+                some = placed[i:i + PLACED_AT_ONCE]
+                yield some.assign(ids=[ids.astype("<u4").tobytes() for ids in read(some["ids"])])
+
+    # The row's number cuts large groups of the same key.
+    order, shards = ("likeness", "row"), max(1, -(-n // SHARD_PIECES))
+    keyed = pieces.select("*", likeness("terms", "counts").alias("likeness"), F.monotonically_increasing_id().alias("row"))
+    dealt = keyed.repartitionByRange(shards, *order).sortWithinPartitions(*order)
+    return dealt.drop(*order).withColumn("part", F.spark_partition_id()).mapInPandas(run, PLACED)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document packed into sequences of 2048 tokens, with a checksum in place of each piece's ids."""
     placed = pack(read_table(spark, tables_dir, "documents"))
-    return placed.select("doc_id", "start", "length", ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+    return placed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset")

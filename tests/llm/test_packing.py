@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 from tokenizers import Tokenizer
 
 from eventflow.llm import packing
@@ -39,7 +40,7 @@ def test_every_token_lies_in_one_piece_and_sequences_have_no_gaps(spark):
         own = own.sort_values("start")
         assert own["start"].tolist() == [0, *own["length"].cumsum()[:-1]] and own["length"].sum() == len(ids) // 4
         for p in own.itertuples():
-            assert np.asarray(p.ids, dtype="<u4").tobytes() == ids[4 * p.start:4 * (p.start + p.length)]
+            assert p.ids == ids[4 * p.start:4 * (p.start + p.length)]
     assert (pieces["doc_id"] == -1).sum() == 2
     pieces = pieces.sort_values(["sequence_id", "offset"])
     before = pieces.groupby("sequence_id")["length"].cumsum() - pieces["length"]
@@ -57,3 +58,29 @@ def test_checksums_stand_for_the_ids_of_each_piece(spark):
     for p in pieces:
         ids = tokenizer.encode(texts[p["doc_id"]] or "") + b"\x01\0\0\0"
         assert p["ids_crc32"] == zlib.crc32(ids[4 * p["start"]:4 * (p["start"] + p["length"])])
+
+
+def test_neighbours_share_a_sequence_however_many_shards_there_are(spark, monkeypatch):
+    # Made up: 200 topics with 10 short texts each, and one text that is repeated 400 times.
+    rng = random.Random(3)
+    words = [f"{a}{b}{c}" for a in "bdfgklmnprst" for b in "aeiou" for c in "bdfgklmnprst"]
+    topics = [rng.sample(words, 12) for _ in range(200)]
+    rows = [(i, " ".join(rng.choices(topics[i % 200], k=40))) for i in range(2000)]
+    rows += [(i, "the same words again and again") for i in range(2000, 2400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    monkeypatch.setattr(packing, "SHARD_PIECES", 60)
+    pieces = packing.pack(docs, window=512).toPandas()
+    assert sorted(pieces["doc_id"]) == list(range(2400))
+    assert pieces.groupby("sequence_id")["length"].sum().max() <= 512
+    topical = pieces[pieces["doc_id"] < 2000]
+    topic = topical["doc_id"] % 200
+    together = topical.groupby([topical["sequence_id"], topic])["doc_id"].transform("size") > 1
+    assert together.mean() > 0.5
+
+
+def test_shards_are_bounded_whatever_the_batches(monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_PIECES", 10)
+    batches = [pd.DataFrame({"row": range(a, b)}) for a, b in [(0, 3), (3, 3), (3, 48), (48, 55)]]
+    shards = list(packing.in_shards(iter(batches)))
+    assert [row for shard in shards for row in shard["row"]] == list(range(55))
+    assert all(10 <= len(shard) < 20 for shard in shards) and not list(packing.in_shards(iter([])))
