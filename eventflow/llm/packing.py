@@ -10,21 +10,16 @@ index fill the window greedily, and the best fitting length closes the gap.
 
 from __future__ import annotations
 
-import base64
-import functools
-import json
-import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from eventflow.llm.textops import read_table
+from eventflow.llm.tokens import load_tokenizer
 from eventflow.session import shared_dir
 
 WINDOW = 2048
@@ -37,52 +32,6 @@ PLACED_AT_ONCE = 1024
 #: The heaviest terms of a seed that are looked up, and the usual BM25 constants.
 QUERY_TERMS = 16
 K1, B = 1.2, 0.75
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A blank at an end of the text or beside other white space: there a cut could change the ids.
-UNSAFE_CUT = re.compile(r"(?:^|\s) | (?:\s|$)")
-
-
-class Tokenizer:
-    """Byte-level BPE that remembers the ids of each blank-separated word.
-
-    The added tokens (such as ``<|endoftext|>``) stand in the JSON file beside the
-    ranks; where a text spells one out, it gets that token's id.
-    """
-
-    def __init__(self, ranks_file: str, remembered: int = 400_000):
-        with open(ranks_file, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        with open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as description:
-            self.added = {token["content"]: token["id"] for token in json.load(description)["added_tokens"]}
-        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.added)
-        self.known: dict[str, bytes] = {}
-        self.remembered = remembered
-
-    def _bytes(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian 32-bit numbers."""
-        if any(token in text for token in self.added):
-            return np.array(self.encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
-        if not text or UNSAFE_CUT.search(text):
-            return self._bytes(text)
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        first, *words = text.split(" ")
-        known, parts = self.known, [self._bytes(first)]
-        for word in words:
-            ids = known.get(word)
-            if ids is None:
-                ids = known[word] = self._bytes(" " + word)
-            parts.append(ids)
-        return b"".join(parts)
-
-
-@functools.cache
-def load_tokenizer(folder: str | None) -> Tokenizer:
-    return Tokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, terms binary, counts binary"
 
@@ -94,15 +43,13 @@ def cut_into_pieces(docs: DataFrame, tokenizer_dir: str | None = None, window: i
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, end = load_tokenizer(tokenizer_dir), np.array([END_OF_TEXT], dtype="<u4").tobytes()
+        tokenizer = load_tokenizer(tokenizer_dir)
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                data = tokenizer.encode(text or "") + end
-                total = len(data) // 4
-                tokens = np.frombuffer(data, dtype="<u4")
+                tokens = np.append(tokenizer.encode(text), END_OF_TEXT).astype("<u2")
+                total = len(tokens)
                 terms, counts = np.unique(tokens, return_counts=True)
-                tokens, terms = tokens.astype("<u2"), terms.astype("<u2")
                 for start in range(0, total, window):
                     ids, last = tokens[start:start + window], start + window >= total
                     rows.append((doc, start, len(ids), ids.tobytes(), total, terms.tobytes() if last else b"",
@@ -149,16 +96,16 @@ def likeness_key(terms: np.ndarray, counts: np.ndarray, ranks: np.ndarray, idf:
     return first << 32 | second << 16 | third
 
 
-def in_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The rows of all batches in order, cut into frames of less than twice ``SHARD_PIECES`` rows."""
+def in_shards(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """The rows of all batches in order, cut into frames of ``size`` to twice as many rows."""
     held, rows = [], 0
     for batch in batches:
         held.append(batch)
         rows += len(batch)
-        while rows >= 2 * SHARD_PIECES:
+        while rows >= 2 * size:
             joint = pd.concat(held, ignore_index=True)
-            yield joint[:SHARD_PIECES]
-            held, rows = [joint[SHARD_PIECES:]], rows - SHARD_PIECES
+            yield joint[:size]
+            held, rows = [joint[size:]], rows - size
     if rows:
         yield pd.concat(held, ignore_index=True)
 
@@ -249,7 +196,7 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, window: int = WINDOW
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first = 0
-        for shard in in_shards(batches):
+        for shard in in_shards(batches, SHARD_PIECES):
             sequence, offset = fill_windows(shard["length"].to_numpy(), read(shard["terms"]), read(shard["counts"]),
                                             idf, average, window)
             numbers = shard["part"].astype("int64") * 2 ** 32 + first + sequence

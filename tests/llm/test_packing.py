@@ -4,11 +4,10 @@ import os
 import random
 import zlib
 
-import numpy as np
 import pandas as pd
 from tokenizers import Tokenizer
 
-from eventflow.llm import packing
+from eventflow.llm import packing, tokens
 
 DATA = os.environ["TEST_DATA_DIR"]
 # Made up: blanks, line ends and scripts that cut words in unusual places.
@@ -17,15 +16,15 @@ ODD_TEXTS = [None, "", " ", "a  b", " a b ", "a b", "it's 12 o'clock, don't", "a
              "one <|endoftext|> two", "<|endoftext|>", "a<|endoftext|><|endoftext|>  b <|endoftext", "x <|endoftext|>\n"]
 
 
-def test_remembered_words_give_the_ids_of_the_whole_text():
+def test_ids_are_those_of_the_vocabulary_s_own_library():
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer = packing.Tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), remembered=50)
+    tokenizer = tokens.load_tokenizer(os.environ["TOKENIZER_DIR"])
     rng = random.Random(2)
     mixed = ["".join(rng.choice(["a", "B's", " ", " ", "\n", "7", ".", "ü", "'", "\t", "　"]) for _ in range(40))
              for _ in range(300)]
     for text in [t or "" for t in ODD_TEXTS] + mixed:
         expected = reference.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(tokenizer.encode(text), dtype="<u4").tolist() == expected
+        assert tokenizer.encode(text).tolist() == expected
 
 
 def test_every_token_lies_in_one_piece_and_sequences_have_no_gaps(spark):
@@ -33,10 +32,10 @@ def test_every_token_lies_in_one_piece_and_sequences_have_no_gaps(spark):
     odd = spark.createDataFrame([(-i, t, "odd") for i, t in enumerate(ODD_TEXTS, 1)], table.schema)
     docs = table.union(odd).union(odd.limit(1))
     pieces = packing.pack(docs).toPandas()
-    tokenizer = packing.load_tokenizer(None)
+    tokenizer = tokens.load_tokenizer(None)
     texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
     for doc, own in pieces[pieces["doc_id"] != -1].groupby("doc_id"):
-        ids = tokenizer.encode(texts[doc]) + b"\x01\0\0\0"
+        ids = tokenizer.encode(texts[doc]).tobytes() + b"\x01\0\0\0"
         own = own.sort_values("start")
         assert own["start"].tolist() == [0, *own["length"].cumsum()[:-1]] and own["length"].sum() == len(ids) // 4
         for p in own.itertuples():
@@ -51,12 +50,12 @@ def test_every_token_lies_in_one_piece_and_sequences_have_no_gaps(spark):
 
 
 def test_checksums_stand_for_the_ids_of_each_piece(spark):
-    tokenizer = packing.load_tokenizer(None)
+    tokenizer = tokens.load_tokenizer(None)
     texts = dict(spark.read.parquet(f"{DATA}/sf0.01/documents.parquet").select("doc_id", "text").collect())
     pieces = packing.packed_documents(spark, f"{DATA}/sf0.01").collect()
     assert {p["doc_id"] for p in pieces} == set(texts)
     for p in pieces:
-        ids = tokenizer.encode(texts[p["doc_id"]] or "") + b"\x01\0\0\0"
+        ids = tokenizer.encode(texts[p["doc_id"]]).tobytes() + b"\x01\0\0\0"
         assert p["ids_crc32"] == zlib.crc32(ids[4 * p["start"]:4 * (p["start"] + p["length"])])
 
 
@@ -78,9 +77,8 @@ def test_neighbours_share_a_sequence_however_many_shards_there_are(spark, monkey
     assert together.mean() > 0.5
 
 
-def test_shards_are_bounded_whatever_the_batches(monkeypatch):
-    monkeypatch.setattr(packing, "SHARD_PIECES", 10)
+def test_shards_are_bounded_whatever_the_batches():
     batches = [pd.DataFrame({"row": range(a, b)}) for a, b in [(0, 3), (3, 3), (3, 48), (48, 55)]]
-    shards = list(packing.in_shards(iter(batches)))
+    shards = list(packing.in_shards(iter(batches), 10))
     assert [row for shard in shards for row in shard["row"]] == list(range(55))
-    assert all(10 <= len(shard) < 20 for shard in shards) and not list(packing.in_shards(iter([])))
+    assert all(10 <= len(shard) < 20 for shard in shards) and not list(packing.in_shards(iter([]), 10))
