@@ -169,6 +169,16 @@ def link_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
             .mapInPandas(run, "a long, b long").distinct())
 
 
+def group_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Each distinct fingerprint of ``prints`` (doc_id, fingerprint) with the root and the smallest id of its group."""
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
+    roots = connected_components(link_fingerprints(distinct, max_bits))
+    rooted = (distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
+              .select("fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("root")))
+    least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    return rooted.join(least, "root").select("fingerprint", "root", "component_id").checkpoint()
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     words_per_shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """doc_id, fingerprint and component_id (the smallest id reachable over near fingerprints) of every row.
@@ -179,24 +189,30 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shared_dir(docs.sparkSession)
     prints = docs.select(F.col(doc_id).alias("doc_id"),
                          fingerprints(text, words_per_shingle).alias("fingerprint")).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
-    roots = connected_components(link_fingerprints(distinct, max_bits))
-    rooted = (distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
-              .select("fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("root")))
-    least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    groups = rooted.join(least, "root").select("fingerprint", "component_id").checkpoint()
+    groups = group_fingerprints(prints, max_bits)
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The row with the smallest doc_id of every group of near duplicates.
 
-    Of rows that share an id one stays.  Rows without an id cannot be told apart
-    by their group and all stay.
+    Rows that share an id but hold unrelated texts belong to several groups, and each
+    group keeps its own.  Of rows equal in id and text one stays.  Rows without an id
+    cannot be told apart by their group and all stay.
     """
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    known = docs.where(F.col("doc_id").isNotNull()).join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return known.unionByName(docs.where(F.col("doc_id").isNull()))
+    shared_dir(docs.sparkSession)
+    text_hash = F.xxhash64("text")
+    prints = docs.select("doc_id", text_hash.alias("text_hash"),
+                         fingerprints("text", SHINGLE_WORDS).alias("fingerprint")).checkpoint()
+    rows = prints.where(F.col("doc_id").isNotNull()).groupBy("fingerprint", "doc_id", "text_hash").agg(F.count("*").alias("n"))
+    least = F.min(F.struct("doc_id", "text_hash", "n")).alias("least")
+    kept = (rows.groupBy("fingerprint").agg(least).join(group_fingerprints(prints), "fingerprint")
+            .groupBy("root").agg(F.min("least").alias("least"))
+            .select(F.col("least.doc_id").alias("kept_id"), F.col("least.text_hash").alias("kept_hash"), "least.n"))
+    found = docs.join(kept, (docs["doc_id"] == kept["kept_id"]) & (text_hash == kept["kept_hash"]))
+    single = found.where(kept["n"] == 1).select(*(docs[c] for c in docs.columns))
+    repeated = found.where(kept["n"] > 1).dropDuplicates(["kept_id", "kept_hash"]).select(*(docs[c] for c in docs.columns))
+    return single.unionByName(repeated).unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

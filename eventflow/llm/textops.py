@@ -15,6 +15,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, followed by as many underscores as it takes for no column of ``table`` to be called so."""
+    taken = {column.lower() for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def plain_words(text: bytes | None) -> list[bytes]:
     """Lower-cased runs of ASCII letters, digits and non-ASCII characters."""
     return text.translate(WORD_BYTES).split() if text else []

@@ -127,3 +127,14 @@ def test_one_document_of_each_group_stays(spark):
                                   (None, "a b c d e", 4)], "doc_id long, text string, component_id int")
     assert sorted((r["doc_id"] or 0, r["component_id"]) for r in simhash.keep_one_of_each(docs).collect()) == [
         (0, 4), (2, 2), (9, 3)]
+
+
+def test_rows_that_share_an_id_stay_if_their_texts_differ(spark):
+    # Made up: unrelated texts under one id, a row twice, and two texts that are alike.
+    rows = [(1, "green tea grows on quiet hills in spring"), (1, "the ferry leaves at noon from the old harbour"),
+            (2, "a lamp stood in the window all night long"), (2, "a lamp stood in the window all night long"),
+            (3, "the ferry leaves at noon from the old harbour")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, kept_id string")
+    kept = simhash.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == sorted(set(rows[:4]))

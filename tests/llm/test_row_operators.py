@@ -58,6 +58,12 @@ def test_account_numbers_are_found_behind_other_numbers_and_capitals():
     assert pii.redact_text(f"REF AB12 CODES {second}.") == "REF AB12 CODES <IBAN>."
 
 
+def test_addresses_with_thousands_of_zeros_are_read():
+    # Made up: too long for a number, but all of its digits are zeros.
+    assert [s["kind"] for s in pii.find_spans("1.2.3." + "0" * 5000)] == ["ip"]
+    assert not pii.find_spans("1.2.3." + "0" * 5000 + "256")
+
+
 def test_redaction_replaces_spans_and_keeps_other_texts(spark):
     docs = spark.createDataFrame([(1, "to a@b.cd now", 5), (2, None, 6), (3, "clean", 7)], "id int, text string, found int")
     assert [tuple(r) for r in pii.redact(docs).orderBy("id").collect()] == [
