@@ -53,6 +53,16 @@ def best_fit(lengths: np.ndarray, window: int) -> list[list[int]]:
     return sequences
 
 
+def widened(bits: int, by: int) -> int:
+    """All bits that lie at most ``by`` places above a given one."""
+    done = 0
+    while done < by:
+        further = min(done + 1, by - done)
+        bits |= bits << further
+        done += further
+    return bits
+
+
 class OutOfSteps(Exception):
     """The search has used up its steps."""
 
@@ -99,25 +109,25 @@ class Search:
             pairs ^= 1 << length
             if 2 * length > total or self.left[length] > 1 + taken * (length == before):
                 yield length, total - length
+        fitting &= (2 << max(0, total - 2 * shortest)) - 1  # two more have to follow
         while fitting and self.steps >= self.next_gap_at:
             length = fitting.bit_length() - 1
             fitting ^= 1 << length
-            if total - length >= 2 * shortest:
-                for rest in self.several(total - length, length, 1 + taken * (length == before), shortest, gap):
-                    yield length, *rest
+            for rest in self.several(total - length, length, 1 + taken * (length == before), shortest, gap):
+                yield length, *rest
 
     def dominated(self, longest: int, others: tuple[int, ...], gap: int) -> bool:
         """Whether a longer piece could stand in the place of some of the others, or of none."""
         self.steps -= 1
-        sums = {0: 0}  # total of some of the pieces -> how many they are
+        one, more = 1, 0  # bit i: i tokens are the total of none or one of the others, or of several
         for length in others:
-            for total, count in list(sums.items()):
-                sums[total + length] = max(count + 1, sums.get(total + length, 0))
+            more |= more << length | (one ^ 1) << length
+            one |= 1 << length
         unused, sequence = self.present, (longest, *others)
         for length in set(sequence):
             if self.left[length] == sequence.count(length):
                 unused ^= 1 << length
-        return any(unused >> total + (count < 2) & (1 << gap + (count > 1)) - 1 for total, count in sums.items())
+        return bool(unused & (widened(more, gap) | (widened(one, gap - 1) << 1 if gap else 0)))
 
     def fillings(self) -> Iterator[tuple[int, ...]]:
         """The longest piece left with every undominated set of others, the tightest first."""

@@ -1,14 +1,17 @@
 """Phrase collocations: words that occur together far more often than apart.
 
 Phrases are counted by dynamic itemset counting.  The documents lie in shards that are
-scanned in a cycle.  Words are counted from the first shard on; a longer phrase joins
+scanned in a cycle.  Words are looked for from the first shard on; a longer phrase joins
 as soon as both of its subphrases (without the last and without the first word) have
-reached the threshold, and is then counted for one full cycle.  Lengths thus interleave
-instead of taking one pass each, and phrases of rare words are never counted at all.
-
-Whether a subphrase has reached the threshold is read from a table of fixed size, in
-which phrases share slots.  A shared slot can only let a phrase join early, so counts
-and results stay exact however many phrases there are.
+reached the threshold.  Lengths thus interleave instead of taking one pass each, and
+phrases of rare words are never looked at.
+
+What occurs ``least`` times in all shards occurs ``least / shards`` times in one of them.
+So a phrase is first looked for during one cycle, by its hash and shard by shard.  If a
+shard holds enough of it, it has reached the threshold, and its text is counted for one
+full cycle.  When each phrase did so is read from a table of fixed size, in which phrases
+share slots.  A shared slot can only make a phrase be counted early, so counts and
+results are exact however many phrases there are.
 """
 
 from __future__ import annotations
@@ -30,21 +33,21 @@ LEAST_COUNT = 10
 COVERED_PERCENT = 50
 PER_LANGUAGE = 2000
 #: Parts of the documents; a phrase can join after each of them.
-SHARDS = 4
-#: Entries of the table that tells which phrases have reached the threshold; one byte each for every length.
-SLOTS = 2 ** 22
+SHARDS = 3
+#: The table that tells when phrases have reached the threshold has 2 ** SLOT_BITS entries of one byte.
+SLOT_BITS = 23
 NOT_YET = 255
 
 BREAK = b"\n"
 #: Lower-cases A-Z, turns tabs into blanks and all that ends a piece of text into line ends.
 PIECES = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 10 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
-#: Odd multipliers that spread the hashes of phrases over the slots.
+#: Odd multipliers that make the hash of a phrase from those of its words.
 WORD_FACTOR, PHRASE_FACTOR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 #: The products outgrow 64 bits.
 SCORE = """1000000 * CAST(a AS DECIMAL(38, 0)) * CAST(a AS DECIMAL(38, 0))
            DIV (CAST(l AS DECIMAL(38, 0)) * CAST(r AS DECIMAL(38, 0)))"""
-COUNTS = "lang string, size int, phrase string, slot int, n long"
+COUNTS = "hash long, lang string, phrase string, n long"
 
 
 def coded_words(texts: list[bytes]) -> tuple[np.ndarray, pa.Array, int]:
@@ -56,85 +59,97 @@ def coded_words(texts: list[bytes]) -> tuple[np.ndarray, pa.Array, int]:
     return words[words != blank].astype("int64"), vocabulary, end
 
 
-def phrase_counts(texts: list[bytes], lang: str, step: int, joined: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
-    """Counts of all phrases whose cycle includes this step; ``joined`` holds the step at which each slot did."""
+def phrase_counts(texts: list[bytes], lang: str, step: int, reached: np.ndarray, shards: int,
+                  longest: int) -> Iterator[pa.RecordBatch]:
+    """What this step counts: hashes of the phrases that are looked for, and texts of those that reached the threshold.
+
+    ``reached`` holds the step from which on the phrases of each slot are counted.  In
+    the first cycle the empty phrase counts all words.
+    """
     words, vocabulary, end = coded_words(texts)
-    slots, kinds = joined.shape[1], len(vocabulary)
     hashes = pd.util.hash_array(np.array([lang.encode(), *vocabulary.to_pylist()], dtype=object), categorize=False)
     word_hash = (hashes[1:] ^ hashes[0]) * WORD_FACTOR
-    phrase_hash, inside = word_hash[words], words != end
-    since = np.zeros(len(words), dtype="uint8")
-    for size in range(1, len(joined) + 2):
-        if size > 1:  # the phrase of one word less at each place, then the same one place further on
-            since = np.where(inside[:-1] & inside[1:], np.maximum(reached[:-1], reached[1:]), NOT_YET)
-            inside = inside[:-1] & inside[1:]
-            phrase_hash = phrase_hash[:-1] * PHRASE_FACTOR + word_hash[words[size - 1:]]
-        slot = (phrase_hash >> np.uint64(33)).astype("int64") % slots
-        counted = np.flatnonzero(inside & (since <= step) & (step < since.astype("int64") + shards))
-        key = words[counted]
+    inside, hashed = words != end, word_hash[words]
+    looked_for = np.where(inside, 0, NOT_YET)  # the step from which on the phrase at each place is looked for
+    slot_shift = np.uint64(65 - len(reached).bit_length())
+
+    def rows(hashed: np.ndarray, n: np.ndarray, phrase: pa.Array | None = None) -> pa.RecordBatch:
+        texts = pa.nulls(len(n), pa.string()) if phrase is None else phrase
+        langs = pa.nulls(len(n), pa.string()) if phrase is None else pa.array([lang] * len(n), pa.string())
+        return pa.RecordBatch.from_arrays([pa.array(hashed.view("int64")), langs, texts, pa.array(n)],
+                                          names=["hash", "lang", "phrase", "n"])
+
+    if step < shards:
+        yield rows(np.zeros(1, "uint64"), np.array([inside.sum()]), pa.array([""]))
+    for size in range(1, longest + 1):
+        if size > 1:
+            looked_for = np.maximum(counted_from[:-1], counted_from[1:])
+            hashed = hashed[:-1] * PHRASE_FACTOR + word_hash[words[size - 1:]]
+        counted_from = np.where(looked_for == NOT_YET, NOT_YET, reached[hashed >> slot_shift])
+        searched = (counted_from > step) & (looked_for <= step) & (step < looked_for + shards)
+        found, n = np.unique(hashed[searched], return_counts=True)
+        yield rows(found, n)
+
+        places = np.flatnonzero((counted_from <= step) & (step < counted_from + shards))
+        key = words[places]
         for i in range(1, size):
             if i > 1:
                 key = np.unique(key, return_inverse=True)[1]
-            key = key * kinds + words[counted + i]
+            key = key * len(vocabulary) + words[places + i]
         _, first, n = np.unique(key, return_index=True, return_counts=True)
-        at = counted[first]
-        if len(at):
-            parts = [vocabulary.take(pa.array(words[at + i])) for i in range(size)]
-            phrase = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())) if size > 1 else parts[0]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(at)), pa.array(np.full(len(at), size, "int32")), phrase.cast(pa.binary()).cast(pa.string()),
-                 pa.array(slot[at].astype("int32")), pa.array(n)], names=["lang", "size", "phrase", "slot", "n"])
-        if size <= len(joined):
-            reached = joined[size - 1][slot]
+        parts = [vocabulary.take(pa.array(words[places[first] + i])) for i in range(size)]
+        phrase = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())) if size > 1 else parts[0]
+        yield rows(hashed[places[first]], n, phrase.cast(pa.binary()).cast(pa.string()))
 
 
-def scan(texts: DataFrame, step: int, joined: np.ndarray, shards: int) -> DataFrame:
-    """Counts of this step's phrases over all ``texts`` (lang, text)."""
+def scan(texts: DataFrame, step: int, reached: np.ndarray, shards: int, longest: int, enough: int) -> DataFrame:
+    """This step's counts over all ``texts`` (lang, text); of the phrases looked for only those with ``enough`` places."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = pa.table(batch)
             for lang in rows["lang"].unique().to_pylist():
                 own = rows.filter(pc.equal(rows["lang"], lang))["text"].to_pylist()
-                yield from phrase_counts(own, lang, step, joined, shards)
+                yield from phrase_counts(own, lang, step, reached, shards, longest)
 
     counts = texts.select("lang", F.col("text").cast("binary").alias("text")).mapInArrow(run, COUNTS)
-    return counts.groupBy("lang", "size", "phrase").agg(F.max("slot").alias("slot"), F.sum("n").alias("n"))
+    counts = counts.groupBy("hash", "lang", "phrase").agg(F.sum("n").alias("n"))
+    return counts.where(F.col("phrase").isNotNull() | (F.col("n") >= enough))
 
 
-def slots_that_reached(counts: DataFrame, size: int, least: int, slots: int) -> np.ndarray:
-    """For each slot, whether its phrases of ``size`` words have been seen ``least`` times; sent as bitmaps."""
-    full = counts.where(F.col("size") == size).groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    number = F.col("slot").cast("long") + 1
-    bitmaps = full.groupBy(F.bitmap_bucket_number(number).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")).collect()
-    found = np.zeros(-(-slots // 32768) * 32768, dtype=bool)
+def slots_found(counts: DataFrame, slot_bits: int) -> np.ndarray:
+    """Whether each slot has a phrase that was looked for and found; the driver gets them as bitmaps."""
+    slot = F.shiftrightunsigned("hash", 64 - slot_bits) + 1
+    bitmaps = counts.where(F.col("phrase").isNull()).groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
+    found = np.zeros(max(2 ** slot_bits, 32768), dtype=bool)
     for part, bits in bitmaps:
         found[(part - 1) * 32768:part * 32768] = np.unpackbits(np.frombuffer(bits, dtype="uint8"), bitorder="little")
-    return found[:slots]
+    return found[:2 ** slot_bits]
 
 
 def count_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT, shards: int = SHARDS,
-                  slots: int = SLOTS) -> DataFrame:
-    """lang, size, phrase and n: every word, and all phrases up to ``longest`` words that occur ``least`` times.
+                  slot_bits: int = SLOT_BITS) -> DataFrame:
+    """lang, phrase and n of all phrases up to ``longest`` words that occur ``least`` times; the empty one counts all words.
 
-    Rarer phrases may be missing or counted in part.  ``docs`` has lang and text; a
-    null lang is ``und``, and null texts have no words.
+    ``docs`` has lang and text; a null lang is ``und``, and null texts have no words.
     """
     spark, folder = docs.sparkSession, new_output_dir(docs.sparkSession, "phrases")
     (docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
      .withColumn("shard", F.monotonically_increasing_id() % shards).write.partitionBy("shard").parquet(f"{folder}/texts"))
     texts = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts")
-    joined = np.full((longest - 1, slots), NOT_YET, dtype="uint8")
+    reached = np.full(2 ** slot_bits, NOT_YET, dtype="uint8")
     step = last = 0
     while step < last + shards:
-        scan(texts.where(F.col("shard") == step % shards), step, joined, shards).write.parquet(f"{folder}/counts/step={step}")
-        counts, step = spark.read.schema(f"{COUNTS}, step int").parquet(f"{folder}/counts"), step + 1
-        for size in range(1, longest):
-            new = slots_that_reached(counts, size, least, slots) & (joined[size - 1] == NOT_YET)
-            joined[size - 1][new] = step
-            last = step if new.any() else last
-    return counts.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+        counts = scan(texts.where(F.col("shard") == step % shards), step, reached, shards, longest, -(-least // shards))
+        counts.write.parquet(f"{folder}/counts/step={step}")
+        new = slots_found(spark.read.schema(COUNTS).parquet(f"{folder}/counts/step={step}"), slot_bits) & (reached == NOT_YET)
+        step += 1
+        if new.any():
+            reached[new] = last = step
+    counts = spark.read.schema(COUNTS).parquet(*(f"{folder}/counts/step={i}" for i in range(step)))
+    counts = counts.where(F.col("phrase").isNotNull()).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return counts.where((F.col("n") >= least) | (F.col("phrase") == ""))
 
 
 def inner_phrases(size: int) -> list[tuple[int, int]]:
@@ -143,7 +158,7 @@ def inner_phrases(size: int) -> list[tuple[int, int]]:
 
 
 def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT, covered_percent: int = COVERED_PERCENT,
-                 shards: int = SHARDS, slots: int = SLOTS) -> DataFrame:
+                 shards: int = SHARDS, slot_bits: int = SLOT_BITS) -> DataFrame:
     """Phrases by language with their counts and how much more often they occur than their parts would by chance.
 
     ``a`` counts the phrase, ``l`` and ``r`` the two parts at the cut with the lowest
@@ -151,10 +166,10 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COU
     A phrase is left out if a longer one covers ``covered_percent`` of its places.
     Columns of ``docs`` other than lang and text are ignored.
     """
-    counts = count_phrases(docs, longest, least, shards, slots).checkpoint()
-    totals = counts.where("size = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent = counts.where(F.col("n") >= least)
-    found = frequent.where("size > 1").withColumnRenamed("n", "a").withColumn("words", F.split("phrase", " "))
+    frequent = count_phrases(docs, longest, least, shards, slot_bits).checkpoint()
+    totals = frequent.where("phrase = ''").select("lang", "n")
+    found = (frequent.where("phrase LIKE '% %'").withColumnRenamed("n", "a").withColumn("words", F.split("phrase", " "))
+             .withColumn("size", F.size("words")))
 
     part = lambda start, length: F.array_join(F.slice("words", start, length), " ")
     cuts = found.select("lang", "phrase", "a", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"), "words", "size")

@@ -37,8 +37,8 @@ def brute_force(rows, longest, least, limit):
     return sorted(result)
 
 
-@pytest.mark.parametrize("longest, shards, slots", [(3, 4, 2 ** 22), (3, 3, 50), (4, 2, 2 ** 16), (2, 1, 2 ** 16)])
-def test_all_counts_and_scores_are_exact(spark, longest, shards, slots):
+@pytest.mark.parametrize("longest, shards, slot_bits", [(3, 3, 23), (3, 4, 5), (4, 2, 16), (2, 1, 16)])
+def test_all_counts_and_scores_are_exact(spark, longest, shards, slot_bits):
     # Made up: few words in every order, with odd blanks, ends of pieces, capitals, nulls and a repeated row.
     rng = np.random.default_rng(3)
     words = np.array(["a", "B", "the", "of", "é", "new", "York", "city", "日本", "x\x1cy", "w", "　"])
@@ -47,7 +47,7 @@ def test_all_counts_and_scores_are_exact(spark, longest, shards, slots):
             for lang, n in zip(["en", "en", None, "de"] * 10, rng.integers(0, 80, 40))]
     rows += [("en", None), ("en", ""), ("fr", " . "), (None, "new York new York"), rows[0]]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "lang string, text string, phrase int").repartition(5)
-    found = col.best_per_language(col.collocations(docs, longest, 4, shards=shards, slots=slots), 30)
+    found = col.best_per_language(col.collocations(docs, longest, 4, shards=shards, slot_bits=slot_bits), 30)
     got = sorted(tuple(r) for r in found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score").collect())
     assert got == brute_force(rows, longest, 4, 30)
 
