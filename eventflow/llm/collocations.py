@@ -158,13 +158,14 @@ def inner_phrases(size: int) -> list[tuple[int, int]]:
 
 
 def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT, covered_percent: int = COVERED_PERCENT,
-                 shards: int = SHARDS, slot_bits: int = SLOT_BITS) -> DataFrame:
+                 shards: int = SHARDS, slot_bits: int = SLOT_BITS, per_language: int | None = None) -> DataFrame:
     """Phrases by language with their counts and how much more often they occur than their parts would by chance.
 
     ``a`` counts the phrase, ``l`` and ``r`` the two parts at the cut with the lowest
     score, ``n`` all words of the language; ``score`` is a * a / (l * r) in millionths.
     A phrase is left out if a longer one covers ``covered_percent`` of its places.
-    Columns of ``docs`` other than lang and text are ignored.
+    With ``per_language`` only so many of the strongest stay, and ``rank`` tells their
+    place.  Columns of ``docs`` other than lang and text are ignored.
     """
     frequent = count_phrases(docs, longest, least, shards, slot_bits).checkpoint()
     totals = frequent.where("phrase = ''").select("lang", "n")
@@ -188,16 +189,14 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COU
                   .groupBy("lang", "phrase").agg(F.max("longer").alias("longer")))
         scored = scored.join(covers, ["lang", "phrase"], "left")
         scored = scored.where(F.coalesce(100 * F.col("longer") < covered_percent * F.col("a"), F.lit(True)))
-    return scored.join(totals, "lang").select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
-
-
-def best_per_language(found: DataFrame, limit: int) -> DataFrame:
-    """The first ``limit`` collocations of each language, with their rank."""
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= limit)
+    result = scored.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
+    if per_language is not None:  # before the totals are joined, so that every task can drop the rest of its rows
+        order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+        result = result.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
+    return result.join(totals, "lang")
 
 
 def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 strongest collocations of every language."""
-    best = best_per_language(collocations(read_table(spark, tables_dir, "documents")), PER_LANGUAGE)
+    best = collocations(read_table(spark, tables_dir, "documents"), per_language=PER_LANGUAGE)
     return best.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

@@ -47,7 +47,7 @@ def test_all_counts_and_scores_are_exact(spark, longest, shards, slot_bits):
             for lang, n in zip(["en", "en", None, "de"] * 10, rng.integers(0, 80, 40))]
     rows += [("en", None), ("en", ""), ("fr", " . "), (None, "new York new York"), rows[0]]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "lang string, text string, phrase int").repartition(5)
-    found = col.best_per_language(col.collocations(docs, longest, 4, shards=shards, slot_bits=slot_bits), 30)
+    found = col.collocations(docs, longest, 4, shards=shards, slot_bits=slot_bits, per_language=30)
     got = sorted(tuple(r) for r in found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score").collect())
     assert got == brute_force(rows, longest, 4, 30)
 
