@@ -6,13 +6,20 @@ then.  A later run with the same ``run_dir`` goes on with the files that were ad
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from eventflow.plans.topics import clicks_of_both_topics
 from eventflow.session import new_output_dir
-from eventflow.sources.streams import table_stream
-from eventflow.streaming.folds import last_state, late_window_stream
-from eventflow.streaming.jobs import drop_redelivered
+from eventflow.sources.streams import folder_stream, table_stream
+from eventflow.sources.tables import SCHEMAS
+from eventflow.streaming.folds import last_state, late_window_stream, merged_input_counts
+from eventflow.streaming.jobs import MESSAGE_ID, drop_redelivered, keyed_process
+from eventflow.streaming.joins import END_OF_STREAM_MS, session_stream
+from eventflow.streaming.topics import (count_clicks_per_user, publish_clicks_per_url, quarantine, url_clicks,
+                                        user_clicks)
 from eventflow.streaming.timers import event_timers, pending_timers, start_append
 
 
@@ -44,3 +51,142 @@ def late_window_counts(spark: SparkSession, base: str, run_dir: str | None = Non
     unfinished = last_state(run, "windows", spark).where((F.col("cnt") == 0) & (F.col("on_time") > 0))
     return (spark.read.parquet(f"{run}/counts").select(*columns)
             .unionByName(unfinished.drop("cnt").withColumnRenamed("on_time", "cnt").select(*columns)))
+
+
+def merged_topic_counts(spark: SparkSession, base: str, idle_ms: int | None = None, run_dir: str | None = None) -> DataFrame:
+    """Clicks per URL and 10 s window over both click topics, given once the slower topic has passed the window.
+
+    With ``idle_ms`` a topic that was silent for so long is no longer waited for.
+    Windows that are open when the table ends give their count so far.
+    """
+    run = run_dir or new_output_dir(spark, "merged_topics")
+    messages = drop_redelivered(table_stream(spark, base, "topic_messages"), MESSAGE_ID, "broker_ts")
+    merged_input_counts(clicks_of_both_topics(messages), run, f"{run}/checkpoint", idle_ms=idle_ms,
+                        available_now=True).awaitTermination()
+    return spark.read.parquet(f"{run}/counts").drop("batch").unionByName(last_state(run, "windows", spark))
+
+
+def union_min_watermark_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Window counts over both click topics; results wait for the slower one."""
+    return merged_topic_counts(spark, base)
+
+
+def union_idle_input_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Window counts over both click topics; one that is silent for 2 seconds isn't waited for."""
+    return merged_topic_counts(spark, base, idle_ms=2_000)
+
+
+def end_marks(spark: SparkSession, schema: T.StructType, folder: str, ended: bool, **values) -> DataFrame:
+    """A stream of at most one row, which says that the input has ended and moves the watermark past all of it."""
+    row = {"ts": END_OF_STREAM_MS, "seq": -1} | values
+    marks = spark.createDataFrame([tuple(row.get(name) for name in schema.names)] if ended else [], schema)
+    marks.write.mode("append").parquet(folder)
+    return folder_stream(spark, folder, schema)
+
+
+def visit_log(spark: SparkSession, base: str, gap_ms: int = 3_000, delay: str = "3 hours", run_dir: str | None = None,
+              ended: bool = True) -> DataFrame:
+    """One record per visit of a user: its time, clicks and pages, and where it began and ended.
+
+    The end of the table ends all visits.  With ``ended=False`` those that a click could
+    still extend stay in the state for a later run with the same ``run_dir``.
+    """
+    run = run_dir or new_output_dir(spark, "visit_log")
+    marks = end_marks(spark, SCHEMAS["page_events"], f"{run}/end", ended, user_name="")
+    clicks = drop_redelivered(table_stream(spark, base, "page_events").unionByName(marks), ["seq"], "arrival_ts")
+    visits = session_stream(clicks.where(F.col("user_name").isNotNull()), gap_ms, delay)
+    start_append(visits, f"{run}/visits", f"{run}/checkpoint", available_now=True).awaitTermination()
+    return spark.read.schema(visits.schema).parquet(f"{run}/visits")
+
+
+VISIT_LOG_SQL = """
+WITH r AS (SELECT DISTINCT seq, user_name, url, ts FROM page_events WHERE user_name IS NOT NULL),
+p AS (SELECT *, coalesce(ts - lag(ts) OVER o > 3000, true)::INT AS fresh FROM r WINDOW o AS (PARTITION BY user_name ORDER BY ts, seq)),
+v AS (SELECT *, sum(fresh) OVER (PARTITION BY user_name ORDER BY ts, seq) AS visit FROM p)
+SELECT user_name, min(ts) AS visit_start, max(ts) AS visit_end, max(ts) - min(ts) AS duration_ms, count(*) AS clicks,
+       count(DISTINCT url) AS pages, first(url ORDER BY ts, seq) FILTER (WHERE url IS NOT NULL) AS landing_url,
+       last(url ORDER BY ts, seq) FILTER (WHERE url IS NOT NULL) AS exit_url
+FROM v GROUP BY user_name, visit
+"""
+
+
+ALERTS = T.StructType([T.StructField("order_id", T.StringType()), T.StructField("kind", T.StringType()),
+                       T.StructField("ordered_ts", T.LongType()), T.StructField("due_ts", T.LongType())])
+#: First times of the order, its details and its payment, and how many of the deadlines are decided.
+ORDER_STATE = T.StructType([T.StructField(name, T.LongType()) for name in ("ordered", "detail", "paid", "decided")])
+
+
+def watch_order(detail_ms: int, payment_ms: int):
+    """User logic: report an order's missed deadlines once the watermark has passed them."""
+
+    def process(order_id, batches, state):
+        ordered, detail, paid, decided = state.get if state.exists else (None, None, None, 0)
+        for rows in batches:
+            first = rows.groupby("kind")["ts"].min()
+            ordered, detail, paid = (min((int(t) for t in (known, first.get(kind)) if t is not None), default=None)
+                                     for kind, known in enumerate((ordered, detail, paid)))
+        if ordered == END_OF_STREAM_MS:
+            return
+        missed, watermark = [], state.getCurrentWatermarkMs()
+        deadlines = sorted([("no_detail", detail_ms, detail), ("unpaid", payment_ms, paid)], key=lambda d: d[1])
+        while ordered is not None and decided < 2 and ordered + deadlines[decided][1] < watermark:
+            kind, wait, met = deadlines[decided]
+            if met is None or met > ordered + wait:
+                missed.append((order_id, kind, ordered, ordered + wait))
+            decided += 1
+        state.update((ordered, detail, paid, decided))
+        if ordered is not None and decided < 2:
+            state.setTimeoutTimestamp(max(ordered + deadlines[decided][1], watermark) + 1)
+        if missed:
+            yield pd.DataFrame(missed, columns=ALERTS.names)
+
+    return process
+
+
+def order_deadline_alerts(spark: SparkSession, base: str, detail_ms: int = 10_000, payment_ms: int = 60_000,
+                          delay: str = "3 hours", run_dir: str | None = None, ended: bool = True) -> DataFrame:
+    """An alert for every order without a detail line or without a payment at its deadline.
+
+    A deadline is judged once the watermark has passed it, so rows may come ``delay``
+    late.  Orders stay in the state, which keeps a repeated submission from raising an
+    alert again.  The end of the tables ends all waits; with ``ended=False`` they go on
+    in a later run with the same ``run_dir``.
+    """
+    run = run_dir or new_output_dir(spark, "order_alerts")
+    paid = F.lower("event_type") == "pay"
+    parts = [end_marks(spark, SCHEMAS["order_events"], f"{run}/end", ended, order_id=""),
+             table_stream(spark, base, "order_events"), table_stream(spark, base, "order_details"),
+             table_stream(spark, base, "app_payments").where(paid)]
+    events = [part.select("order_id", "ts", F.lit(max(0, kind)).alias("kind")) for kind, part in enumerate(parts, -1)]
+    rows = events[0].unionByName(events[1]).unionByName(events[2]).unionByName(events[3])
+    keyed_process(rows.where(F.col("order_id").isNotNull()), "order_id", "ts", watch_order(detail_ms, payment_ms), ALERTS,
+                  ORDER_STATE, delay, f"{run}/alerts", f"{run}/checkpoint", available_now=True).awaitTermination()
+    return spark.read.schema(ALERTS).parquet(f"{run}/alerts")
+
+
+ORDER_DEADLINE_ALERTS_SQL = """
+WITH o AS (SELECT order_id, min(ts) AS ordered_ts FROM order_events GROUP BY ALL),
+d AS (SELECT order_id, min(ts) AS ts FROM order_details GROUP BY ALL),
+p AS (SELECT order_id, min(ts) AS ts FROM app_payments WHERE lower(event_type) = 'pay' GROUP BY ALL)
+SELECT order_id, 'no_detail' AS kind, ordered_ts, ordered_ts + 10000 AS due_ts FROM o LEFT JOIN d USING (order_id)
+WHERE coalesce(d.ts > ordered_ts + 10000, true)
+UNION ALL
+SELECT order_id, 'unpaid', ordered_ts, ordered_ts + 60000 FROM o LEFT JOIN p USING (order_id)
+WHERE coalesce(p.ts > ordered_ts + 60000, true)
+"""
+
+
+def user_click_running_counts(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
+    """For each click message of the JSON topic, its user's clicks so far; bad messages go to ``rejected``."""
+    run, messages = run_dir or new_output_dir(spark, "user_counts"), table_stream(spark, base, "topic_messages")
+    count_clicks_per_user(messages, f"{run}/out", f"{run}/checkpoint", available_now=True).awaitTermination()
+    quarantine(user_clicks(messages), f"{run}/rejected", f"{run}/checkpoint-rejected", available_now=True).awaitTermination()
+    return spark.read.parquet(f"{run}/out").select("kpart", "koffset", "user_name", "cnt")
+
+
+def url_running_counts(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
+    """The topic of running counts per URL, one message for each valid click; bad messages go to ``rejected``."""
+    run, messages = run_dir or new_output_dir(spark, "url_counts"), table_stream(spark, base, "topic_messages")
+    publish_clicks_per_url(messages, f"{run}/topic", f"{run}/checkpoint", available_now=True).awaitTermination()
+    quarantine(url_clicks(messages), f"{run}/rejected", f"{run}/checkpoint-rejected", available_now=True).awaitTermination()
+    return spark.read.parquet(f"{run}/topic").select("kpart", "koffset", "url", "cnt", "msg_key", "value")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.operators.joins import asof_setting
 from eventflow.operators.scan import KeyedScan
 from eventflow.operators.windows import tumbling
+from eventflow.session import new_output_dir
+from eventflow.sources.file_tables import EXACT_FILES, csv_table
 from eventflow.sources.tables import SCHEMAS, distinct_records, read_table, table_path
 
 HOUR_MS = 3_600_000
@@ -382,27 +386,17 @@ def connect_mixed_streams(spark: SparkSession, base: str) -> DataFrame:
 
 def sensor_filter_insert(spark: SparkSession, base: str, location: str | None = None,
                          min_vc: int = 200) -> DataFrame:
-    """Insert readings with ``vc >= min_vc`` into a declared CSV table and read it back.
-
-    Source and target are declared with schemas; the target stores headerless
-    CSV and is read back in ``FAILFAST`` mode, so a malformed line fails.
-    """
-    import uuid
-
-    from eventflow.session import new_output_dir
-
+    """Insert readings with ``vc >= min_vc`` into a declared CSV table and read it back, every value as it was."""
     location = location or new_output_dir(spark, "sensor_filter_insert")
-    suffix = uuid.uuid4().hex[:8]
-    source, target = f"sensor_source_{suffix}", f"sensor_high_{suffix}"
+    source, schema = f"sensor_source_{uuid.uuid4().hex[:8]}", "id STRING, vc INT, ts BIGINT"
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["sensor_readings"].fields)
     spark.sql(f"CREATE TEMPORARY VIEW {source} ({ddl}) USING parquet "
               f"OPTIONS (path '{table_path(base, 'sensor_readings')}')")
-    spark.sql(f"CREATE TABLE {target} (id STRING, vc INT, ts BIGINT) USING csv "
-              f"OPTIONS (header 'false', mode 'FAILFAST') LOCATION '{location}'")
-    spark.sql(f"INSERT INTO {target} SELECT id, vc, ts FROM "
-              f"(SELECT DISTINCT seq, id, vc, ts FROM {source}) WHERE vc >= {int(min_vc)}")
-    return (spark.read.schema("id STRING, vc INT, ts BIGINT").option("header", "false")
-            .option("mode", "FAILFAST").csv(location))
+    with csv_table(spark, schema, location) as target:
+        spark.sql(f"INSERT INTO {target} SELECT id, vc, ts FROM "
+                  f"(SELECT DISTINCT seq, id, vc, ts FROM {source}) WHERE vc >= {int(min_vc)}")
+    spark.catalog.dropTempView(source)
+    return spark.read.schema(schema).options(**EXACT_FILES).csv(location)
 
 
 SENSOR_FILTER_INSERT_SQL = """

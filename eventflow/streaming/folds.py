@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.operators.lateness import DROPPED, LATE, ON_TIME, lateness_class, with_watermark
+from eventflow.operators.merged_watermarks import active_watermark, slower_watermark
 from eventflow.operators.windows import tumbling
 
 Step = Callable[[DataFrame, Callable[[str, str], DataFrame]], dict[str, DataFrame]]
@@ -97,3 +98,39 @@ def late_window_stream(rows: DataFrame, key: str, folder: str, checkpoint: str,
                 "highest": highest}
 
     return fold_batches(rows, step, folder, checkpoint, **trigger)
+
+
+def merged_input_counts(rows: DataFrame, folder: str, checkpoint: str, size_ms: int = 10_000, delay_ms: int = 2_000,
+                        idle_ms: int | None = None, **trigger) -> StreamingQuery:
+    """Window counts per URL over two inputs; a window's count is given once, when the slower input has passed it.
+
+    ``rows`` holds topic (``pv_json`` or ``pv_csv``), kpart, koffset, broker_ts, url and ts.
+    With ``idle_ms`` an input that was silent for so long is no longer waited for.  Below ``folder``,
+    ``counts`` gets the finished windows and ``windows`` holds the open ones.
+    """
+    schema = ddl(rows)
+    windows_schema = "url string, window_start long, window_end long, cnt long"
+
+    def step(batch: DataFrame, before) -> dict[str, DataFrame]:
+        remembered = before("remembered", schema)
+        both = remembered.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
+        reached = before("reached", "wm long").agg(F.max("wm")).first()[0]
+        marked = slower_watermark(both, delay_ms) if idle_ms is None else active_watermark(both, delay_ms, idle_ms)
+        marked = marked.where("is_new").withColumn("wm", F.greatest("wm", F.lit(reached).cast("long")))
+        top = marked.agg(F.max("wm")).first()[0]
+        top = reached if top is None else top
+
+        new = tumbling(marked, "ts", size_ms).where(F.col("wm").isNull() | (F.col("wm") < F.col("window_end") - 1))
+        new = new.groupBy("url", "window_start", "window_end").agg(F.count(F.lit(1)).alias("cnt"))
+        windows = (before("windows", windows_schema).unionByName(new).groupBy("url", "window_start", "window_end")
+                   .agg(F.sum("cnt").alias("cnt")))
+        closed = F.coalesce(F.col("window_end") - 1 <= F.lit(top).cast("long"), F.lit(False))
+        # What later watermarks depend on: of each input the highest time and the last arrival, and the first arrival.
+        row, kept = F.struct(*rows.columns), remembered.unionByName(batch)
+        ends = kept.groupBy("topic").agg(F.array(F.max_by(row, "ts"), F.max_by(row, "broker_ts")).alias("ends"))
+        first = kept.agg(F.array(F.min_by(row, "broker_ts")).alias("ends")).where("ends[0] IS NOT NULL")
+        remember = ends.select("ends").unionByName(first).select(F.explode("ends").alias("row")).select("row.*").distinct()
+        return {"counts": windows.where(closed), "windows": windows.where(~closed), "remembered": remember,
+                "reached": batch.sparkSession.createDataFrame([(top,)], "wm long")}
+
+    return fold_batches(rows, step, folder, checkpoint, **trigger)

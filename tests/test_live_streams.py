@@ -6,13 +6,13 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from eventflow.plans import lateness, live, orders, sensors
+from eventflow.plans import lateness, live, orders, sensors, topics
 from eventflow.sources.streams import folder_stream
 from eventflow.sources.tables import SCHEMAS, read_table
 from eventflow.streaming.joins import interval_join_stream, window_join_stream
 from eventflow.streaming.jobs import drop_redelivered
 from eventflow.streaming.timers import start_append
-from tests.helpers import assert_same_rows, scale_dir
+from tests.helpers import assert_same, assert_same_rows, duck, scale_dir
 from tests.test_streaming import feed, split_input
 
 
@@ -70,3 +70,46 @@ def test_joined_streams_give_the_pairs_of_the_batch_join_and_forget_old_rows(spa
     want = batch(spark, base)
     assert_same_rows(got.select(*want.columns), want)
     assert max(kept) < sum(table.count() for table in tables.values()) / 4
+
+
+@pytest.mark.parametrize("job", ["union_min_watermark_counts", "union_idle_input_counts"])
+def test_merged_topics_wait_for_the_slower_one_across_restarts(spark, job):
+    finished = []
+
+    def run(base, run_dir):
+        idle = 2_000 if job == "union_idle_input_counts" else None
+        result = live.merged_topic_counts(spark, base, idle, run_dir)
+        finished.append(spark.read.parquet(f"{run_dir}/counts").count())
+        return result
+
+    got, _ = table_in_steps(spark, "topic_messages", run)
+    want = getattr(topics, job)(spark, scale_dir("sf0.001"))
+    assert_same_rows(got.select(*want.columns), want)
+    assert 0 < finished[0] < finished[1] < finished[2]
+
+
+@pytest.mark.parametrize("job", ["visit_log", "order_deadline_alerts"])
+def test_live_jobs_match_their_reference(spark, job):
+    base = scale_dir("sf0.001")
+    assert_same(getattr(live, job)(spark, base), duck(base), getattr(live, f"{job.upper()}_SQL"))
+
+
+def test_late_clicks_join_visits_across_restarts(spark):
+    steps = []
+
+    def run(base, run_dir):
+        steps.append(live.visit_log(spark, base, run_dir=run_dir, ended=len(steps) == 2))
+        return steps[-1]
+
+    got, _ = table_in_steps(spark, "page_events", run)
+    assert_same_rows(got, live.visit_log(spark, scale_dir("sf0.001")))
+
+
+@pytest.mark.parametrize("job", ["user_click_running_counts", "url_running_counts"])
+def test_topic_counts_resume_and_keep_bad_messages(spark, job):
+    got, root = table_in_steps(spark, "topic_messages", lambda base, run: getattr(live, job)(spark, base, run_dir=run))
+    assert_same_rows(got, getattr(topics, job)(spark, scale_dir("sf0.001")))
+    rejected = spark.read.parquet(f"{root}/run/rejected")
+    messages = read_table(spark, scale_dir("sf0.001"), "topic_messages").where("topic = 'pv_json'")
+    assert rejected.count() + got.count() == messages.select("kpart", "koffset").distinct().count()
+    assert rejected.where("reason IS NULL OR value IS NULL").count() == 0
