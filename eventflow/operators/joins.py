@@ -96,13 +96,13 @@ def _asof_broadcast(data: DataFrame, settings: DataFrame, ts: str, out: str, n:
 
 def _asof_scan(data: DataFrame, settings: DataFrame, ts: str, out: str,
                rows_per_chunk: int | None) -> DataFrame:
-    cols = data.columns
+    cols, value_type = data.columns, settings.schema["_s_val"].dataType.simpleString()
     d = data.select(*[F.col(c) for c in cols], F.lit(1).alias("_kind"),
-                    F.lit(None).cast("struct<_s_ts:bigint,_s_seq:bigint,_s_val:string>").alias("_s"),
+                    F.lit(None).cast(f"struct<_s_ts:bigint,_s_seq:bigint,_s_val:{value_type}>").alias("_s"),
                     F.col(ts).alias("_t"), F.lit(0).cast("long").alias("_tie"))
     s = settings.select(*[F.lit(None).cast(data.schema[c].dataType).alias(c) for c in cols],
                         F.lit(0).alias("_kind"),
-                        F.struct(F.col("_s_ts"), F.col("_s_seq"), F.col("_s_val").cast("string").alias("_s_val")).alias("_s"),
+                        F.struct("_s_ts", "_s_seq", "_s_val").alias("_s"),
                         F.col("_s_ts").alias("_t"), F.col("_s_seq").alias("_tie"))
     scan = KeyedScan(d.unionByName(s), [], ["_t", "_kind", "_tie"], rows_per_chunk=rows_per_chunk)
     scan = scan.running({"_in_force": ("max", F.col("_s"))})

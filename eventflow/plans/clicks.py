@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventflow.operators.changes import changelog
 from eventflow.operators.ranking import first_rows, top_n
 from eventflow.operators.scan import KeyedScan
 from eventflow.operators.windows import gap_sessions, number_sessions, sliding, tumbling, window_counts
@@ -451,17 +452,6 @@ FROM (SELECT DISTINCT seq, user_name FROM page_events WHERE user_name IS NOT NUL
 """
 
 
-def changelog(df: DataFrame, count: str = "cnt") -> DataFrame:
-    """Turn a running count into change rows: ``+I`` first, then ``-U``/``+U`` pairs."""
-    first = F.array(F.struct(F.lit("+I").alias("op"), F.col(count).alias("_c")))
-    later = F.array(F.struct(F.lit("-U").alias("op"), (F.col(count) - 1).alias("_c")),
-                    F.struct(F.lit("+U").alias("op"), F.col(count).alias("_c")))
-    changes = F.when(F.col(count) == 1, first).otherwise(later)
-    return df.withColumn("_ch", F.explode(changes)).select(
-        "*", F.col("_ch.op").alias("op"), F.col("_ch._c").alias("_new")).drop("_ch", count).withColumnRenamed(
-        "_new", count)
-
-
 def user_count_changelog(spark: SparkSession, base: str, rows_per_chunk: int | None = None) -> DataFrame:
     """The running click count per user as insert, retract and update rows."""
     running = user_running_click_counts(spark, base, rows_per_chunk)

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventflow.operators.joins import asof_setting
 from eventflow.operators.lateness import DROPPED, LATE, ON_TIME, lateness_class, with_watermark
 from eventflow.operators.merged_watermarks import active_watermark, slower_watermark
+from eventflow.operators.scan import KeyedScan
 from eventflow.operators.windows import tumbling
 
 Step = Callable[[DataFrame, Callable[[str, str], DataFrame]], dict[str, DataFrame]]
@@ -134,3 +136,51 @@ def merged_input_counts(rows: DataFrame, folder: str, checkpoint: str, size_ms:
                 "reached": batch.sparkSession.createDataFrame([(top,)], "wm long")}
 
     return fold_batches(rows, step, folder, checkpoint, **trigger)
+
+
+def count_window_stream(rows: DataFrame, key: str, value: str, folder: str, checkpoint: str, size: int, slide: int,
+                        **trigger) -> StreamingQuery:
+    """At every ``slide``-th row of a key, the sum of ``value`` over its last ``size`` rows (fewer at the start).
+
+    With ``slide`` equal to ``size`` these are blocks, and an unfinished one gives
+    nothing.  ``rows`` holds seq, ``key`` and ``value``; rows are numbered by seq and may
+    be cut into micro-batches anywhere.  Below ``folder``, ``sums`` gets the results;
+    ``rows`` holds each key's last rows and ``numbers`` how many it has had.
+    """
+    names = [key, "seq", value]
+    rows_schema = ddl(rows.select(names)) + ", row_no long"
+
+    def step(batch: DataFrame, before) -> dict[str, DataFrame]:
+        numbers = before("numbers", f"{ddl(rows.select(key))}, row_no long")
+        numbered = KeyedScan(batch.select(names), [key], ["seq"]).row_number("number").result()
+        numbered = numbered.join(numbers, key, "left").select(
+            *names, (F.col("number") + F.coalesce("row_no", F.lit(0))).alias("row_no"))
+        known = before("rows", rows_schema).withColumn("is_new", F.lit(False)).unionByName(numbered.withColumn("is_new", F.lit(True)))
+
+        first_end = F.col("row_no") + F.pmod(-F.col("row_no"), F.lit(slide))
+        last_end = F.col("row_no") + size - 1
+        fed = known.where(first_end <= last_end).withColumn("end", F.explode(F.sequence(first_end, last_end, F.lit(slide).cast("long"))))
+        sums = fed.groupBy(key, "end").agg(
+            F.sum(F.col(value).cast("long")).alias("total"), F.count(F.lit(1)).cast("int").alias("n"),
+            F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.max(F.struct("row_no", "is_new")).alias("last"))
+        sums = sums.where((F.col("last.row_no") == F.col("end")) & F.col("last.is_new")).drop("last").withColumnRenamed("end", "row_no")
+
+        counted = numbers.unionByName(numbered.select(key, "row_no")).groupBy(key).agg(F.max("row_no").alias("row_no"))
+        kept = known.drop("is_new").join(counted.withColumnRenamed("row_no", "latest"), key).where(
+            F.col("row_no") > F.col("latest") - (size - 1)).drop("latest")
+        return {"sums": sums, "rows": kept, "numbers": counted}
+
+    return fold_batches(rows, step, folder, checkpoint, **trigger)
+
+
+def setting_stream(rows: DataFrame, read_settings: Callable[[], DataFrame], ts: str, setting_ts: str, setting_seq: str,
+                   value: str, out: str, folder: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Add ``out``, the setting in force at each row's time, and write the rows to ``tagged`` below ``folder``.
+
+    ``read_settings`` is called for every micro-batch, so a setting that was added
+    since the last one takes effect at its time.
+    """
+    def step(batch: DataFrame, before) -> dict[str, DataFrame]:
+        return {"tagged": asof_setting(batch, read_settings(), ts, setting_ts, setting_seq, value, out)}
+
+    return fold_batches(rows, step, folder, checkpoint, **trigger)

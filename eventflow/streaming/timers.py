@@ -103,3 +103,41 @@ def pending_timers(spark: SparkSession, checkpoint: str, key: str, operator: int
              .load(checkpoint))
     return (state.select(F.col(f"key.{key}").alias(key), "list_element.*").groupBy(key, "fire_ts")
             .agg(F.sum("n").alias("n")))
+
+
+def distinct_values_processor(value: str, order: str, columns: Sequence[str], out: str) -> StatefulProcessor:
+    """The processor behind ``distinct_values_so_far``."""
+
+    class DistinctValues(StatefulProcessor):
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.seen = handle.getMapState("seen", "value long", "first long")
+
+        def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+            frame = pd.concat(rows, ignore_index=True).sort_values(order)
+            known = {entry[0] for entry in self.seen.keys()}
+            sets = []
+            for at, new in zip(frame[order].tolist(), frame[value].tolist()):
+                if new not in known:
+                    known.add(new)
+                    self.seen.updateValue((new,), (at,))
+                sets.append(sorted(known))
+            yield frame[columns].assign(**{out: sets})
+
+        def close(self) -> None:
+            pass
+
+    return DistinctValues()
+
+
+def distinct_values_so_far(rows: DataFrame, key: str, value: str, order: str, out: str) -> DataFrame:
+    """For every row, the distinct values of its key so far, in ascending order.
+
+    Each value is an entry of its own in the state, so a new one doesn't rewrite the
+    others.  The rows of a key within a micro-batch are held together to sort them by
+    ``order``; bound the files of a trigger for large tables.
+    """
+    columns = [order, key]
+    schema = (f"`{order}` {rows.schema[order].dataType.simpleString()}, `{key}` {rows.schema[key].dataType.simpleString()}, "
+              f"`{out}` array<{rows.schema[value].dataType.simpleString()}>")
+    processor = distinct_values_processor(value, order, columns, out)
+    return rows.select(key, order, value).groupBy(key).transformWithStateInPandas(processor, schema, "append", "none")

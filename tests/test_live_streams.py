@@ -6,12 +6,14 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from eventflow.plans import clicks as clicks_plans
 from eventflow.plans import lateness, live, orders, sensors, topics
-from eventflow.sources.streams import folder_stream
+from eventflow.sources.streams import folder_stream, table_stream
 from eventflow.sources.tables import SCHEMAS, read_table
+from eventflow.streaming.folds import count_window_stream, setting_stream
 from eventflow.streaming.joins import interval_join_stream, window_join_stream
-from eventflow.streaming.jobs import drop_redelivered
-from eventflow.streaming.timers import start_append
+from eventflow.streaming.jobs import changelog_stream, drop_redelivered
+from eventflow.streaming.timers import distinct_values_so_far, start_append
 from tests.helpers import assert_same, assert_same_rows, duck, scale_dir
 from tests.test_streaming import feed, split_input
 
@@ -113,3 +115,57 @@ def test_topic_counts_resume_and_keep_bad_messages(spark, job):
     messages = read_table(spark, scale_dir("sf0.001"), "topic_messages").where("topic = 'pv_json'")
     assert rejected.count() + got.count() == messages.select("kpart", "koffset").distinct().count()
     assert rejected.where("reason IS NULL OR value IS NULL").count() == 0
+
+
+def sensor_steps(spark, start):
+    """Feed the readings with a value in steps, starting the query of ``start(rows, folder, checkpoint)`` for each."""
+    def run(base, run_dir):
+        rows = table_stream(spark, base, "sensor_readings").where("vc IS NOT NULL")
+        start(drop_redelivered(rows, ["seq"], "clock_ts"), run_dir, f"{run_dir}/checkpoint").awaitTermination()
+        return run_dir
+
+    return table_in_steps(spark, "sensor_readings", run)[0]
+
+
+def test_count_windows_don_t_depend_on_micro_batches(spark):
+    base = scale_dir("sf0.001")
+    blocks = sensor_steps(spark, lambda rows, folder, checkpoint: count_window_stream(
+        rows, "id", "vc", folder, checkpoint, 10, 10, available_now=True))
+    got = spark.read.parquet(f"{blocks}/sums").selectExpr(
+        "id", "row_no DIV 10 - 1 AS block", "total AS sum_vc", "first_seq", "last_seq")
+    assert_same_rows(got, sensors.sensor_count_window_sums(spark, base))
+    sliding = sensor_steps(spark, lambda rows, folder, checkpoint: count_window_stream(
+        rows, "id", "vc", folder, checkpoint, 5, 3, available_now=True))
+    got = spark.read.parquet(f"{sliding}/sums").selectExpr("id", "row_no", "total AS sum_vc", "n")
+    assert_same_rows(got, sensors.sensor_count_sliding_sums(spark, base))
+
+
+def test_distinct_values_go_on_after_a_restart(spark):
+    folder = sensor_steps(spark, lambda rows, folder, checkpoint: start_append(
+        distinct_values_so_far(rows, "id", "vc", "seq", "vcs"), f"{folder}/out", checkpoint, available_now=True))
+    assert_same_rows(spark.read.parquet(f"{folder}/out"), sensors.sensor_running_distinct_values(spark, scale_dir("sf0.001")))
+
+
+def test_settings_added_between_micro_batches_take_effect(spark, tmp_path):
+    rows = [[(1, "s", 5, 1000), (2, "s", 6, 5000)], [(3, "s", 7, 3000), (4, "s", 8, 9000)]]
+    settings = [[(1, 10, 2000)], [(2, 20, 8000)]]
+    for part, added in zip(rows, settings):
+        spark.createDataFrame(added, "seq long, flag int, ts long").write.mode("append").parquet(f"{tmp_path}/flags")
+        spark.createDataFrame(part, "seq long, id string, vc int, ts long").write.mode("append").parquet(f"{tmp_path}/rows")
+        stream = folder_stream(spark, f"{tmp_path}/rows", "seq long, id string, vc int, ts long")
+        setting_stream(stream, lambda: spark.read.parquet(f"{tmp_path}/flags"), "ts", "ts", "seq", "flag", "flag",
+                       f"{tmp_path}/run", f"{tmp_path}/checkpoint", available_now=True).awaitTermination()
+    got = spark.read.parquet(f"{tmp_path}/run/tagged")
+    assert sorted((r["seq"], r["flag"]) for r in got.collect()) == [(1, None), (2, 10), (3, 10), (4, 20)]
+
+
+def test_changes_replay_to_the_counts(spark):
+    def run(base, run_dir):
+        clicks = drop_redelivered(table_stream(spark, base, "page_events"), ["seq"], "arrival_ts").where("user_name IS NOT NULL")
+        changelog_stream(clicks.select("seq", "user_name"), "user_name", ["seq"], ["seq"], f"{run_dir}/out",
+                         f"{run_dir}/checkpoint", available_now=True).awaitTermination()
+        return spark.read.parquet(f"{run_dir}/out")
+
+    got, _ = table_in_steps(spark, "page_events", run)
+    want = clicks_plans.user_count_changelog(spark, scale_dir("sf0.001"))
+    assert_same_rows(got.select(*want.columns), want)
