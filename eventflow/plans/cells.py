@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.operators.scan import KeyedScan
 from eventflow.sources.tables import read_table
 
 CELL = ["row_key", "family", "qualifier"]
@@ -97,3 +98,31 @@ def cells_lookup(cells: DataFrame, keys: DataFrame) -> DataFrame:
 
 def lookup_current_cells(spark: SparkSession, base: str, keys: DataFrame) -> DataFrame:
     return cells_lookup(current_cells(cell_ops(spark, base)), keys)
+
+
+def cell_value_history(spark: SparkSession, base: str, rows_per_chunk: int | None = None) -> DataFrame:
+    """Every value that a cell held, from which write until which change.
+
+    Operations are read backwards, so that what ends a version is the nearest row
+    before it: the next change of its cell, or the next deletion of its whole row.
+    """
+    ops = read_table(spark, base, "cell_ops").withColumn("back", -F.col("seq"))
+    by_row = KeyedScan(ops, ["row_key"], ["back"], rows_per_chunk=rows_per_chunk, dedupe_on="seq")
+    by_row = by_row.running({"deleted_at": ("min", F.when(F.col("op") == "delete_row", F.col("seq")))}, include_current=False)
+    changes = by_row.result().where(F.col("op") != "delete_row")
+    by_cell = KeyedScan(changes, ["row_key", "family", "qualifier"], ["back"], rows_per_chunk=rows_per_chunk)
+    puts = by_cell.previous({"changed_at": F.col("seq"), "changed_by": F.col("op")}).result().where(F.col("op") == "put")
+    by_deletion = F.col("deleted_at") < F.coalesce("changed_at", F.lit(2 ** 63 - 1))
+    return puts.select("row_key", "family", "qualifier", "value", F.col("seq").alias("from_seq"),
+                       F.least("changed_at", "deleted_at").alias("to_seq"),
+                       F.when(by_deletion, F.lit("delete_row")).otherwise(F.col("changed_by")).alias("ended_by"))
+
+
+CELL_VALUE_HISTORY_SQL = """
+WITH o AS (SELECT DISTINCT seq, op, row_key, family, qualifier, value FROM cell_ops),
+e AS (SELECT p.*, n.seq AS to_seq, n.op AS ended_by FROM o p LEFT JOIN o n ON n.seq > p.seq AND n.row_key = p.row_key
+      AND (n.op = 'delete_row' OR (n.family IS NOT DISTINCT FROM p.family AND n.qualifier IS NOT DISTINCT FROM p.qualifier))
+      WHERE p.op = 'put')
+SELECT row_key, family, qualifier, value, seq AS from_seq, min(to_seq) AS to_seq, arg_min(ended_by, to_seq) AS ended_by
+FROM e GROUP BY ALL
+"""

@@ -242,7 +242,7 @@ SELECT min(a) AS burst_start, max(a) + INTERVAL 3 SECOND AS burst_end, count(*)
 """
 
 
-def _user_sessions(spark: SparkSession, base: str, gap_ms: int, rows_per_chunk: int | None) -> KeyedScan:
+def user_sessions(spark: SparkSession, base: str, gap_ms: int, rows_per_chunk: int | None) -> KeyedScan:
     """Clicks with a user in time order, with the number of their session in ``_session``."""
     rows = clicks(spark, base).where(F.col("user_name").isNotNull()).select("seq", "user_name", "url", "ts")
     scan = KeyedScan(rows, ["user_name"], ["ts", "seq"], rows_per_chunk=rows_per_chunk, dedupe_on="seq")
@@ -258,7 +258,7 @@ def session_top_urls(spark: SparkSession, base: str, gap_ms: int = 3_000, n: int
     stretch their session: they rank last and are left out at the end.
     """
     session = ["user_name", "_session"]
-    ranked = (_user_sessions(spark, base, gap_ms, rows_per_chunk).result().groupBy(*session, "url")
+    ranked = (user_sessions(spark, base, gap_ms, rows_per_chunk).result().groupBy(*session, "url")
               .agg(F.count(F.lit(1)).alias("cnt"), F.min("ts").alias("first"), F.max("ts").alias("last"))
               .withColumn("_slice", F.pmod(F.xxhash64("url"), F.lit(64))))
     for group in ([*session, "_slice"], session):
@@ -288,7 +288,7 @@ SELECT user_name, session_start, session_end, rank, url, cnt FROM k JOIN b USING
 
 def url_transitions(spark: SparkSession, base: str, gap_ms: int = 3_000, rows_per_chunk: int | None = None) -> DataFrame:
     """Steps from one URL to the next within user sessions, with their share of all steps that leave the URL."""
-    shown = _user_sessions(spark, base, gap_ms, rows_per_chunk).where(F.col("url").isNotNull())
+    shown = user_sessions(spark, base, gap_ms, rows_per_chunk).where(F.col("url").isNotNull())
     moves = shown.previous({"from_url": F.col("url"), "_from_session": F.col("_session")}).result()
     steps = (moves.where(F.col("_from_session") == F.col("_session")).groupBy("from_url", F.col("url").alias("to_url"))
              .agg(F.count(F.lit(1)).alias("steps")))

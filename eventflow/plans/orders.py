@@ -14,6 +14,7 @@ MATCHED_APP_FIRST = "matched_app_first"
 MATCHED_THIRD_FIRST = "matched_third_first"
 THIRD_MISSING = "third_missing"
 APP_MISSING = "app_missing"
+DAY_MS = 86_400_000
 
 
 def _orders(spark, base):
@@ -234,3 +235,62 @@ def order_lifecycle(spark: SparkSession, base: str) -> DataFrame:
     """Every order from its submission through its detail lines to its payment on both sides, as SQL over views."""
     register_views(spark, base, ["order_events", "order_details", "app_payments", "provider_payments"])
     return spark.sql(ORDER_LIFECYCLE_SQL)
+
+
+def order_stage_delays_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per day, the spread of the time from an order's submission to its first detail line and to its payment."""
+    first = lambda rows, name: rows.groupBy("order_id").agg(F.min("ts").alias(name))
+    payments = [read_table(spark, base, name).where(F.lower("event_type") == "pay").select("order_id", "ts")
+                for name in ("app_payments", "provider_payments")]
+    orders = (first(read_table(spark, base, "order_events"), "ordered")
+              .join(first(read_table(spark, base, "order_details"), "first_detail"), "order_id", "left")
+              .join(first(payments[0].unionByName(payments[1]), "payment"), "order_id", "left"))
+    stages = orders.select((F.floor(F.col("ordered") / DAY_MS) * DAY_MS).alias("day_start"), F.explode(F.array(*(
+        F.struct(F.lit(stage).alias("stage"), (F.col(stage) - F.col("ordered")).alias("delay"))
+        for stage in ("first_detail", "payment")))).alias("s")).select("day_start", "s.*")
+    percentile = lambda n: F.expr(f"percentile_disc({n / 100}) WITHIN GROUP (ORDER BY delay)").cast("long").alias(f"p{n}_ms")
+    return stages.groupBy("day_start", "stage").agg(
+        F.count(F.lit(1)).alias("orders"), F.count("delay").alias("reached"), F.min("delay").alias("min_ms"),
+        *(percentile(n) for n in (25, 50, 75, 95)), F.max("delay").alias("max_ms"))
+
+
+ORDER_STAGE_DELAYS_DAILY_SQL = """
+WITH o AS (SELECT order_id, min(ts) AS ordered FROM order_events GROUP BY ALL),
+d AS (SELECT order_id, min(ts) AS ts FROM order_details GROUP BY ALL),
+a AS (SELECT order_id, event_type, ts FROM app_payments UNION ALL SELECT order_id, event_type, ts FROM provider_payments),
+p AS (SELECT order_id, min(ts) AS ts FROM a WHERE lower(event_type) = 'pay' GROUP BY ALL),
+s AS (SELECT ordered, 'first_detail' AS stage, d.ts - ordered AS delay FROM o LEFT JOIN d USING (order_id)
+      UNION ALL SELECT ordered, 'payment', p.ts - ordered FROM o LEFT JOIN p USING (order_id))
+SELECT ordered - ordered % 86400000 AS day_start, stage, count(*) AS orders, count(delay) AS reached, min(delay) AS min_ms,
+       quantile_disc(delay, 0.25) AS p25_ms, quantile_disc(delay, 0.5) AS p50_ms, quantile_disc(delay, 0.75) AS p75_ms,
+       quantile_disc(delay, 0.95) AS p95_ms, max(delay) AS max_ms
+FROM s GROUP BY ALL
+"""
+
+
+def provider_scorecard_daily(spark: SparkSession, base: str, within_ms: int = 5_000) -> DataFrame:
+    """Per provider and day, how many payments the app side confirms in time and how many orders it doesn't know."""
+    rows = distinct_records(read_table(spark, base, "provider_payments"), "order_id", "event_type", "provider", "ts")
+    app = read_table(spark, base, "app_payments").select(
+        "order_id", F.when(F.lower("event_type") == "pay", F.col("ts")).alias("app_ts")).distinct()
+    near = F.abs(F.col("app_ts") - F.col("ts")) <= within_ms
+    judged = rows.join(app.withColumn("known", F.lit(True)), "order_id", "left").groupBy("seq", "provider", "event_type", "ts").agg(
+        F.coalesce(F.max(near), F.lit(False)).alias("near"), F.max("known").alias("known"))
+    paid = F.lower("event_type") == "pay"
+    counts = judged.groupBy("provider", (F.floor(F.col("ts") / DAY_MS) * DAY_MS).alias("day_start")).agg(
+        F.count_if(paid).alias("payments"), F.count_if(F.lower("event_type") == "refund").alias("refunds"),
+        F.count_if(paid & F.col("near")).alias("confirmed"), F.count_if(paid & F.col("known").isNull()).alias("unknown"))
+    return counts.withColumn("confirmed_share", F.try_divide("confirmed", "payments"))
+
+
+PROVIDER_SCORECARD_DAILY_SQL = """
+WITH r AS (SELECT DISTINCT seq, order_id, lower(event_type) AS kind, provider, ts FROM provider_payments),
+j AS (SELECT *, EXISTS (FROM app_payments a WHERE a.order_id = r.order_id AND lower(a.event_type) = 'pay'
+                        AND abs(a.ts - r.ts) <= 5000) AS near,
+             EXISTS (FROM app_payments a WHERE a.order_id = r.order_id) AS known FROM r)
+SELECT provider, ts - ts % 86400000 AS day_start, count(*) FILTER (WHERE kind = 'pay') AS payments,
+       count(*) FILTER (WHERE kind = 'refund') AS refunds, count(*) FILTER (WHERE kind = 'pay' AND near) AS confirmed,
+       count(*) FILTER (WHERE kind = 'pay' AND NOT known) AS unknown,
+       count(*) FILTER (WHERE kind = 'pay' AND near) / nullif(count(*) FILTER (WHERE kind = 'pay'), 0) AS confirmed_share
+FROM j GROUP BY ALL
+"""
