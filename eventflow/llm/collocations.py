@@ -85,7 +85,8 @@ def phrase_counts(texts: list[bytes], lang: str, step: int, reached: np.ndarray,
         if size > 1:
             looked_for = np.maximum(counted_from[:-1], counted_from[1:])
             hashed = hashed[:-1] * PHRASE_FACTOR + word_hash[words[size - 1:]]
-        counted_from = np.where(looked_for == NOT_YET, NOT_YET, reached[hashed >> slot_shift])
+        # another phrase of the slot may have reached the threshold before this one was looked for
+        counted_from = np.maximum(looked_for, reached[hashed >> slot_shift])
         searched = (counted_from > step) & (looked_for <= step) & (step < looked_for + shards)
         found, n = np.unique(hashed[searched], return_counts=True)
         yield rows(found, n)

@@ -52,6 +52,16 @@ def test_all_counts_and_scores_are_exact(spark, longest, shards, slot_bits):
     assert got == brute_force(rows, longest, 4, 30)
 
 
+def test_phrases_that_share_slots_are_exact_where_words_are_spread_unevenly(spark):
+    # Made up: every third text prefers other words, so a phrase often starts late, when others have filled its slot.
+    words, p = np.array([f"w{i}" for i in range(60)]), 1 / np.arange(1, 61)
+    rng = np.random.default_rng(2)
+    rows = [("en", " ".join(rng.choice(np.roll(words, 15 * (i % 3)), 40, p=p / p.sum()))) for i in range(24)]
+    found = col.collocations(spark.createDataFrame(rows, "lang string, text string").coalesce(1), slot_bits=8)
+    got = sorted(tuple(r) for r in found.select("phrase", "a", "l", "r", "n", "score").collect())
+    assert got == sorted((r[2], *r[3:]) for r in brute_force(rows, 3, 10, 10 ** 6))
+
+
 def test_documents_match_the_plain_count(spark):
     rows = [tuple(r) for r in spark.read.parquet(f"{DATA}/sf0.001/documents.parquet").select("lang", "text").collect()]
     got = sorted(tuple(r) for r in col.document_collocations(spark, f"{DATA}/sf0.001").collect())
