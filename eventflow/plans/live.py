@@ -6,7 +6,8 @@ then.  A later run with the same ``run_dir`` goes on with the files that were ad
 
 from __future__ import annotations
 
-import pandas as pd
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,12 +16,12 @@ from eventflow.plans.topics import clicks_of_both_topics
 from eventflow.session import new_output_dir
 from eventflow.sources.streams import folder_stream, table_stream
 from eventflow.sources.tables import SCHEMAS
-from eventflow.streaming.folds import last_state, late_window_stream, merged_input_counts
-from eventflow.streaming.jobs import MESSAGE_ID, drop_redelivered, keyed_process
+from eventflow.streaming.folds import (fold_batches, last_state, late_window_stream, merged_input_counts, watermarks)
+from eventflow.streaming.jobs import MESSAGE_ID, drop_redelivered
 from eventflow.streaming.joins import END_OF_STREAM_MS, session_stream
 from eventflow.streaming.topics import (count_clicks_per_user, publish_clicks_per_url, quarantine, url_clicks,
                                         user_clicks)
-from eventflow.streaming.timers import event_timers, pending_timers, start_append
+from eventflow.streaming.timers import event_timers, pending_timers, rocksdb_state, start_append
 
 
 def sensor_event_timers(spark: SparkSession, base: str, wait_ms: int = 10_000, delay: str = "3 hours",
@@ -110,37 +111,31 @@ FROM v GROUP BY user_name, visit
 """
 
 
-ALERTS = T.StructType([T.StructField("order_id", T.StringType()), T.StructField("kind", T.StringType()),
-                       T.StructField("ordered_ts", T.LongType()), T.StructField("due_ts", T.LongType())])
-#: First times of the order, its details and its payment, and how many of the deadlines are decided.
-ORDER_STATE = T.StructType([T.StructField(name, T.LongType()) for name in ("ordered", "detail", "paid", "decided")])
+#: First times of the orders whose deadlines are to come.
+OPEN_ORDERS = "order_id string, ordered long, detail long, paid long"
+
 
+def missed_deadlines(detail_ms: int, payment_ms: int, delay: str):
+    """A ``fold_batches`` step: alerts for the deadlines that the watermark passes, and the orders that wait for one.
 
-def watch_order(detail_ms: int, payment_ms: int):
-    """User logic: report an order's missed deadlines once the watermark has passed them."""
+    Each micro-batch holds the first times so far of the orders that it changes, and their latest time.
+    """
+    waits = {"no_detail": (detail_ms, "detail"), "unpaid": (payment_ms, "paid")}
 
-    def process(order_id, batches, state):
-        ordered, detail, paid, decided = state.get if state.exists else (None, None, None, 0)
-        for rows in batches:
-            first = rows.groupby("kind")["ts"].min()
-            ordered, detail, paid = (min((int(t) for t in (known, first.get(kind)) if t is not None), default=None)
-                                     for kind, known in enumerate((ordered, detail, paid)))
-        if ordered == END_OF_STREAM_MS:
-            return
-        missed, watermark = [], state.getCurrentWatermarkMs()
-        deadlines = sorted([("no_detail", detail_ms, detail), ("unpaid", payment_ms, paid)], key=lambda d: d[1])
-        while ordered is not None and decided < 2 and ordered + deadlines[decided][1] < watermark:
-            kind, wait, met = deadlines[decided]
-            if met is None or met > ordered + wait:
-                missed.append((order_id, kind, ordered, ordered + wait))
-            decided += 1
-        state.update((ordered, detail, paid, decided))
-        if ordered is not None and decided < 2:
-            state.setTimeoutTimestamp(max(ordered + deadlines[decided][1], watermark) + 1)
-        if missed:
-            yield pd.DataFrame(missed, columns=ALERTS.names)
+    def step(batch: DataFrame, before) -> dict[str, DataFrame]:
+        times = ["ordered", "detail", "paid"]
+        passed, watermark, reached = watermarks(batch, "latest", delay, before)
+        orders = before("orders", OPEN_ORDERS).unionByName(batch.select("order_id", *times)).groupBy("order_id").agg(
+            *(F.min(c).alias(c) for c in times)).where("ordered IS NOT NULL")
+        alerts = []
+        for kind, (wait, met) in waits.items():
+            due, on_time = F.col("ordered") + wait, F.coalesce(F.col(met) <= F.col("ordered") + wait, F.lit(False))
+            alerts.append(orders.where((due >= passed) & (due < watermark) & ~on_time).select(
+                "order_id", F.lit(kind).alias("kind"), F.col("ordered").alias("ordered_ts"), due.alias("due_ts")))
+        waiting = F.col("ordered") + max(detail_ms, payment_ms) >= watermark
+        return {"alerts": alerts[0].unionByName(alerts[1]), "orders": orders.where(waiting), "watermark": reached}
 
-    return process
+    return step
 
 
 def order_deadline_alerts(spark: SparkSession, base: str, detail_ms: int = 10_000, payment_ms: int = 60_000,
@@ -148,20 +143,24 @@ def order_deadline_alerts(spark: SparkSession, base: str, detail_ms: int = 10_00
     """An alert for every order without a detail line or without a payment at its deadline.
 
     A deadline is judged once the watermark has passed it, so rows may come ``delay``
-    late.  Orders stay in the state, which keeps a repeated submission from raising an
-    alert again.  The end of the tables ends all waits; with ``ended=False`` they go on
-    in a later run with the same ``run_dir``.
+    late.  The first times of all orders stay in the state, which keeps a repeated
+    submission from raising an alert again.  The end of the tables ends all waits; with
+    ``ended=False`` they go on in a later run with the same ``run_dir``.
     """
     run = run_dir or new_output_dir(spark, "order_alerts")
     paid = F.lower("event_type") == "pay"
-    parts = [end_marks(spark, SCHEMAS["order_events"], f"{run}/end", ended, order_id=""),
-             table_stream(spark, base, "order_events"), table_stream(spark, base, "order_details"),
-             table_stream(spark, base, "app_payments").where(paid)]
-    events = [part.select("order_id", "ts", F.lit(max(0, kind)).alias("kind")) for kind, part in enumerate(parts, -1)]
-    rows = events[0].unionByName(events[1]).unionByName(events[2]).unionByName(events[3])
-    keyed_process(rows.where(F.col("order_id").isNotNull()), "order_id", "ts", watch_order(detail_ms, payment_ms), ALERTS,
-                  ORDER_STATE, delay, f"{run}/alerts", f"{run}/checkpoint", available_now=True).awaitTermination()
-    return spark.read.schema(ALERTS).parquet(f"{run}/alerts")
+    parts = {"end": end_marks(spark, SCHEMAS["order_events"], f"{run}/end", ended, order_id=""),
+             "ordered": table_stream(spark, base, "order_events"), "detail": table_stream(spark, base, "order_details"),
+             "paid": table_stream(spark, base, "app_payments").where(paid)}
+    events = [part.select("order_id", "ts", F.lit(kind).alias("kind")) for kind, part in parts.items()]
+    rows = functools.reduce(DataFrame.unionByName, events).where(F.col("order_id").isNotNull())
+    first = [F.min(F.when(F.col("kind") == kind, F.col("ts"))).alias(kind) for kind in parts if kind != "end"]
+    orders = rows.groupBy("order_id").agg(*first, F.max("ts").alias("latest"))
+    with rocksdb_state(spark):
+        query = fold_batches(orders, missed_deadlines(detail_ms, payment_ms, delay), run, f"{run}/checkpoint",
+                             available_now=True, output_mode="update")
+    query.awaitTermination()
+    return spark.read.parquet(f"{run}/alerts").drop("batch")
 
 
 ORDER_DEADLINE_ALERTS_SQL = """

@@ -24,7 +24,7 @@ Step = Callable[[DataFrame, Callable[[str, str], DataFrame]], dict[str, DataFram
 
 
 def fold_batches(rows: DataFrame, step: Step, folder: str, checkpoint: str, available_now: bool = False,
-                 interval: str | None = None) -> StreamingQuery:
+                 interval: str | None = None, output_mode: str = "append") -> StreamingQuery:
     """Write the tables that ``step`` makes of each micro-batch below ``folder``.
 
     ``step(batch, before)`` returns tables by name; ``before(name, schema)`` is what the
@@ -44,7 +44,7 @@ def fold_batches(rows: DataFrame, step: Step, folder: str, checkpoint: str, avai
             table.write.mode("overwrite").parquet(f"{folder}/{name}/batch={batch_id}")
         batch.unpersist()
 
-    writer = rows.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(run).option("checkpointLocation", checkpoint)
     if available_now or interval:
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
@@ -60,6 +60,17 @@ def last_state(folder: str, name: str, spark) -> DataFrame:
     return tables.where(F.col("batch") == tables.agg(F.max("batch")).first()[0]).drop("batch")
 
 
+def watermarks(batch: DataFrame, ts_ms: str, delay: str, before) -> tuple[int, int, DataFrame]:
+    """The watermarks before and after a micro-batch in milliseconds, ``delay`` behind the latest ``ts_ms``.
+
+    The table holds the new one; ``step`` returns it as ``watermark``.
+    """
+    passed = before("watermark", "ts long").agg(F.coalesce(F.max("ts"), F.lit(-2 ** 62))).first()[0]
+    latest = F.timestamp_millis(F.max(ts_ms)) - F.expr(f"INTERVAL {delay}")
+    reached = batch.agg(F.greatest(F.unix_millis(latest), F.lit(passed))).first()[0]
+    return passed, reached, batch.sparkSession.createDataFrame([(reached,)], "ts long")
+
+
 WINDOWS = "{key} string, window_start long, window_end long, on_time long, late long, cnt long"
 
 

@@ -101,6 +101,29 @@ def test_late_clicks_join_visits_across_restarts(spark):
     assert_same_rows(got, live.visit_log(spark, scale_dir("sf0.001")))
 
 
+def test_order_alerts_are_raised_once_across_restarts(spark, tmp_path):
+    def add(table, *rows):
+        frame = spark.createDataFrame([{"seq": seq, "order_id": order, "ts": ts, "event_type": "Pay", "detail_id": seq}
+                                       for seq, order, ts in rows])
+        columns = [(F.col(f.name) if f.name in frame.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEMAS[table]]
+        frame.select(columns).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{table}.parquet")
+
+    def alerts(ended):
+        found = live.order_deadline_alerts(spark, str(tmp_path), run_dir=f"{tmp_path}/run", ended=ended)
+        return sorted((r["order_id"], r["kind"], r["due_ts"]) for r in found.collect())
+
+    hours = 3 * 3_600_000
+    add("order_events", (1, "a", 0), (2, "b", hours + 30_000))
+    add("order_details", (1, "b", hours + 40_000))
+    add("app_payments", (1, "x", 0))
+    assert alerts(ended=False) == [("a", "no_detail", 10_000)]
+    add("order_events", (3, "a", hours + 50_000))
+    add("app_payments", (2, "a", 60_000))
+    want = [("a", "no_detail", 10_000), ("b", "unpaid", hours + 90_000)]
+    assert alerts(ended=True) == want
+    assert alerts(ended=True) == want
+
+
 @pytest.mark.parametrize("job", ["user_click_running_counts", "url_running_counts"])
 def test_topic_counts_resume_and_keep_bad_messages(spark, job):
     got, root = table_in_steps(spark, "topic_messages", lambda base, run: getattr(live, job)(spark, base, run_dir=run))
