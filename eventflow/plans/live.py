@@ -16,12 +16,13 @@ from eventflow.plans.topics import clicks_of_both_topics
 from eventflow.session import new_output_dir
 from eventflow.sources.streams import folder_stream, table_stream
 from eventflow.sources.tables import SCHEMAS
-from eventflow.streaming.folds import (fold_batches, last_state, late_window_stream, merged_input_counts, watermarks)
+from eventflow.streaming.folds import (fold_batches, last_state, late_window_stream, merged_input_counts,
+                                       timer_stream, watermarks)
 from eventflow.streaming.jobs import MESSAGE_ID, drop_redelivered
 from eventflow.streaming.joins import END_OF_STREAM_MS, session_stream
 from eventflow.streaming.topics import (count_clicks_per_user, publish_clicks_per_url, quarantine, url_clicks,
                                         user_clicks)
-from eventflow.streaming.timers import event_timers, pending_timers, rocksdb_state, start_append
+from eventflow.streaming.timers import rocksdb_state, start_append
 
 
 def sensor_event_timers(spark: SparkSession, base: str, wait_ms: int = 10_000, delay: str = "3 hours",
@@ -33,10 +34,12 @@ def sensor_event_timers(spark: SparkSession, base: str, wait_ms: int = 10_000, d
     """
     run = run_dir or new_output_dir(spark, "timers")
     readings = drop_redelivered(table_stream(spark, base, "sensor_readings"), ["seq"], "clock_ts")
-    timed = event_timers(readings, "id", F.col("ts") + wait_ms, "ts", delay)
-    start_append(timed, f"{run}/out", f"{run}/checkpoint", available_now=True).awaitTermination()
-    fired = spark.read.schema(timed.schema).parquet(f"{run}/out").where(F.col("fire_ts").isNotNull())
-    return fired.select("id", "fire_ts", "n").unionByName(pending_timers(spark, f"{run}/checkpoint", "id"))
+    with rocksdb_state(spark):
+        query = timer_stream(readings, "id", F.col("ts") + wait_ms, "ts", delay, run, f"{run}/checkpoint", available_now=True)
+    query.awaitTermination()
+    timers = ["id", "fire_ts", "n"]
+    fired = spark.read.parquet(f"{run}/out").where(F.col("fire_ts").isNotNull())
+    return fired.select(timers).unionByName(last_state(run, "pending", spark).select(timers))
 
 
 def late_window_counts(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:

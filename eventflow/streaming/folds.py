@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -184,6 +184,27 @@ def count_window_stream(rows: DataFrame, key: str, value: str, folder: str, chec
     return fold_batches(rows, step, folder, checkpoint, **trigger)
 
 
+def timer_stream(records: DataFrame, key: str, deadline: Column, ts_ms: str, delay: str, folder: str, checkpoint: str,
+                 **trigger) -> StreamingQuery:
+    """Pass all ``records`` on, and fire each distinct ``deadline`` of a ``key`` once the watermark has passed it.
+
+    ``deadline`` is in milliseconds, and records may come ``delay`` late.  Below ``folder``,
+    ``out`` gets the records, without fire_ts, and a row (``key``, fire_ts, n) for every
+    deadline, where ``n`` counts the records that set it; ``pending`` holds those to come.
+    """
+    timers_schema = f"{ddl(records.select(key))}, fire_ts long, n long"
+
+    def step(batch: DataFrame, before) -> dict[str, DataFrame]:
+        passed, watermark, reached = watermarks(batch, ts_ms, delay, before)
+        new = batch.select(key, deadline.cast("long").alias("fire_ts"), F.lit(1).cast("long").alias("n")).where(F.col("fire_ts") > passed)
+        timers = before("pending", timers_schema).unionByName(new).groupBy(key, "fire_ts").agg(F.sum("n").alias("n"))
+        fired = timers.where(F.col("fire_ts") <= watermark)
+        return {"out": batch.unionByName(fired, allowMissingColumns=True),
+                "pending": timers.where(F.col("fire_ts") > watermark), "watermark": reached}
+
+    return fold_batches(records, step, folder, checkpoint, **trigger)
+
+
 def setting_stream(rows: DataFrame, read_settings: Callable[[], DataFrame], ts: str, setting_ts: str, setting_seq: str,
                    value: str, out: str, folder: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Add ``out``, the setting in force at each row's time, and write the rows to ``tagged`` below ``folder``.
