@@ -16,13 +16,13 @@ from eventflow.plans.topics import clicks_of_both_topics
 from eventflow.session import new_output_dir
 from eventflow.sources.streams import folder_stream, table_stream
 from eventflow.sources.tables import SCHEMAS
-from eventflow.streaming.folds import (fold_batches, last_state, late_window_stream, merged_input_counts,
-                                       timer_stream, watermarks)
+from eventflow.streaming.folds import (fold_batches, last_state, late_window_stream, merged_input_counts, timer_stream,
+                                       visit_stream, watermarks)
 from eventflow.streaming.jobs import MESSAGE_ID, drop_redelivered
-from eventflow.streaming.joins import END_OF_STREAM_MS, session_stream
+from eventflow.streaming.joins import END_OF_STREAM_MS
 from eventflow.streaming.topics import (count_clicks_per_user, publish_clicks_per_url, quarantine, url_clicks,
                                         user_clicks)
-from eventflow.streaming.timers import rocksdb_state, start_append
+from eventflow.streaming.timers import rocksdb_state
 
 
 def sensor_event_timers(spark: SparkSession, base: str, wait_ms: int = 10_000, delay: str = "3 hours",
@@ -97,10 +97,10 @@ def visit_log(spark: SparkSession, base: str, gap_ms: int = 3_000, delay: str =
     """
     run = run_dir or new_output_dir(spark, "visit_log")
     marks = end_marks(spark, SCHEMAS["page_events"], f"{run}/end", ended, user_name="")
-    clicks = drop_redelivered(table_stream(spark, base, "page_events").unionByName(marks), ["seq"], "arrival_ts")
-    visits = session_stream(clicks.where(F.col("user_name").isNotNull()), gap_ms, delay)
-    start_append(visits, f"{run}/visits", f"{run}/checkpoint", available_now=True).awaitTermination()
-    return spark.read.schema(visits.schema).parquet(f"{run}/visits")
+    clicks = table_stream(spark, base, "page_events").unionByName(marks).select("seq", "user_name", "url", "ts")
+    visit_stream(clicks.where(F.col("user_name").isNotNull()), gap_ms, delay, END_OF_STREAM_MS, run, f"{run}/checkpoint",
+                 available_now=True).awaitTermination()
+    return spark.read.parquet(f"{run}/visits").drop("batch")
 
 
 VISIT_LOG_SQL = """

@@ -18,7 +18,7 @@ from eventflow.operators.joins import asof_setting
 from eventflow.operators.lateness import DROPPED, LATE, ON_TIME, lateness_class, with_watermark
 from eventflow.operators.merged_watermarks import active_watermark, slower_watermark
 from eventflow.operators.scan import KeyedScan
-from eventflow.operators.windows import tumbling
+from eventflow.operators.windows import number_sessions, tumbling
 
 Step = Callable[[DataFrame, Callable[[str, str], DataFrame]], dict[str, DataFrame]]
 
@@ -205,6 +205,45 @@ def timer_stream(records: DataFrame, key: str, deadline: Column, ts_ms: str, del
     return fold_batches(records, step, folder, checkpoint, **trigger)
 
 
+def visits_of(clicks: DataFrame, gap_ms: int) -> DataFrame:
+    """One row per visit; a user's clicks at most ``gap_ms`` apart are one, and copies count once."""
+    scan = number_sessions(KeyedScan(clicks, ["user_name"], ["ts", "seq"], dedupe_on="seq"), "ts", gap_ms)
+    with_url = F.when(F.col("url").isNotNull(), F.struct("ts", "seq"))
+    per_url = scan.result().groupBy("user_name", "_session", "url").agg(
+        F.min("ts").alias("start"), F.max("ts").alias("end"), F.count(F.lit(1)).alias("n"), F.min(with_url).alias("first"),
+        F.max(with_url).alias("last"))
+    visits = per_url.groupBy("user_name", "_session").agg(
+        F.min("start").alias("visit_start"), F.max("end").alias("visit_end"), F.sum("n").alias("clicks"),
+        F.count("url").alias("pages"), F.min_by("url", "first").alias("landing_url"),
+        F.max_by("url", "last").alias("exit_url"))
+    return visits.select("user_name", "visit_start", "visit_end", (F.col("visit_end") - F.col("visit_start")).alias("duration_ms"),
+                         "clicks", "pages", "landing_url", "exit_url")
+
+
+def visit_stream(clicks: DataFrame, gap_ms: int, delay: str, end_ms: int, folder: str, checkpoint: str,
+                 **trigger) -> StreamingQuery:
+    """Each user's visits, once no click can change them any more; a late click may join two visits.
+
+    ``clicks`` holds seq, user_name, url and ts; copies are dropped, and clicks may come
+    ``delay`` late.  A row at ``end_ms`` only moves the watermark.  Below ``folder``,
+    ``visits`` gets the visits that ended and ``clicks`` holds those of the others.
+    """
+    schema = ddl(clicks)
+
+    def step(batch: DataFrame, before) -> dict[str, DataFrame]:
+        passed, watermark, reached = watermarks(batch, "ts", delay, before)
+        new = batch.where((F.col("ts") < end_ms) & (F.col("ts") + gap_ms >= passed))
+        known, is_open = before("clicks", schema).unionByName(new), lambda end: F.col(end) + gap_ms >= watermark
+        # Only visits of users with a late enough click can go on; what such a visit began with stays too.
+        active = known.join(known.where(is_open("ts")).select("user_name").distinct(), "user_name", "left_semi")
+        since = visits_of(active, gap_ms).where(is_open("visit_end")).groupBy("user_name").agg(F.min("visit_start").alias("since"))
+        return {"visits": visits_of(known, gap_ms).where(~is_open("visit_end")),
+                "clicks": active.join(since, "user_name").where("ts >= since").select(clicks.columns).distinct(),
+                "watermark": reached}
+
+    return fold_batches(clicks, step, folder, checkpoint, **trigger)
+
+
 def setting_stream(rows: DataFrame, read_settings: Callable[[], DataFrame], ts: str, setting_ts: str, setting_seq: str,
                    value: str, out: str, folder: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Add ``out``, the setting in force at each row's time, and write the rows to ``tagged`` below ``folder``.

@@ -1,4 +1,4 @@
-"""Joins of two live streams, and sessions that late rows may join.
+"""Joins of two live streams.
 
 Both sides of a join are kept in state only as long as the watermark leaves a partner
 possible, so state doesn't grow with the length of the streams.
@@ -45,20 +45,3 @@ def window_join_stream(left: DataFrame, right: DataFrame, key: str, left_ts: str
 
 #: A row with this time (in the year 2255) says that a stream has ended; it moves the watermark past everything else.
 END_OF_STREAM_MS = 9_000_000_000_000
-
-
-def session_stream(clicks: DataFrame, gap_ms: int, delay: str) -> DataFrame:
-    """Each user's visits, once they can't change any more.
-
-    ``clicks`` holds seq, user_name, url and ts.  A visit ends when no click comes for
-    more than ``gap_ms``; a late click may join two visits, which Spark merges in state.
-    """
-    timed = with_event_time(clicks, "ts", delay, "event_time").where(F.unix_millis("event_time") < END_OF_STREAM_MS)
-    with_url = F.when(F.col("url").isNotNull(), F.struct("ts", "seq"))
-    visits = timed.groupBy("user_name", F.session_window("event_time", f"{gap_ms} milliseconds").alias("visit")).agg(
-        F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end"), F.count(F.lit(1)).alias("clicks"),
-        F.size(F.collect_set("url")).cast("long").alias("pages"), F.min_by("url", with_url).alias("landing_url"),
-        F.max_by("url", with_url).alias("exit_url"))
-    return visits.select("user_name", "visit_start", "visit_end",
-                         (F.col("visit_end") - F.col("visit_start")).alias("duration_ms"), "clicks", "pages",
-                         "landing_url", "exit_url")

@@ -101,6 +101,15 @@ def test_late_clicks_join_visits_across_restarts(spark):
     assert_same_rows(got, live.visit_log(spark, scale_dir("sf0.001")))
 
 
+def test_only_clicks_of_open_visits_are_kept(spark, tmp_path):
+    rows = [(1, "a", "/", 0), (2, "b", "/", 10_900_000), (3, "b", "/x", 10_902_000), (3, "b", "/x", 10_902_000), (4, "c", None, 21_701_000)]
+    clicks = spark.createDataFrame([(*r, None) for r in rows], "seq long, user_name string, url string, ts long, arrival_ts timestamp")
+    clicks.select(*SCHEMAS["page_events"].names).coalesce(1).write.parquet(f"{tmp_path}/page_events.parquet")
+    ended = live.visit_log(spark, str(tmp_path), run_dir=f"{tmp_path}/run", ended=False)
+    assert [tuple(r) for r in ended.collect()] == [("a", 0, 0, 0, 1, 1, "/", "/")]
+    assert sorted(r["seq"] for r in spark.read.parquet(f"{tmp_path}/run/clicks").collect()) == [2, 3, 4]
+
+
 def test_order_alerts_are_raised_once_across_restarts(spark, tmp_path):
     def add(table, *rows):
         frame = spark.createDataFrame([{"seq": seq, "order_id": order, "ts": ts, "event_type": "Pay", "detail_id": seq}
