@@ -7,6 +7,7 @@ rows, between the JVM and Python.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import operator
 import pickle
@@ -54,64 +55,68 @@ def window_aggregate(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int,
                      create: Callable[[], Any], add: Callable[[Any, dict], Any],
                      merge: Callable[[Any, Any], Any], result: Callable[..., dict],
                      schema: T.StructType, with_bounds: bool = False,
-                     add_batch: Callable[[Any, pd.DataFrame], Any] | None = None) -> DataFrame:
+                     add_batch: Callable[[Any, pd.DataFrame], Any] | None = None, max_held: int = 100_000) -> DataFrame:
     """User create/add/merge/result aggregate per key and tumbling window.
 
     Each task first folds its own rows into one accumulator per (key,
     window) (a map-side combine inside ``mapInPandas``), so only
-    accumulators are shuffled, hashed by (key, window).  Each reducer then
-    merges the at most one accumulator per task of every (key, window) it
-    holds and calls ``result(acc)`` or, with ``with_bounds``,
-    ``result(key, start, end, acc)``.
+    accumulators are shuffled, hashed by (key, window).  A task that holds
+    ``max_held`` of them passes them on and starts afresh.  Each reducer gets
+    them sorted, merges those of one (key, window) at a time and calls
+    ``result(acc)`` or, with ``with_bounds``, ``result(key, start, end, acc)``.
     ``schema`` describes the dict ``result`` returns.  ``add_batch(acc,
     rows)``, when given, folds all of a task's rows of one (key, window) at
     once as a pandas DataFrame instead of calling ``add`` per row; it pays
     off when groups are large, since each group costs a pandas call.
     """
     keys = list(keys)
+    group = [*keys, "_ws"]
     staged = df.withColumn("_ws", window_start(ts, size_ms))
     acc_schema = T.StructType([*(staged.schema[k] for k in keys), T.StructField("_ws", T.LongType()),
                                T.StructField("_acc", T.BinaryType())])
 
+    def packed(accs: dict[tuple, Any]) -> pd.DataFrame:
+        return pd.DataFrame([[*k, pickle.dumps(a)] for k, a in accs.items()], columns=[*group, "_acc"])
+
     def partial(batches):
         accs: dict[tuple, Any] = {}
         for batch in batches:
             if add_batch is not None:
-                for k, rows in batch.groupby([*keys, "_ws"], sort=False, dropna=False):
-                    k = k if isinstance(k, tuple) else (k,)
+                for k, rows in batch.groupby(group, sort=False, dropna=False):
                     accs[k] = add_batch(accs[k] if k in accs else create(), rows)
-                continue
-            for rec in batch.to_dict("records"):
-                k = tuple(rec[c] for c in keys) + (rec["_ws"],)
-                accs[k] = add(accs[k] if k in accs else create(), rec)
+            else:
+                for rec in batch.to_dict("records"):
+                    k = tuple(rec[c] for c in group)
+                    accs[k] = add(accs[k] if k in accs else create(), rec)
+            if len(accs) >= max_held:
+                yield packed(accs)
+                accs = {}
         if accs:
-            rows = [list(k) + [pickle.dumps(a)] for k, a in accs.items()]
-            yield pd.DataFrame(rows, columns=[*keys, "_ws", "_acc"])
+            yield packed(accs)
 
     out_schema = T.StructType([*(staged.schema[k] for k in keys), T.StructField("window_start", T.LongType()),
                                T.StructField("window_end", T.LongType()), *schema.fields])
     names = [f.name for f in out_schema.fields]
 
+    def accumulators(batches):
+        for batch in batches:
+            of = batch[group].astype(object)
+            yield from zip(of.where(of.notna(), None).itertuples(index=False, name=None), batch["_acc"])
+
+    def results(batches):
+        for (*key, start), parts in itertools.groupby(accumulators(batches), key=operator.itemgetter(0)):
+            acc = functools.reduce(merge, (pickle.loads(blob) for _, blob in parts))
+            end = start + size_ms
+            res = result(tuple(key), start, end, acc) if with_bounds else result(acc)
+            yield {**dict(zip(keys, key)), "window_start": start, "window_end": end, **res}
+
     def final(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        rows = []
-        for group_key, group in pdf.groupby([*keys, "_ws"], sort=False, dropna=False):
-            acc = None
-            for blob in group["_acc"]:
-                part = pickle.loads(blob)
-                acc = part if acc is None else merge(acc, part)
-            start = int(group_key[-1])
-            key = tuple(group_key[:-1])
-            res = result(key, start, start + size_ms, acc) if with_bounds else result(acc)
-            rows.append({**dict(zip(keys, key)), "window_start": start, "window_end": start + size_ms, **res})
-        yield pd.DataFrame(rows, columns=names)
+        for some in itertools.batched(results(batches), 10_000):
+            yield pd.DataFrame(some, columns=names)
 
     ship_package(df.sparkSession)
     partials = staged.mapInPandas(partial, acc_schema)
-    return partials.repartition(*keys, "_ws").mapInPandas(final, out_schema)
+    return partials.repartition(*group).sortWithinPartitions(*group).mapInPandas(final, out_schema)
 
 
 def window_reduce(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int, value: str,

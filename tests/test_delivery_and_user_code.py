@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventflow.plans import clicks, delivery, stateful, topics, user_code
 from tests.helpers import assert_same_rows, duck, duck_rows, scale_dir, spark_rows
@@ -130,3 +131,13 @@ def test_window_aggregate_row_and_batch_folds_agree(spark):
                                                                                  ("b", 0, 7)]
     maxed = window_reduce(df.where("v IS NOT NULL"), ["k"], "ts", 10_000, "v", max, T.LongType())
     assert sorted((r.k, r.window_start, r.v) for r in maxed.collect()) == [("a", 0, 5), ("a", 10_000, 1), ("b", 0, 7)]
+
+
+def test_window_aggregates_don_t_depend_on_how_many_accumulators_a_task_holds(spark):
+    from eventflow.operators.user_functions import window_aggregate
+
+    rows = spark.range(30_000).selectExpr("cast(nullif(id % 7, 0) AS string) AS k", "id AS ts").coalesce(1)
+    sums = window_aggregate(rows, ["k"], "ts", 10_000, lambda: 0, lambda acc, row: acc + row["ts"], lambda a, b: a + b,
+                            lambda acc: {"total": acc}, T.StructType([T.StructField("total", T.LongType())]), max_held=1)
+    want = rows.groupBy("k", F.expr("ts - ts % 10000").alias("window_start")).agg(F.sum("ts").alias("total"))
+    assert_same_rows(sums.select("k", "window_start", "total"), want)
