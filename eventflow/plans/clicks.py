@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.operators.changes import changelog
 from eventflow.operators.ranking import first_rows, top_n
-from eventflow.operators.scan import KeyedScan
+from eventflow.operators.scan import KeyedScan, per_key
 from eventflow.operators.windows import gap_sessions, number_sessions, sliding, tumbling, window_counts
 from eventflow.session import new_output_dir
 from eventflow.sources.tables import distinct_records, read_table
@@ -249,6 +251,17 @@ def user_sessions(spark: SparkSession, base: str, gap_ms: int, rows_per_chunk: i
     return number_sessions(scan, "ts", gap_ms)
 
 
+def over_sessions(spark: SparkSession, base: str, gap_ms: int, rows_per_chunk: int | None,
+                  job: Callable[[KeyedScan], DataFrame]) -> DataFrame:
+    """What ``job`` makes of the clicks with a user in time order, with the number of their session in ``_session``.
+
+    Busy users are scanned apart from all others, so ``job`` must not combine rows of different users.
+    """
+    rows = clicks(spark, base).where(F.col("user_name").isNotNull()).select("seq", "user_name", "url", "ts")
+    return per_key(rows, ["user_name"], ["ts", "seq"], lambda scan: job(number_sessions(scan, "ts", gap_ms)),
+                   rows_per_chunk, dedupe_on="seq")
+
+
 def session_top_urls(spark: SparkSession, base: str, gap_ms: int = 3_000, n: int = 2,
                      rows_per_chunk: int | None = None) -> DataFrame:
     """The ``n`` most-visited URLs of every user session, ties by URL.
@@ -258,16 +271,20 @@ def session_top_urls(spark: SparkSession, base: str, gap_ms: int = 3_000, n: int
     stretch their session: they rank last and are left out at the end.
     """
     session = ["user_name", "_session"]
-    ranked = (user_sessions(spark, base, gap_ms, rows_per_chunk).result().groupBy(*session, "url")
-              .agg(F.count(F.lit(1)).alias("cnt"), F.min("ts").alias("first"), F.max("ts").alias("last"))
-              .withColumn("_slice", F.pmod(F.xxhash64("url"), F.lit(64))))
-    for group in ([*session, "_slice"], session):
-        whole = Window.partitionBy(*group)
-        ranked = ranked.withColumns({
-            "first": F.min("first").over(whole), "last": F.max("last").over(whole),
-            "rank": F.row_number().over(whole.orderBy(F.col("url").isNull(), F.desc("cnt"), "url")),
-        }).where(F.col("rank") <= n)
-    return ranked.where(F.col("url").isNotNull()).select(
+
+    def top_urls(scan: KeyedScan) -> DataFrame:
+        ranked = (scan.result().groupBy(*session, "url")
+                  .agg(F.count(F.lit(1)).alias("cnt"), F.min("ts").alias("first"), F.max("ts").alias("last"))
+                  .withColumn("_slice", F.pmod(F.xxhash64("url"), F.lit(64))))
+        for group in ([*session, "_slice"], session):
+            whole = Window.partitionBy(*group)
+            ranked = ranked.withColumns({
+                "first": F.min("first").over(whole), "last": F.max("last").over(whole),
+                "rank": F.row_number().over(whole.orderBy(F.col("url").isNull(), F.desc("cnt"), "url")),
+            }).where(F.col("rank") <= n)
+        return ranked
+
+    return over_sessions(spark, base, gap_ms, rows_per_chunk, top_urls).where(F.col("url").isNotNull()).select(
         "user_name", F.col("first").alias("session_start"), (F.col("last") + gap_ms).alias("session_end"),
         "rank", "url", "cnt")
 

@@ -56,6 +56,13 @@ def test_passes_over_split_keys_do_not_multiply_input_reads(spark, job):
     assert text_plan.count("FileScan") == 0 and text_plan.count("Scan ExistingRDD") == 2
 
 
+@pytest.mark.parametrize("job", [clicks.session_top_urls])
+def test_only_split_users_are_written_between_passes(spark, job):
+    """Clicks of all other users come straight from the table and are shuffled once, by user."""
+    text_plan = plan(job(spark, scale_dir("sf0.001"), rows_per_chunk=100))
+    assert "LeftAnti" in text_plan and "FileScan" in text_plan
+
+
 def test_outliers_leave_chunks_balanced(spark):
     """One row far from all others takes no range of its own away from them."""
     from eventflow.operators.scan import CHUNK, add_chunks
