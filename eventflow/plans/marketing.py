@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.table_functions import register_url_parameters
 from eventflow.operators.scan import KeyedScan
-from eventflow.plans.clicks import HOUR_MS, user_sessions
+from eventflow.plans.clicks import HOUR_MS, over_sessions, user_sessions
 from eventflow.sources.tables import distinct_records, read_table
 
 
@@ -69,17 +69,22 @@ FROM c GROUP BY ALL
 
 def url_conversion_paths(spark: SparkSession, base: str, gap_ms: int = 3_000, rows_per_chunk: int | None = None) -> DataFrame:
     """For every landing URL, how many sessions go on to each other URL, and after how many steps."""
-    session = ["user_name", "_session"]
-    clicks = user_sessions(spark, base, gap_ms, rows_per_chunk).result().where(F.col("url").isNotNull())
-    numbered = KeyedScan(clicks.select(*session, "ts", "seq", "url"), session, ["ts", "seq"],
-                         rows_per_chunk=rows_per_chunk).row_number("number").result()
-    reached = numbered.groupBy(*session, "url").agg((F.min("number") - 1).alias("steps"))
-    landings = reached.where("steps = 0").select(*session, F.col("url").alias("landing_url"))
-    paths = reached.where("steps > 0").join(landings, session).groupBy("landing_url", "url").agg(
+    def reached(scan: KeyedScan) -> DataFrame:
+        # Of the clicks so far, the landing is the earliest in the latest session.
+        shown = scan.where(F.col("url").isNotNull()).row_number("_number")
+        shown = shown.running({"_landing": ("max", F.struct("_session", (-F.col("_number")).alias("back"), "url"))}).result()
+        shown = shown.select("user_name", "_session", "url", F.col("_landing.url").alias("landing_url"),
+                             (F.col("_number") + F.col("_landing.back")).alias("step"))
+        return shown.groupBy("user_name", "_session", "landing_url", "url").agg(F.min("step").alias("steps"))
+
+    paths = over_sessions(spark, base, gap_ms, rows_per_chunk, reached).groupBy("landing_url", "url").agg(
         F.count(F.lit(1)).alias("sessions"), F.min("steps").alias("min_steps"), F.avg("steps").alias("mean_steps"),
         F.max("steps").alias("max_steps"))
-    totals = landings.groupBy("landing_url").agg(F.count(F.lit(1)).alias("all_sessions"))
-    return paths.join(totals, "landing_url").select(
+    # Every session reaches its landing URL after no step. The filters use all columns so that both sides of the
+    # join need the same ones, and the paths are counted once.
+    totals = paths.where("min_steps = 0 AND mean_steps = 0 AND max_steps = 0 AND url IS NOT NULL").select(
+        "landing_url", F.col("sessions").alias("all_sessions"))
+    return paths.where("min_steps > 0").join(totals, "landing_url").select(
         "landing_url", "url", "sessions", (F.col("sessions") / F.col("all_sessions")).alias("share"), "min_steps",
         "mean_steps", "max_steps")
 

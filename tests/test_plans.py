@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from eventflow.plans import cells, clicks, keyvalue, lateness, orders, sensors, text, topics
+from eventflow.plans import cells, clicks, keyvalue, lateness, marketing, orders, sensors, text, topics
 from tests.helpers import scale_dir
 
 NATIVE = [clicks.top_urls_sliding, clicks.hourly_url_traffic, clicks.url_unique_users_approx,
@@ -56,7 +56,7 @@ def test_passes_over_split_keys_do_not_multiply_input_reads(spark, job):
     assert text_plan.count("FileScan") == 0 and text_plan.count("Scan ExistingRDD") == 2
 
 
-@pytest.mark.parametrize("job", [clicks.session_top_urls])
+@pytest.mark.parametrize("job", [clicks.session_top_urls, marketing.url_conversion_paths])
 def test_only_split_users_are_written_between_passes(spark, job):
     """Clicks of all other users come straight from the table and are shuffled once, by user."""
     text_plan = plan(job(spark, scale_dir("sf0.001"), rows_per_chunk=100))
