@@ -305,9 +305,12 @@ SELECT user_name, session_start, session_end, rank, url, cnt FROM k JOIN b USING
 
 def url_transitions(spark: SparkSession, base: str, gap_ms: int = 3_000, rows_per_chunk: int | None = None) -> DataFrame:
     """Steps from one URL to the next within user sessions, with their share of all steps that leave the URL."""
-    shown = user_sessions(spark, base, gap_ms, rows_per_chunk).where(F.col("url").isNotNull())
-    moves = shown.previous({"from_url": F.col("url"), "_from_session": F.col("_session")}).result()
-    steps = (moves.where(F.col("_from_session") == F.col("_session")).groupBy("from_url", F.col("url").alias("to_url"))
+    def moves(scan: KeyedScan) -> DataFrame:
+        shown = scan.where(F.col("url").isNotNull())
+        shown = shown.previous({"from_url": F.col("url"), "_from_session": F.col("_session")}).result()
+        return shown.where(F.col("_from_session") == F.col("_session")).select("from_url", F.col("url").alias("to_url"))
+
+    steps = (over_sessions(spark, base, gap_ms, rows_per_chunk, moves).groupBy("from_url", "to_url")
              .agg(F.count(F.lit(1)).alias("steps")))
     leaving = steps.groupBy("from_url").agg(F.sum("steps").alias("_all"))
     return steps.join(leaving, "from_url").select(
