@@ -244,13 +244,6 @@ SELECT min(a) AS burst_start, max(a) + INTERVAL 3 SECOND AS burst_end, count(*)
 """
 
 
-def user_sessions(spark: SparkSession, base: str, gap_ms: int, rows_per_chunk: int | None) -> KeyedScan:
-    """Clicks with a user in time order, with the number of their session in ``_session``."""
-    rows = clicks(spark, base).where(F.col("user_name").isNotNull()).select("seq", "user_name", "url", "ts")
-    scan = KeyedScan(rows, ["user_name"], ["ts", "seq"], rows_per_chunk=rows_per_chunk, dedupe_on="seq")
-    return number_sessions(scan, "ts", gap_ms)
-
-
 def over_sessions(spark: SparkSession, base: str, gap_ms: int, rows_per_chunk: int | None,
                   job: Callable[[KeyedScan], DataFrame]) -> DataFrame:
     """What ``job`` makes of the clicks with a user in time order, with the number of their session in ``_session``.

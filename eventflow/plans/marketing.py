@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.table_functions import register_url_parameters
 from eventflow.operators.scan import KeyedScan
-from eventflow.plans.clicks import HOUR_MS, over_sessions, user_sessions
+from eventflow.plans.clicks import HOUR_MS, over_sessions
 from eventflow.sources.tables import distinct_records, read_table
 
 
@@ -35,12 +35,12 @@ FROM s GROUP BY ALL
 """
 
 
-def campaign_report(spark: SparkSession, base: str, gap_ms: int = 3_000) -> DataFrame:
+def campaign_report(spark: SparkSession, base: str, gap_ms: int = 3_000, rows_per_chunk: int | None = None) -> DataFrame:
     """Visits, clicks, bounces and checkouts by the campaign that a visit's first URL names."""
-    visits = user_sessions(spark, base, gap_ms, None).result().where(F.col("url").isNotNull()).groupBy(
-        "user_name", "_session").agg(
+    visits = over_sessions(spark, base, gap_ms, rows_per_chunk, lambda scan: scan.result().where(
+        F.col("url").isNotNull()).groupBy("user_name", "_session").agg(
         F.min_by("url", F.struct("ts", "seq")).alias("landing"), F.count(F.lit(1)).alias("clicks"),
-        F.max(F.substring_index("url", "?", 1) == "/checkout").alias("checkout"))
+        F.max(F.substring_index("url", "?", 1) == "/checkout").alias("checkout")))
     pieces = F.when(F.contains("landing", F.lit("?")), F.split(F.expr("substr(landing, instr(landing, '?') + 1)"), "&"))
     named = F.get(F.filter(pieces, lambda piece: piece.startswith("utm_campaign=")), F.lit(0))
     return visits.groupBy(F.substr(named, F.lit(len("utm_campaign=") + 1)).alias("campaign")).agg(

@@ -56,7 +56,8 @@ def test_passes_over_split_keys_do_not_multiply_input_reads(spark, job):
     assert text_plan.count("FileScan") == 0 and text_plan.count("Scan ExistingRDD") == 2
 
 
-@pytest.mark.parametrize("job", [clicks.session_top_urls, marketing.url_conversion_paths, clicks.url_transitions])
+@pytest.mark.parametrize("job", [clicks.session_top_urls, marketing.url_conversion_paths, clicks.url_transitions,
+                                 marketing.campaign_report])
 def test_only_split_users_are_written_between_passes(spark, job):
     """Clicks of all other users come straight from the table and are shuffled once, by user."""
     text_plan = plan(job(spark, scale_dir("sf0.001"), rows_per_chunk=100))
