@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,9 +34,9 @@ def close_idle_visits(idle_ms: int):
     timer stands at the earliest end; once the watermark has passed a visit's
     end no further click can reach it, and it is emitted.
     """
-    def process(user, batches, state):
+    def process(user, rows, state):
         visits = tuple(np.array(v, dtype="int64") for v in (state.get if state.exists else ([], [], [])))
-        for rows in batches:
+        if rows is not None:
             visits = add_clicks(visits, rows["ts"].to_numpy("int64"), idle_ms)
         ends = visits[2] + idle_ms
         watermark = state.getCurrentWatermarkMs()
@@ -48,8 +47,8 @@ def close_idle_visits(idle_ms: int):
         elif state.exists:
             state.remove()
         if closed.any():
-            columns = (user, *(v[closed] for v in visits), ends[closed])
-            yield pd.DataFrame(dict(zip(VISIT_SCHEMA.names, columns)))
+            for visit in zip(*(v[closed].tolist() for v in (*visits, ends))):
+                yield user, *visit
 
     return process
 
@@ -57,8 +56,8 @@ def close_idle_visits(idle_ms: int):
 def open_visits(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Visits that a stopped stream still holds in its state; their ``closed_at`` is null."""
     state = spark.read.format("statestore").option("operatorId", 0).load(checkpoint)
-    visits = state.select(F.col("key.user_name"), F.col("value.groupState.*"))
-    visits = visits.select("user_name", F.explode(F.arrays_zip(*OPEN_VISIT)).alias("v"))
+    users = state.select("value.groupState.*").select(F.explode(F.arrays_zip("user_name", *OPEN_VISIT)).alias("u")).select("u.*")
+    visits = users.select("user_name", F.explode(F.arrays_zip(*OPEN_VISIT)).alias("v"))
     return visits.select("user_name", "v.*", F.lit(None).cast("long").alias("closed_at"))
 
 
