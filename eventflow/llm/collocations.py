@@ -12,6 +12,10 @@ shard holds enough of it, it has reached the threshold, and its text is counted
 full cycle.  When each phrase did so is read from a table of fixed size, in which phrases
 share slots.  A shared slot can only make a phrase be counted early, so counts and
 results are exact however many phrases there are.
+
+Most phrases are rare, so nearly every place of a new one is a row of its own.  Tasks
+therefore exchange phrases in packs, one for each range of hashes: four bytes for a phrase
+that is looked for, the plain text for one that is counted.
 """
 
 from __future__ import annotations
@@ -37,6 +41,8 @@ SHARDS = 3
 #: The table that tells when phrases have reached the threshold has 2 ** SLOT_BITS entries of one byte.
 SLOT_BITS = 23
 NOT_YET = 255
+#: Hashes are dealt by their first bits into 2 ** RANGE_BITS ranges; the next 32 bits tell phrases of a range apart.
+RANGE_BITS = 10
 
 BREAK = b"\n"
 #: Lower-cases A-Z, turns tabs into blanks and all that ends a piece of text into line ends.
@@ -47,7 +53,10 @@ WORD_FACTOR, PHRASE_FACTOR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D
 #: The products outgrow 64 bits.
 SCORE = """1000000 * CAST(a AS DECIMAL(38, 0)) * CAST(a AS DECIMAL(38, 0))
            DIV (CAST(l AS DECIMAL(38, 0)) * CAST(r AS DECIMAL(38, 0)))"""
-COUNTS = "hash long, lang string, phrase string, n long"
+#: Counts of many phrases whose hashes lie in one range; without a lang, ``phrases`` has parts of their hashes.
+PACKS = "range int, lang string, phrases binary, n binary"
+#: One step's sums: hashes of phrases that were looked for and found, and packs of those that were counted.
+SUMS = f"hash long, {PACKS}"
 
 
 def coded_words(texts: list[bytes]) -> tuple[np.ndarray, pa.Array, int]:
@@ -59,6 +68,64 @@ def coded_words(texts: list[bytes]) -> tuple[np.ndarray, pa.Array, int]:
     return words[words != blank].astype("int64"), vocabulary, end
 
 
+def packs(hashed: np.ndarray, n: np.ndarray, lang: str | None = None, phrases: pa.Array | None = None) -> pa.RecordBatch:
+    """The counts of phrases, packed by ranges of their hashes."""
+    ranges = (hashed >> np.uint64(64 - RANGE_BITS)).astype("int32")
+    order = np.argsort(ranges, kind="stable")
+    found, starts = np.unique(ranges[order], return_index=True)
+    cuts = np.append(starts, len(order)).astype("int32")
+
+    def packed(numbers: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(numbers.itemsize * cuts), pa.py_buffer(numbers[order])]
+        return pa.Array.from_buffers(pa.binary(), len(found), buffers)
+
+    if phrases is None:
+        joined = packed((hashed >> np.uint64(32 - RANGE_BITS)).astype("uint32"))
+    else:
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(cuts), phrases.take(pa.array(order)).cast(pa.binary())), BREAK)
+    return pa.RecordBatch.from_arrays([pa.array(found), pa.array([lang] * len(found), pa.string()), joined, packed(n.astype("int64"))],
+                                      names=["range", "lang", "phrases", "n"])
+
+
+def summed(packs: pa.Table, lang: str | None) -> pa.Table:
+    """phrase and n of all phrases of a language in packs of one range, or of those that are looked for."""
+    own = packs.filter(pc.is_null(packs["lang"]) if lang is None else pc.equal(packs["lang"], lang))
+    if lang is None:
+        phrases = pa.array(np.frombuffer(b"".join(own["phrases"].to_pylist()), "uint32"))
+    else:
+        joined = pa.array([BREAK.join(own["phrases"].to_pylist())], pa.large_binary())
+        phrases = pc.split_pattern(joined, BREAK.decode()).flatten()
+    n = np.frombuffer(b"".join(own["n"].to_pylist()), "int64")
+    return pa.table({"phrase": phrases, "n": n}).group_by("phrase").aggregate([("n", "sum")]).rename_columns(["phrase", "n"])
+
+
+def step_sums(packs: pa.Table, enough: int) -> pa.Table:
+    """One step's sums of a range; of the phrases looked for only the hashes of those with ``enough`` places."""
+    part, rows = packs["range"][0].as_py(), []
+    for lang in packs["lang"].unique().to_pylist():
+        counts = summed(packs, lang)
+        if lang is None:
+            found = counts.filter(pc.greater_equal(counts["n"], enough))["phrase"].to_numpy().astype("uint64")
+            hashed = (np.uint64(part << 32) | found) << np.uint64(32 - RANGE_BITS)
+            rows += [(h, part, None, None, None) for h in hashed.view("int64").tolist()]
+        else:
+            rows.append((None, part, lang, BREAK.join(counts["phrase"].to_pylist()), counts["n"].to_numpy().tobytes()))
+    types = [pa.int64(), pa.int32(), pa.string(), pa.binary(), pa.binary()]
+    columns = zip(*rows) if rows else [[]] * len(types)
+    return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=["hash", "range", "lang", "phrases", "n"])
+
+
+def frequent(packs: pa.Table, least: int) -> pa.Table:
+    """lang, phrase and n of the phrases of a range with ``least`` places in all steps, and of the empty one."""
+    tables = []
+    for lang in packs["lang"].unique().to_pylist():
+        counts = summed(packs, lang)
+        counts = counts.filter(pc.or_(pc.greater_equal(counts["n"], least), pc.equal(pc.binary_length(counts["phrase"]), 0)))
+        tables.append(pa.table({"lang": pa.array([lang] * len(counts), pa.string()),
+                                "phrase": counts["phrase"].cast(pa.binary()).cast(pa.string()), "n": counts["n"]}))
+    return pa.concat_tables(tables)
+
+
 def phrase_counts(texts: list[bytes], lang: str, step: int, reached: np.ndarray, shards: int,
                   longest: int) -> Iterator[pa.RecordBatch]:
     """What this step counts: hashes of the phrases that are looked for, and texts of those that reached the threshold.
@@ -73,14 +140,8 @@ def phrase_counts(texts: list[bytes], lang: str, step: int, reached: np.ndarray,
     looked_for = np.where(inside, 0, NOT_YET)  # the step from which on the phrase at each place is looked for
     slot_shift = np.uint64(65 - len(reached).bit_length())
 
-    def rows(hashed: np.ndarray, n: np.ndarray, phrase: pa.Array | None = None) -> pa.RecordBatch:
-        texts = pa.nulls(len(n), pa.string()) if phrase is None else phrase
-        langs = pa.nulls(len(n), pa.string()) if phrase is None else pa.array([lang] * len(n), pa.string())
-        return pa.RecordBatch.from_arrays([pa.array(hashed.view("int64")), langs, texts, pa.array(n)],
-                                          names=["hash", "lang", "phrase", "n"])
-
     if step < shards:
-        yield rows(np.zeros(1, "uint64"), np.array([inside.sum()]), pa.array([""]))
+        yield packs(np.zeros(1, "uint64"), np.array([inside.sum()]), lang, pa.array([b""], pa.large_binary()))
     for size in range(1, longest + 1):
         if size > 1:
             looked_for = np.maximum(counted_from[:-1], counted_from[1:])
@@ -88,8 +149,7 @@ def phrase_counts(texts: list[bytes], lang: str, step: int, reached: np.ndarray,
         # another phrase of the slot may have reached the threshold before this one was looked for
         counted_from = np.maximum(looked_for, reached[hashed >> slot_shift])
         searched = (counted_from > step) & (looked_for <= step) & (step < looked_for + shards)
-        found, n = np.unique(hashed[searched], return_counts=True)
-        yield rows(found, n)
+        yield packs(*np.unique(hashed[searched], return_counts=True))
 
         places = np.flatnonzero((counted_from <= step) & (step < counted_from + shards))
         key = words[places]
@@ -99,8 +159,8 @@ def phrase_counts(texts: list[bytes], lang: str, step: int, reached: np.ndarray,
             key = key * len(vocabulary) + words[places + i]
         _, first, n = np.unique(key, return_index=True, return_counts=True)
         parts = [vocabulary.take(pa.array(words[places[first] + i])) for i in range(size)]
-        phrase = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())) if size > 1 else parts[0]
-        yield rows(hashed[places[first]], n, phrase.cast(pa.binary()).cast(pa.string()))
+        phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())) if size > 1 else parts[0]
+        yield packs(hashed[places[first]], n, lang, phrases)
 
 
 def scan(texts: DataFrame, step: int, reached: np.ndarray, shards: int, longest: int, enough: int) -> DataFrame:
@@ -113,15 +173,14 @@ def scan(texts: DataFrame, step: int, reached: np.ndarray, shards: int, longest:
                 own = rows.filter(pc.equal(rows["lang"], lang))["text"].to_pylist()
                 yield from phrase_counts(own, lang, step, reached, shards, longest)
 
-    counts = texts.select("lang", F.col("text").cast("binary").alias("text")).mapInArrow(run, COUNTS)
-    counts = counts.groupBy("hash", "lang", "phrase").agg(F.sum("n").alias("n"))
-    return counts.where(F.col("phrase").isNotNull() | (F.col("n") >= enough))
+    counts = texts.select("lang", F.col("text").cast("binary").alias("text")).mapInArrow(run, PACKS)
+    return counts.groupBy("range").applyInArrow(lambda packs: step_sums(packs, enough), SUMS)
 
 
 def slots_found(counts: DataFrame, slot_bits: int) -> np.ndarray:
     """Whether each slot has a phrase that was looked for and found; the driver gets them as bitmaps."""
     slot = F.shiftrightunsigned("hash", 64 - slot_bits) + 1
-    bitmaps = counts.where(F.col("phrase").isNull()).groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(
+    bitmaps = counts.where(F.col("hash").isNotNull()).groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
     found = np.zeros(max(2 ** slot_bits, 32768), dtype=bool)
     for part, bits in bitmaps:
@@ -137,20 +196,20 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_CO
     """
     spark, folder = docs.sparkSession, new_output_dir(docs.sparkSession, "phrases")
     (docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-     .withColumn("shard", F.monotonically_increasing_id() % shards).write.partitionBy("shard").parquet(f"{folder}/texts"))
+     .withColumn("shard", F.monotonically_increasing_id() % shards).write.partitionBy("shard").parquet(f"{folder}/texts", compression="zstd"))
     texts = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts")
     reached = np.full(2 ** slot_bits, NOT_YET, dtype="uint8")
     step = last = 0
     while step < last + shards:
         counts = scan(texts.where(F.col("shard") == step % shards), step, reached, shards, longest, -(-least // shards))
-        counts.write.parquet(f"{folder}/counts/step={step}")
-        new = slots_found(spark.read.schema(COUNTS).parquet(f"{folder}/counts/step={step}"), slot_bits) & (reached == NOT_YET)
+        counts.write.parquet(f"{folder}/counts/step={step}", compression="zstd")
+        new = slots_found(spark.read.schema(SUMS).parquet(f"{folder}/counts/step={step}"), slot_bits) & (reached == NOT_YET)
         step += 1
         if new.any():
             reached[new] = last = step
-    counts = spark.read.schema(COUNTS).parquet(*(f"{folder}/counts/step={i}" for i in range(step)))
-    counts = counts.where(F.col("phrase").isNotNull()).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return counts.where((F.col("n") >= least) | (F.col("phrase") == ""))
+    counts = spark.read.schema(SUMS).parquet(*(f"{folder}/counts/step={i}" for i in range(step)))
+    packs = counts.where(F.col("hash").isNull()).drop("hash")
+    return packs.groupBy("range").applyInArrow(lambda packs: frequent(packs, least), "lang string, phrase string, n long")
 
 
 def inner_phrases(size: int) -> list[tuple[int, int]]:

@@ -62,6 +62,16 @@ def test_phrases_that_share_slots_are_exact_where_words_are_spread_unevenly(spar
     assert got == sorted((r[2], *r[3:]) for r in brute_force(rows, 3, 10, 10 ** 6))
 
 
+def test_rare_phrases_are_exchanged_in_packs():
+    # Made up: a text in which every pair of neighbours is new.
+    text = " ".join(f"w{i}" for i in range(50_000)).encode()
+    reached = np.full(2 ** 16, col.NOT_YET, dtype="uint8")
+    batches = list(col.phrase_counts([text], "en", 0, reached, 3, 1))
+    assert sum(b.num_rows for b in batches) <= 2 ** col.RANGE_BITS + 1
+    looked_for = [b for b in batches if b["lang"].null_count]
+    assert sum(len(p) for b in looked_for for p in b["phrases"].to_pylist()) == 4 * 50_000
+
+
 def test_documents_match_the_plain_count(spark):
     rows = [tuple(r) for r in spark.read.parquet(f"{DATA}/sf0.001/documents.parquet").select("lang", "text").collect()]
     got = sorted(tuple(r) for r in col.document_collocations(spark, f"{DATA}/sf0.001").collect())
